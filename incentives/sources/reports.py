@@ -20,8 +20,11 @@ from incentives.sources.storage import fresh_dir
 
 PARTITION = "report_date"
 
-# Keep text exactly: no trimming, every field quoted, quotes doubled.
+# Keep text exactly: no trimming, every field quoted, quotes doubled.  The
+# null marker is a lone comma, which no key can be (keys come from a comma
+# split), so empty text reads back as empty text, not as null.
 _CSV = {
+    "nullValue": ",",
     "header": "true",
     "quoteAll": "true",
     "escape": '"',
