@@ -20,7 +20,6 @@ SALES = "sales"
 REASONS = (FIELD_COUNT, CALLS, SALES)
 
 _CALLS_PATTERN = r"\A[+-]?[0-9]+\z"
-_TRAILING_EMPTY = r",+\z"
 
 
 def message_text(value: Column) -> Column:
@@ -30,7 +29,7 @@ def message_text(value: Column) -> Column:
 
 def fields(text: Column) -> Column:
     """Split on every comma after dropping trailing empty fields."""
-    return F.split(F.regexp_replace(text, _TRAILING_EMPTY, ""), ",", -1)
+    return F.split(F.rtrim(text, F.lit(",")), ",", -1)
 
 
 def parse_calls(field: Column) -> Column:
@@ -43,13 +42,15 @@ def parse_amount(field: Column) -> Column:
     return amount_to_cents(strip_edges(field))
 
 
-def decoded_fields(text: Column) -> dict[str, Column]:
-    """Columns for a message text: the five typed fields and ``reason`` (null
-    when the message decodes)."""
-    parts = fields(text)
+def typed_fields(parts: Column) -> dict[str, Column]:
+    """The call count and amount of a message split into ``parts`` (null when invalid)."""
+    return {"_calls": parse_calls(F.get(parts, 3)), "_sales": parse_amount(F.get(parts, 4))}
+
+
+def decoded_fields(parts: Column, text: Column, calls: Column, sales: Column) -> dict[str, Column]:
+    """The five fields of a message and ``reason``, the first rule it breaks
+    (null when it decodes), from its ``parts`` and :func:`typed_fields`."""
     five = text.isNotNull() & (F.size(parts) == 5)
-    calls = parse_calls(F.get(parts, 3))
-    sales = parse_amount(F.get(parts, 4))
     reason = (
         F.when(~five | text.isNull(), F.lit(FIELD_COUNT))
         .when(calls.isNull(), F.lit(CALLS))

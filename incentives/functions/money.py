@@ -10,7 +10,6 @@ from incentives.schema import MONEY, MONEY_SUM
 # Optional sign, digits with an optional point, optional exponent, optional
 # JVM type suffix.  NaN, Infinity, hex and grouping commas are not numbers here.
 AMOUNT_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?\z"
-_SUFFIX = r"[dDfF]\z"
 
 
 def amount_to_cents(text: Column) -> Column:
@@ -20,7 +19,9 @@ def amount_to_cents(text: Column) -> Column:
     halves away from zero (``1.005`` gives ``1.01``).  Null when the text is
     not a finite number or does not fit ``DECIMAL(18,2)``.
     """
-    number = F.regexp_replace(text, _SUFFIX, "")
+    # The pattern allows at most one trailing type suffix, so trimming the
+    # suffix letters removes exactly that one.
+    number = F.rtrim(text, F.lit("dDfF"))
     return F.when(text.rlike(AMOUNT_PATTERN), number.try_cast(MONEY))
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters U+0000 to U+0020 at either end (Spark's trim() only removes spaces).
-_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# Characters U+0000 to U+0020, trimmed at both ends (a plain trim() only removes spaces).
+_EDGE_CHARS = "".join(chr(c) for c in range(0x21))
 # The 32 ASCII punctuation characters.
 _ASCII_PUNCT = r"\p{Punct}"
 
@@ -22,7 +22,7 @@ EMAIL_PATTERN = r"\A[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 
 def strip_edges(c: Column) -> Column:
     """Remove characters up to U+0020 at both ends."""
-    return F.regexp_replace(c, _EDGE_CONTROL, "")
+    return F.trim(c, F.lit(_EDGE_CHARS))
 
 
 def drop_punctuation(c: Column) -> Column:

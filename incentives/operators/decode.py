@@ -12,26 +12,32 @@ CALL_COLUMNS = (*RECORD_KEY, *KEYS, "NumberOfCalls", "TotalSales", "EventTime")
 QUARANTINE_COLUMNS = (*RECORD_KEY, "value", "timestamp", "reason")
 
 
-def distinct_records(messages: DataFrame) -> DataFrame:
+def distinct_records(records: DataFrame) -> DataFrame:
     """One row per topic record: copies of a (topic, partition, offset) count once.
 
-    Copies are exact, so any one of them may be kept; partial aggregation
-    removes copies inside each input split before the shuffle on the record key.
+    Copies are exact, so removing equal rows keeps one per record key.  A
+    whole-row ``distinct`` is a hash aggregate (map-side, then one shuffle);
+    rows already hash-partitioned by the record key are not shuffled again.
     """
-    return messages.dropDuplicates(list(RECORD_KEY))
+    return records.distinct()
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the message text, the five typed fields and ``reason`` (null when
-    the message decodes) to every row.  No row is dropped."""
-    text = codec.message_text(F.col("value"))
-    parsed = messages.withColumn("_text", text)
-    cols = codec.decoded_fields(F.col("_text"))
-    return parsed.select(
-        *RECORD_KEY,
-        F.col("_text").alias("text"),
-        "timestamp",
-        *[c.alias(n) for n, c in cols.items()],
+    the message decodes) to every row.  No row is dropped.
+
+    The split and the typed fields are their own projections, so each row
+    is split and parsed once however many columns read them.  The typed fields come out of a one-row ``inline``: a
+    filter on them cannot be pushed below it, so a later ``reason`` filter
+    never re-runs the decoding.
+    """
+    texts = messages.select(*RECORD_KEY, "timestamp", codec.message_text(F.col("value")).alias("text"))
+    split = texts.withColumn("_parts", codec.fields(F.col("text")))
+    typed = split.select("*", *[c.alias(n) for n, c in codec.typed_fields(F.col("_parts")).items()])
+    cols = codec.decoded_fields(F.col("_parts"), F.col("text"), F.col("_calls"), F.col("_sales"))
+    return typed.select(
+        *RECORD_KEY, "text", "timestamp",
+        F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))),
     )
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from incentives.schema import BONUS_POLICIES, ORDER_ENTRIES, SETTLE_REQUESTS
+from incentives.sources.topic import spread
 
 
 def read_order_entries(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ORDER_ENTRIES).parquet(path)
+    """Order forms, spread over the cores by ``entry_id`` when the scan has few splits."""
+    return spread(spark.read.schema(ORDER_ENTRIES).parquet(path), ("entry_id",))
 
 
 def read_order_entry_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -12,6 +12,20 @@ from pyspark.sql import functions as F
 from incentives.schema import MESSAGES, RECORD_KEY
 
 
+def spread(df: DataFrame, keys) -> DataFrame:
+    """Hash-partition a scan that has fewer splits than the cluster has cores.
+
+    A large topic already arrives in many splits and is left as it is.  A
+    small export in one row group would otherwise decode on a single core;
+    partitioning it by ``keys`` (the record key) spreads that work, and the
+    later removal of copies on the same key needs no second shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_messages(spark: SparkSession, path: str | None = None, format: str = "parquet",
                   options: dict | None = None) -> DataFrame:
     """The topic as a batch DataFrame, one row per delivered record.
@@ -22,8 +36,8 @@ def read_messages(spark: SparkSession, path: str | None = None, format: str = "p
     """
     reader = spark.read.format(format).options(**(options or {}))
     if format == "kafka":
-        return reader.load()
-    return reader.schema(MESSAGES).load(path)
+        return spread(reader.load(), RECORD_KEY)
+    return spread(reader.schema(MESSAGES).load(path), RECORD_KEY)
 
 
 def read_message_stream(spark: SparkSession, path: str | None = None, format: str = "parquet",
