@@ -16,6 +16,7 @@ from incentives.functions.money import cents, commission
 from incentives.operators.ranking import top_places
 from incentives.policy import STANDARD, BonusPolicy
 from incentives.schema import KEYS, MONEY, MONEY_SUM
+from incentives.sources.storage import materialize
 
 REPORT_COLUMNS = (*KEYS, "NumberOfCalls", "TotalSales", "Bonus", "Date")
 
@@ -41,12 +42,14 @@ def with_places(totals: DataFrame, k: int, by: Sequence[str] = ("Date",), keys:
     """Add ``Place`` for the first ``k`` places of each group (null below them).
 
     Only the top ``k`` rows per group are ranked (a partial group limit runs
-    before the shuffle); they are joined back to the totals on the group and
-    key, which the totals are already partitioned by, so the large side is
-    not shuffled again and the small side may be broadcast at run time.
+    before the shuffle) and joined back to the totals on the group and key.
+    The totals are materialized once because both sides read them; the
+    winners side is small (k rows per group), so adaptive execution
+    broadcasts it after measuring it and the totals are not shuffled again.
     """
     if k <= 0:
         return totals.withColumn("Place", F.lit(None).cast("int"))
+    totals = materialize(totals)
     winners = top_places(totals, k, by, keys).select(*by, *keys, "Place")
     return totals.join(winners, [*by, *keys], "left")
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incentives.schema import KEYS
+from incentives.sources.storage import materialize
 
 
 def rank_order(keys: Sequence[str] = KEYS) -> list[Column]:
@@ -31,39 +32,34 @@ def top_places(totals: DataFrame, k: int, by: Sequence[str] = ("Date",), keys: S
     return totals.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
 
 
-def _bucket_bounds(totals: DataFrame, buckets: int) -> list:
-    """Approximate quantiles of TotalSales that cut the rows into ``buckets``
-    ranges of similar size (``buckets - 1`` numbers reach the driver)."""
-    qs = [i / buckets for i in range(1, buckets)]
-    row = totals.agg(F.percentile_approx("TotalSales", qs, 10000).alias("b")).first()
-    return sorted(set(v for v in (row["b"] or []) if v is not None))
+def sales_range(resolution: int = 64):
+    """A range index that never increases as TotalSales grows: ``resolution``
+    ranges per doubling of the amount, mirrored for negative amounts.  Equal
+    sales share a range, so ranges cut the bonus order without splitting ties."""
+    s = F.col("TotalSales").cast("double")
+    magnitude = F.floor(F.log2(F.abs(s) + F.lit(1.0)) * F.lit(resolution))
+    return (-F.signum(s) * magnitude).cast("long")
 
 
 def positions(totals: DataFrame, by: Sequence[str] = (), keys: Sequence[str] = KEYS, name: str = "Place",
-              buckets: int | None = None) -> DataFrame:
+              resolution: int = 64) -> DataFrame:
     """Consecutive positions 1, 2, ... in the bonus order within each ``by`` group.
 
-    A plain ``row_number`` would sort each group in one task.  Instead the
-    rows are cut into sales ranges (by approximate quantiles, so a large group
-    spreads over many tasks), numbered inside each range, and shifted by the
-    number of rows in the better ranges of the same group.  The ranges are
-    monotone in TotalSales, so the result equals one global ``row_number``.
+    A plain ``row_number`` would sort each whole group in one task.  Instead
+    the rows are cut into narrow sales ranges (:func:`sales_range`), numbered
+    inside each range in parallel, and shifted by the number of rows in the
+    better ranges of the same group, taken from a small table of range
+    counts.  The ranges follow the order, so the result equals one
+    ``row_number`` over the group, with no extra pass over the data.
     """
-    spark = totals.sparkSession
-    n = buckets if buckets is not None else int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = rank_order(keys)
-    bounds = _bucket_bounds(totals, n) if n > 1 else []
-    if not bounds:
-        return totals.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    # Range index: how many cut points lie strictly above the row's sales.
-    cut = F.array(*[F.lit(b) for b in bounds])
-    ranged = totals.withColumn("_range", F.size(F.filter(cut, lambda b: b > F.col("TotalSales"))))
-    local = ranged.withColumn(
+    ranged = totals.withColumn("_range", sales_range(resolution))
+    local = materialize(ranged.withColumn(
         "_i", F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*order))
-    )
+    ))
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranged.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_n"))
+        local.groupBy(*by, "_range").agg(F.max("_i").alias("_n"))
         .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         .drop("_n")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incentives.functions.days import micros_between
+from incentives.sources.storage import materialize
 
 CONTENT = ("Id", "Name", "Surname", "ClientName", "ClientSurname", "ClientEmail", "Description", "OrderValue")
 """Fields that make two forms the same order (raw text, null equal to null)."""
@@ -25,9 +26,9 @@ def repeated_order_forms(entries: DataFrame, window_us: int = 10_000_000, block_
     content_key = F.to_json(F.array(*[F.col(c) for c in CONTENT]))
     group = ["_h", "_k"]
     order = [F.col("EventTime"), F.col("entry_id")]
-    e = (entries.select("entry_id", "EventTime", content_key.alias("_k"))
-         .withColumn("_h", F.xxhash64("_k"))
-         .withColumn("_blk", F.floor(F.unix_micros("EventTime") / F.lit(block_us))))
+    e = materialize(entries.select("entry_id", "EventTime", content_key.alias("_k"))
+                    .withColumn("_h", F.xxhash64("_k"))
+                    .withColumn("_blk", F.floor(F.unix_micros("EventTime") / F.lit(block_us))))
     w = Window.partitionBy(*group, "_blk").orderBy(*order)
 
     # Last form of every block, and the last form of the block before it.
@@ -46,7 +47,8 @@ def repeated_order_forms(entries: DataFrame, window_us: int = 10_000_000, block_
     # First form of the run: the last run start at or before the form; a
     # block whose first forms continue a run takes it from earlier blocks.
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    steps = steps.withColumn("_local_first", F.last(F.when(F.col("_start"), F.col("entry_id")), ignorenulls=True).over(upto))
+    steps = materialize(steps.withColumn(
+        "_local_first", F.last(F.when(F.col("_start"), F.col("entry_id")), ignorenulls=True).over(upto)))
     starts = steps.groupBy(*group, "_blk").agg(
         F.max_by(F.when(F.col("_start"), F.col("entry_id")),
                  F.when(F.col("_start"), F.struct("EventTime", "entry_id"))).alias("_block_start")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from incentives.sources.storage import materialize
+
 
 def max_before(df: DataFrame, group: Sequence[str], order: str, value: str, name: str,
                block: int = 1 << 20) -> DataFrame:
@@ -19,7 +21,7 @@ def max_before(df: DataFrame, group: Sequence[str], order: str, value: str, name
     maxima carries the maximum of all earlier blocks, so a group as large as
     a third of the data still spreads over many tasks.
     """
-    blocked = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
+    blocked = materialize(df.withColumn("_blk", F.floor(F.col(order) / F.lit(block))))
     earlier = Window.partitionBy(*group, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     inner = blocked.withColumn("_in", F.max(value).over(earlier))
     earlier_blocks = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)

@@ -11,6 +11,7 @@ from incentives.functions.days import month_start
 from incentives.operators.ranking import rank_order, top_places
 from incentives.policy import STANDARD, BonusPolicy
 from incentives.schema import KEYS, MONEY, MONEY_SUM
+from incentives.sources.storage import materialize
 
 
 def _money_sum(c: str):
@@ -53,7 +54,7 @@ def prize_winners(settled: DataFrame) -> DataFrame:
 def tie_audit(daily: DataFrame, k: int = STANDARD.k, keys: Sequence[str] = KEYS) -> DataFrame:
     """Prize boundaries p = 1..k where places p and p+1 have equal sales, and
     whether calls or the key decided between them."""
-    top = top_places(daily, k + 1, ("Date",), keys)
+    top = materialize(top_places(daily, k + 1, ("Date",), keys))
     upper = top.where(F.col("Place") <= k).alias("u")
     lower = top.alias("l")
     pairs = upper.join(

@@ -10,20 +10,31 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a new local one if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="incentives-")
-        spark.sparkContext.setCheckpointDir(root)
+        root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="incentives-")
+        context.setCheckpointDir(root)
+        root = context.getCheckpointDir() or root
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for an operator that reads it twice.
+
+    The rows are checkpointed into the session's checkpoint folder (shared
+    on a cluster), which also cuts the lineage: a lost executor re-reads the
+    checkpoint instead of recomputing everything before it.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the scratch root for one run of a job."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
