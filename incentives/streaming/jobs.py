@@ -85,11 +85,27 @@ def start_live_leaderboard(messages: DataFrame, snapshot_dir: str, checkpoint: s
     return _trigger(writer, trigger).start()
 
 
-def daily_window_totals(calls: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Per UTC day and employee, with the day's state dropped once the
-    watermark passes the day's end."""
+def day_calls(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Decoded calls tagged with their UTC day window, each record once.
+
+    Copies are removed per (record key, day window).  The day window carries
+    the event-time watermark, so a record is dropped as late only once its
+    day has closed (the greatest event time is ``lateness`` past the day's
+    end), and the keys of a day leave the state store when it closes.
+    """
+    calls = (
+        parse_messages(messages).where(F.col("reason").isNull())
+        .select(*RECORD_KEY, *KEYS, "NumberOfCalls", "TotalSales", F.col("timestamp").alias("EventTime"))
+        .withWatermark("EventTime", lateness)
+        .withColumn("_day", F.window("EventTime", "1 day"))
+    )
+    return calls.dropDuplicates([*RECORD_KEY, "_day"])
+
+
+def daily_window_totals(calls: DataFrame) -> DataFrame:
+    """Per UTC day and employee; one-day windows are aligned to UTC midnight."""
     return (
-        calls.groupBy(F.window("EventTime", "1 day").alias("_day"), *KEYS)
+        calls.groupBy("_day", *KEYS)
         .agg(F.sum("NumberOfCalls").cast("bigint").alias("NumberOfCalls"),
              F.sum("TotalSales").cast(MONEY_SUM).alias("TotalSales"))
         .select(utc_day(F.col("_day.start")).alias("Date"), *KEYS, "NumberOfCalls", "TotalSales")
@@ -103,7 +119,7 @@ def start_live_daily_totals(messages: DataFrame, table_dir: str, checkpoint: str
     Update mode emits the changed rows with their new totals; merging them
     replaces those keys, so a retried batch writes the same table.
     """
-    daily = daily_window_totals(call_stream(messages, lateness), lateness)
+    daily = daily_window_totals(day_calls(messages, lateness))
     spark = messages.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -123,7 +139,7 @@ def start_close_days(messages: DataFrame, report_dir: str, checkpoint: str, poli
     batch holds complete days to rank.  The write replaces only those days,
     so a retried batch rewrites its own days and nothing else.
     """
-    daily = daily_window_totals(call_stream(messages, lateness), lateness)
+    daily = daily_window_totals(day_calls(messages, lateness))
 
     def close(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
