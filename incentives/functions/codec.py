@@ -69,5 +69,5 @@ def decoded_fields(parts: Column, text: Column, calls: Column, sales: Column) ->
 def encode(id_: Column, name: Column, surname: Column, calls: Column, sales: Column) -> Column:
     """Canonical message text: fields joined by single commas, the count in
     plain digits, the amount with exactly two decimals and no exponent."""
-    amount = F.format_string("%s", sales.cast("decimal(38,2)").cast("string"))
+    amount = sales.cast("decimal(38,2)").cast("string")
     return F.concat_ws(",", id_, name, surname, calls.cast("string"), amount)

@@ -41,12 +41,18 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_calls(messages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Typed calls for every message that decodes; malformed ones are left out.
+def decode_calls(messages: DataFrame, dedupe: bool = True, on_error: str = "quarantine") -> DataFrame:
+    """Typed calls for every message that decodes.
 
+    With ``on_error="quarantine"`` malformed messages are left out (see
+    :func:`malformed_messages`); with ``"fail"`` the first one fails the job.
     ``EventTime`` is the record timestamp.  With ``dedupe`` the copies of one
     record are removed after decoding, so only the narrow typed rows shuffle.
     """
+    if on_error == "fail":
+        return decode_calls_strict(messages)
+    if on_error != "quarantine":
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
     calls = (
         parse_messages(messages)
         .where(F.col("reason").isNull())
@@ -86,8 +92,20 @@ def decode_calls_strict(messages: DataFrame) -> DataFrame:
 
 def encode_calls(calls: DataFrame) -> DataFrame:
     """Canonical message text for typed calls: ``value`` and ``timestamp``,
-    keeping the record key.  Decoding ``value`` gives the same fields back."""
-    return calls.select(
+    keeping the record key.  Decoding ``value`` gives the same fields back.
+
+    The format has no quoting, so a call with a null field or a key that
+    contains a comma cannot be written; such a row fails the job instead of
+    publishing a message that would decode differently.
+    """
+    unencodable = F.col("NumberOfCalls").isNull() | F.col("TotalSales").isNull()
+    for k in KEYS:
+        unencodable = unencodable | F.col(k).isNull() | F.col(k).contains(",")
+    checked = calls.where(
+        F.when(~unencodable, F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("call cannot be encoded: "), F.to_json(F.struct(*KEYS)))).cast("boolean"))
+    )
+    return checked.select(
         *RECORD_KEY,
         codec.encode(F.col("Id"), F.col("Name"), F.col("Surname"), F.col("NumberOfCalls"),
                      F.col("TotalSales")).alias("value"),

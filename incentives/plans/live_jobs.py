@@ -32,14 +32,14 @@ def live_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = jobs.start_quarantine(_topic_stream(spark, tables_dir), f"{out}/quarantine", f"{out}/_cp_quarantine")
     jobs.wait(board)
     jobs.wait(bad)
-    return spark.read.parquet(f"{out}/snapshot")
+    return jobs.leaderboard_snapshot(spark, f"{out}/snapshot")
 
 
 def live_top_five(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "live-top-five")
     jobs.wait(jobs.start_live_leaderboard(_topic_stream(spark, tables_dir), f"{out}/snapshot", f"{out}/_cp",
                                           top=5))
-    return spark.read.parquet(f"{out}/snapshot")
+    return jobs.leaderboard_snapshot(spark, f"{out}/snapshot")
 
 
 def live_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

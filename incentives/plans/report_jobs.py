@@ -72,8 +72,12 @@ def stage_topic(spark: SparkSession, messages: DataFrame) -> tuple[DataFrame, Da
     never re-reads the raw topic for the later stages.
     """
     stage = fresh_dir(spark, "decoded-topic")
+    parsed = parse_messages(messages)
+    ok = F.col("reason").isNull()
+    # Only rejects keep their text, so decoded calls shuffle as narrow rows.
     parsed = distinct_records(
-        parse_messages(messages).withColumn("status", F.when(F.col("reason").isNull(), "call").otherwise("reject"))
+        parsed.withColumn("text", F.when(~ok, F.col("text")))
+        .withColumn("status", F.when(ok, "call").otherwise("reject"))
     )
     parsed.write.partitionBy("status").parquet(stage)
     staged = spark.read.parquet(stage)

@@ -102,6 +102,13 @@ def day_calls(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
     return calls.dropDuplicates([*RECORD_KEY, "_day"])
 
 
+def leaderboard_snapshot(spark, snapshot_dir: str) -> DataFrame:
+    """The latest leaderboard published by :func:`start_live_leaderboard`."""
+    return spark.read.schema(
+        "Position INT, Id STRING, Name STRING, Surname STRING, NumberOfCalls BIGINT, TotalSales DECIMAL(28,2)"
+    ).parquet(snapshot_dir)
+
+
 def daily_window_totals(calls: DataFrame) -> DataFrame:
     """Per UTC day and employee; one-day windows are aligned to UTC midnight."""
     return (

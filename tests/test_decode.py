@@ -93,3 +93,19 @@ def test_strict_mode_fails_on_a_malformed_record(spark):
     assert sorted(r["Id"] for r in strict.collect()) == ["AB", "CD"]
     with pytest.raises(Exception, match="calls"):
         decode.decode_calls_strict(messages(spark, ["AB,Ada,Stone,1,1", "AB,Ada,Stone,x,1"])).collect()
+
+
+def test_encoding_refuses_a_key_with_a_comma(spark):
+    calls = spark.createDataFrame(
+        [("call-entries", 0, 0, "A,B", "Ada", "Stone", 1, Decimal("1.00"), None)],
+        "topic STRING, partition INT, offset BIGINT, Id STRING, Name STRING, Surname STRING, "
+        "NumberOfCalls INT, TotalSales DECIMAL(18,2), EventTime TIMESTAMP")
+    with pytest.raises(Exception, match="cannot be encoded"):
+        decode.encode_calls(calls).collect()
+
+
+def test_on_error_switch(spark):
+    df = messages(spark, ["AB,Ada,Stone,1,1", "AB,Ada,Stone,1"])
+    assert decode.decode_calls(df, on_error="quarantine").count() == 1
+    with pytest.raises(Exception, match="field_count"):
+        decode.decode_calls(df, on_error="fail").collect()
