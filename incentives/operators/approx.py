@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incentives.functions.days import utc_day
+from incentives.sources.storage import materialize
 
 
 def approx_active_employees(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -34,10 +35,11 @@ def heavy_hitters(calls: DataFrame, threshold: float = 0.019) -> DataFrame:
     """Ids whose share of all records reaches ``threshold``.
 
     Counting per Id uses partial aggregation, so a hot Id costs one row per
-    input split; the total is a scalar subquery, not a join.
+    input split.  The per-Id counts are materialized once; the total is
+    their sum (a scalar subquery over them), so the calls are read once.
     """
-    per_id = calls.groupBy("Id").agg(F.count(F.lit(1)).alias("_n"))
-    total = calls.agg(F.count(F.lit(1))).scalar()
+    per_id = materialize(calls.groupBy("Id").agg(F.count(F.lit(1)).alias("_n")))
+    total = per_id.agg(F.sum("_n")).scalar()
     return (
         per_id.select("Id", (F.col("_n") / total).cast("double").alias("share_estimate"))
         .where(F.col("share_estimate") >= threshold)

@@ -22,12 +22,16 @@ def redelivered_records(messages: DataFrame) -> DataFrame:
 
 def suspected_retry_duplicates(messages: DataFrame) -> DataFrame:
     """Groups of distinct records with equal topic, partition, timestamp and
-    value bytes spanning two or more offsets: likely producer retries."""
-    records = distinct_records(messages).where(F.col("value").isNotNull())
+    value bytes spanning two or more offsets: likely producer retries.
+
+    Copies of a record share all of these, so counting distinct offsets per
+    group counts records once; Spark plans it as one shuffle on the group.
+    """
     return (
-        records.groupBy("topic", "partition", "timestamp", "value")
+        messages.where(F.col("value").isNotNull())
+        .groupBy("topic", "partition", "timestamp", "value")
         .agg(
-            F.count(F.lit(1)).alias("records"),
+            F.countDistinct("offset").alias("records"),
             F.min("offset").alias("first_offset"),
             F.max("offset").alias("last_offset"),
         )

@@ -134,16 +134,32 @@ def bonus_report_local_days(spark: SparkSession, tables_dir: str, tz: str = "Eur
     return bonus.daily_report(daily)
 
 
+def latest_call_day(spark: SparkSession, messages: DataFrame):
+    """The UTC day of the greatest event time among decodable records.
+
+    The newest record time comes from a scan of the timestamp column alone;
+    only that day's records (a timestamp filter that reaches the Parquet
+    scan) are then decoded to confirm it.  Only if that whole day is
+    malformed does the search fall back to decoding everything.
+    """
+    newest = messages.agg(utc_day(F.max("timestamp"))).first()[0]
+    if newest is None:
+        return None
+    recent = messages.where(F.col("timestamp") >= day_start(F.lit(newest)))
+    day = decode_calls(recent, dedupe=False).agg(utc_day(F.max("EventTime"))).first()[0]
+    if day is None:
+        day = decode_calls(messages, dedupe=False).agg(utc_day(F.max("EventTime"))).first()[0]
+    return day
+
+
 def settle_now(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report of the latest UTC day from everything received so far,
     written to that day's CSV folder only.
 
-    The latest event time is found first (a partial max, no shuffle); the
-    day's bounds then filter the raw topic by timestamp, which reaches the
+    The day's bounds filter the raw topic by timestamp, which reaches the
     Parquet scan and skips the other days' row groups.
     """
-    day = decode_calls(inputs.topic(spark, tables_dir), dedupe=False).agg(
-        utc_day(F.max("EventTime"))).first()[0]
+    day = latest_call_day(spark, inputs.topic(spark, tables_dir))
     if day is None:
         return spark.createDataFrame([], REPORT).select(*KEYS, "NumberOfCalls", "TotalSales", "Bonus", "Date")
     start, end = day_start(F.lit(day)), day_start(F.date_add(F.lit(day), 1))

@@ -2,7 +2,8 @@
 
 Everything goes under the session's ``spark.checkpoint.dir``, which on a
 cluster names a shared folder that survives the loss of any executor.  Only
-when the session has none (a local run) is a fresh local folder set.
+a local session without one gets a fresh local folder; a cluster session
+without one is refused rather than writing to one machine's disk.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = context.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="incentives-")
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            root = tempfile.mkdtemp(prefix="incentives-")
         context.setCheckpointDir(root)
         root = context.getCheckpointDir() or root
     return root.rstrip("/")
