@@ -143,3 +143,21 @@ def policy_cost_summary(what_if: DataFrame) -> DataFrame:
         _money_sum("Prize").alias("prizes"),
         _money_sum("Bonus").alias("bonus"),
     )
+
+
+def employee_day_trend(ranked: DataFrame) -> DataFrame:
+    """Each employee's day next to their previous active day: sales, place
+    and the change in both (a positive ``PlaceChange`` is a move up).
+
+    The window holds one employee's active days, which the calendar bounds.
+    """
+    w = Window.partitionBy(*KEYS).orderBy("Date")
+    prev_sales, prev_place = F.lag("TotalSales").over(w), F.lag("Place").over(w)
+    return ranked.select(
+        "Date", *KEYS, "TotalSales", "Place",
+        F.lag("Date").over(w).alias("PreviousDate"),
+        prev_sales.alias("PreviousSales"),
+        prev_place.alias("PreviousPlace"),
+        (F.col("TotalSales") - prev_sales).cast(MONEY_SUM).alias("SalesChange"),
+        (prev_place - F.col("Place")).cast("int").alias("PlaceChange"),
+    )

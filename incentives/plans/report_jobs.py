@@ -46,6 +46,12 @@ def rank_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("Date", *KEYS, "NumberOfCalls", "TotalSales", "Place")
 
 
+def employee_day_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day sales and place of every employee, to spot sudden drops."""
+    ranked = ranking.positions(inputs.daily(spark, tables_dir), by=("Date",))
+    return summaries.employee_day_trend(ranked)
+
+
 def base_bonus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bonus.base_bonus(inputs.daily(spark, tables_dir)).select(
         "Date", *KEYS, "NumberOfCalls", "TotalSales", "Commission"
