@@ -85,8 +85,8 @@ def stage_topic(spark: SparkSession, messages: DataFrame) -> tuple[DataFrame, Da
         parsed.withColumn("text", F.when(~ok, F.col("text")))
         .withColumn("status", F.when(ok, "call").otherwise("reject"))
     )
-    parsed.write.partitionBy("status").parquet(stage)
-    staged = spark.read.parquet(stage)
+    parsed.write.parquet(stage)
+    staged = spark.read.schema(parsed.schema).parquet(stage)
     calls = staged.where(F.col("status") == "call").select(
         *RECORD_KEY, *KEYS, "NumberOfCalls", "TotalSales", F.col("timestamp").alias("EventTime")
     )

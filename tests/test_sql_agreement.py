@@ -29,3 +29,15 @@ def test_job_matches_sql(spark, name, scale):
     want = sql_rows(duck(scale), (SQL_DIR / f"{name}.sql").read_text())
     assert sum(want.values()) > 0 or name in {"tie_audit"}
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("name", ["daily_totals", "settle_now", "close_days_stream", "bonus_report_local_days",
+                                  "restate_days", "late_messages_dropped", "settle_on_request", "reject_summary"])
+def test_session_time_zone_does_not_change_days(spark, name):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark_rows(job(name)(spark, tables_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    want = sql_rows(duck("sf0.01"), (SQL_DIR / f"{name}.sql").read_text())
+    assert got == want, diff(got, want)
