@@ -20,6 +20,8 @@ def read_order_entry_stream(spark: SparkSession, path: str, max_files_per_trigge
     reader = spark.readStream.schema(ORDER_ENTRIES)
     if name:
         reader = reader.option("pathGlobFilter", name)
+    else:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

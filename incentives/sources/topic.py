@@ -59,6 +59,9 @@ def read_message_stream(spark: SparkSession, path: str | None = None, format: st
     reader = spark.readStream.format(format).schema(MESSAGES).options(**opts)
     if name:
         reader = reader.option("pathGlobFilter", name)
+    else:
+        # Export folders may nest files at any depth.
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)

@@ -240,6 +240,24 @@ def run_until_stopped(query: StreamingQuery, stop_requested: Callable[[], bool],
         raise exc
 
 
+def serve_close_days(messages: DataFrame, quarantine_messages: DataFrame, report_dir: str, quarantine_dir: str,
+                     checkpoint_root: str, stop_requested: Callable[[], bool], policy: BonusPolicy = STANDARD,
+                     every: str = "1 minute") -> None:
+    """The long-running day-closing service: close and pay days as the
+    watermark passes them and quarantine malformed records, until a stop is
+    requested.  A restart with the same ``checkpoint_root`` resumes after the
+    last committed batch.  ``messages`` and ``quarantine_messages`` are two
+    reads of the same topic stream (one per query)."""
+    trigger = {"processingTime": every}
+    days = start_close_days(messages, report_dir, f"{checkpoint_root}/days", policy, trigger=trigger)
+    bad = start_quarantine(quarantine_messages, quarantine_dir, f"{checkpoint_root}/quarantine", trigger=trigger)
+    try:
+        run_until_stopped(days, stop_requested)
+    finally:
+        if bad.isActive:
+            bad.stop()
+
+
 def stop_file(path: str) -> Callable[[], bool]:
     """A stop request that is a marker file on a local or mounted path."""
     return lambda: os.path.exists(path)

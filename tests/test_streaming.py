@@ -102,3 +102,29 @@ def test_live_daily_totals_match_batch(spark, tmp_path):
                   .select("Date", "Id", "Name", "Surname", "NumberOfCalls", "TotalSales").collect())
     assert got == want
     assert all(isinstance(r[-1], Decimal) for r in got)
+
+
+def test_service_stops_on_request_and_resumes(spark, tmp_path):
+    source, out, bad, cp = tmp_path / "topic", str(tmp_path / "reports"), str(tmp_path / "bad"), str(tmp_path / "cp")
+    # Made-up records: day 1 closes once a record 10 minutes into day 2 arrives.
+    messages(spark, [("AA,Ada,Stone,1,10", "2024-01-01 09:00"), "AA,Ada,Stone,x,1"]).write.parquet(str(source / "a"))
+    marker = tmp_path / "stop"
+    calls = {"n": 0}
+
+    def stop_after_two_polls():
+        calls["n"] += 1
+        if calls["n"] >= 2:
+            marker.touch()
+        return marker.exists()
+
+    jobs.serve_close_days(read_message_stream(spark, str(source)), read_message_stream(spark, str(source)),
+                          out, bad, cp, stop_after_two_polls, every="1 second")
+    assert not [q for q in spark.streams.active]
+    assert _report(spark, out) == set()
+    messages(spark, [("BB,Ben,Rivers,1,5", "2024-01-02 00:10")], start=2).write.parquet(str(source / "b"))
+    marker.unlink()
+    calls["n"] = -20
+    jobs.serve_close_days(read_message_stream(spark, str(source)), read_message_stream(spark, str(source)),
+                          out, bad, cp, lambda: _report(spark, out) != set() or stop_after_two_polls(), every="1 second")
+    assert _report(spark, out) == {("2024-01-01", "AA", 1, "10.00", "551.00")}
+    assert spark.read.parquet(bad).count() == 1
