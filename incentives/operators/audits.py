@@ -42,7 +42,7 @@ def suspected_retry_duplicates(messages: DataFrame) -> DataFrame:
 def late_arrivals(messages: DataFrame, lateness_us: int = 600_000_000, block: int = 1 << 20) -> DataFrame:
     """Records whose timestamp is more than ``lateness_us`` behind the
     greatest timestamp at lower offsets of the same topic partition."""
-    records = distinct_records(messages).select(*RECORD_KEY, "timestamp")
+    records = distinct_records(messages.select(*RECORD_KEY, "timestamp"))
     scanned = max_before(records, ("topic", "partition"), "offset", "timestamp", "ahead", block)
     lag = micros_between(F.col("ahead"), F.col("timestamp"))
     return scanned.where(lag > lateness_us).select(*RECORD_KEY, "timestamp", lag.alias("lag_us"))

@@ -21,13 +21,13 @@ def repeated_order_forms(entries: DataFrame, window_us: int = 10_000_000, block_
     previous form and the current run's first form are carried across block
     boundaries through small per-block summary tables.
     """
-    # An exact, never-null key for equal content (JSON quotes text and writes
-    # null bare, so it is one-to-one), led by its hash for the shuffles.
-    content_key = F.to_json(F.array(*[F.col(c) for c in CONTENT]))
-    group = ["_h", "_k"]
+    # Equal content is identified by the SHA-256 of a one-to-one encoding of
+    # the fields (JSON quotes text and writes null bare), so shuffles carry 32
+    # bytes instead of descriptions of any length.
+    content_key = F.unhex(F.sha2(F.to_json(F.array(*[F.col(c) for c in CONTENT])), 256))
+    group = ["_k"]
     order = [F.col("EventTime"), F.col("entry_id")]
     e = materialize(entries.select("entry_id", "EventTime", content_key.alias("_k"))
-                    .withColumn("_h", F.xxhash64("_k"))
                     .withColumn("_blk", F.floor(F.unix_micros("EventTime") / F.lit(block_us))))
     w = Window.partitionBy(*group, "_blk").orderBy(*order)
 

@@ -13,7 +13,7 @@ from incentives.sources.topic import publish_messages, read_published, topic_rec
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct topic record, bytes unchanged."""
-    return topic_records(decode.distinct_records(inputs.topic(spark, tables_dir)))
+    return decode.distinct_records(topic_records(inputs.topic(spark, tables_dir)))
 
 
 def decode_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
