@@ -128,3 +128,39 @@ def test_service_stops_on_request_and_resumes(spark, tmp_path):
                           out, bad, cp, lambda: _report(spark, out) != set() or stop_after_two_polls(), every="1 second")
     assert _report(spark, out) == {("2024-01-01", "AA", 1, "10.00", "551.00")}
     assert spark.read.parquet(bad).count() == 1
+
+
+def test_quarantine_and_archive_write_each_record_once_across_restarts(spark, tmp_path):
+    df, halves, folder = _halves(spark, tmp_path)
+    q_out, a_out = str(tmp_path / "quarantine"), str(tmp_path / "archive")
+    for run, half in enumerate(halves):
+        half.repartition(2).write.parquet(str(folder / f"run={run}"))
+        jobs.wait(jobs.start_quarantine(read_message_stream(spark, str(folder), max_files_per_trigger=1), q_out,
+                                        str(tmp_path / "cp_q")))
+        jobs.wait(jobs.start_archive(read_message_stream(spark, str(folder), max_files_per_trigger=1), a_out,
+                                     str(tmp_path / "cp_a")))
+    got_q = sorted(tuple(r) for r in spark.read.parquet(q_out).collect())
+    assert got_q == sorted(tuple(r) for r in decode.malformed_messages(df).collect())
+    archive = spark.read.parquet(a_out).select("topic", "partition", "offset", "value", "timestamp")
+    want = df.select("topic", "partition", "offset", "value", "timestamp").distinct()
+    assert archive.count() == want.count() == archive.distinct().count()
+    assert archive.exceptAll(want).count() == 0
+
+
+def test_order_intake_stream_publishes_each_form_once(spark, tmp_path):
+    from incentives.operators import cleansing
+    from incentives.sources.tables import read_order_entries, read_order_entry_stream
+
+    forms = read_order_entries(spark, os.path.join(tables_dir("sf0.001"), "order_entries.parquet"))
+    cut = F.lit("2026-03-18 00:00:00").cast("timestamp")
+    folder, out, bad = tmp_path / "forms", str(tmp_path / "messages"), str(tmp_path / "bad")
+    for run, half in enumerate([forms.where(F.col("EventTime") < cut), forms.where(F.col("EventTime") >= cut)]):
+        half.repartition(2).write.parquet(str(folder / f"run={run}"))
+        jobs.wait(jobs.start_order_intake(read_order_entry_stream(spark, str(folder), max_files_per_trigger=1),
+                                          out, bad, str(tmp_path / "cp")))
+    got = sorted((r["entry_id"], bytes(r["value"]).decode(), r["timestamp"])
+                 for r in spark.read.parquet(out).collect())
+    validated = cleansing.validate_orders(forms)
+    want = sorted(tuple(r) for r in cleansing.order_messages(cleansing.orders_to_calls(validated)).collect())
+    assert got == want
+    assert spark.read.parquet(bad).count() == validated.where(~F.col("accepted")).count()
