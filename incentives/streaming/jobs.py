@@ -60,13 +60,14 @@ def _running_totals(calls: DataFrame) -> DataFrame:
 
 
 def start_live_leaderboard(messages: DataFrame, snapshot_dir: str, checkpoint: str, top: int | None = None,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, view: str | None = None) -> StreamingQuery:
     """Running all-time totals per employee, republished after every batch
     as a sorted snapshot table (the ``top`` places only, when given).
 
     Totals live in the state store in complete mode (one row per employee);
     each batch ranks them and overwrites the snapshot folder, instead of
-    collecting them into driver memory.
+    collecting them into driver memory.  With ``view``, the snapshot is also
+    registered as the global temporary view ``global_temp.<view>``.
     """
     totals = _running_totals(call_stream(messages))
 
@@ -79,6 +80,8 @@ def start_live_leaderboard(messages: DataFrame, snapshot_dir: str, checkpoint: s
         (ranked.select("Position", *KEYS, "NumberOfCalls", "TotalSales")
          .write.mode("overwrite").parquet(snapshot_dir))
         batch.unpersist()
+        if view:
+            leaderboard_snapshot(batch.sparkSession, snapshot_dir).createOrReplaceGlobalTempView(view)
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
