@@ -54,16 +54,30 @@ def with_places(totals: DataFrame, k: int, by: Sequence[str] = ("Date",), keys:
     return totals.join(winners, [*by, *keys], "left")
 
 
+def round_totals(totals: DataFrame) -> DataFrame:
+    """Round TotalSales to cents, halves away from zero, for totals whose
+    amounts did not come in cents."""
+    return totals.withColumn("TotalSales", cents(F.col("TotalSales")))
+
+
+def prize_for_place(ranked: DataFrame, policy: BonusPolicy = STANDARD) -> DataFrame:
+    """Add ``Prize``: the policy's prize for ``Place``, 0 after the last paid
+    place or without a place (a lookup in an array literal, no UDF)."""
+    prize = F.coalesce(F.try_element_at(policy.prize_array(), F.col("Place")), F.lit(0).cast(MONEY))
+    return ranked.withColumn("Prize", prize.cast(MONEY))
+
+
+def top_k_bonus(ranked: DataFrame, policy: BonusPolicy = STANDARD) -> DataFrame:
+    """Add ``Prize`` and ``Bonus`` = Commission + Prize to ranked rows that
+    carry their ``Commission``; rows below the paid places keep their commission."""
+    return prize_for_place(ranked, policy).withColumn(
+        "Bonus", (F.col("Commission") + F.col("Prize")).cast(MONEY_SUM))
+
+
 def settle(totals: DataFrame, policy: BonusPolicy = STANDARD, by: Sequence[str] = ("Date",),
            keys: Sequence[str] = KEYS) -> DataFrame:
     """Totals with ``Place`` (paid places only), ``Commission``, ``Prize`` and ``Bonus``."""
-    placed = with_places(totals, policy.k, by, keys)
-    prize = F.coalesce(F.try_element_at(policy.prize_array(), F.col("Place")), F.lit(0).cast(MONEY))
-    return (
-        base_bonus(placed, policy)
-        .withColumn("Prize", prize.cast(MONEY))
-        .withColumn("Bonus", (F.col("Commission") + F.col("Prize")).cast(MONEY_SUM))
-    )
+    return top_k_bonus(base_bonus(with_places(totals, policy.k, by, keys), policy), policy)
 
 
 def bonus_report(settled: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from incentives.functions import codec
 from incentives.schema import KEYS, RECORD_KEY
+from incentives.sources.topic import publish_messages
 
 CALL_COLUMNS = (*RECORD_KEY, *KEYS, "NumberOfCalls", "TotalSales", "EventTime")
 QUARANTINE_COLUMNS = (*RECORD_KEY, "value", "timestamp", "reason")
@@ -111,3 +112,9 @@ def encode_calls(calls: DataFrame) -> DataFrame:
                      F.col("TotalSales")).alias("value"),
         F.col("EventTime").alias("timestamp"),
     )
+
+
+def publish_calls(calls: DataFrame, path: str | None = None, format: str = "parquet",
+                  options: dict | None = None) -> None:
+    """Encode typed calls and publish them as messages to a topic or folder."""
+    publish_messages(encode_calls(calls).select("value", "timestamp"), path, format, options)

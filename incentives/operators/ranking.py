@@ -68,3 +68,13 @@ def positions(totals: DataFrame, by: Sequence[str] = (), keys: Sequence[str] = K
         .withColumn(name, (F.col("_off") + F.col("_i")).cast("int"))
         .drop("_range", "_i", "_off")
     )
+
+
+def leaderboard(totals: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """All-time totals with a unique ``Position`` in the bonus order."""
+    return positions(totals, keys=keys, name="Position")
+
+
+def rank_employees(totals: DataFrame, by: Sequence[str] = ("Date",), keys: Sequence[str] = KEYS) -> DataFrame:
+    """Totals with their ``Place`` within each ``by`` group (normally the day)."""
+    return positions(totals, by=by, keys=keys, name="Place")

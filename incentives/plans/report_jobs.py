@@ -36,20 +36,19 @@ def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time ranking with a unique position for every employee."""
-    ranked = ranking.positions(totals.employee_totals(inputs.calls(spark, tables_dir)), name="Position")
+    ranked = ranking.leaderboard(totals.employee_totals(inputs.calls(spark, tables_dir)))
     return ranked.select("Position", *KEYS, "NumberOfCalls", "TotalSales")
 
 
 def rank_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every employee's place within each UTC day."""
-    ranked = ranking.positions(inputs.daily(spark, tables_dir), by=("Date",))
+    ranked = ranking.rank_employees(inputs.daily(spark, tables_dir))
     return ranked.select("Date", *KEYS, "NumberOfCalls", "TotalSales", "Place")
 
 
 def employee_day_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day sales and place of every employee, to spot sudden drops."""
-    ranked = ranking.positions(inputs.daily(spark, tables_dir), by=("Date",))
-    return summaries.employee_day_trend(ranked)
+    return summaries.employee_day_trend(ranking.rank_employees(inputs.daily(spark, tables_dir)))
 
 
 def base_bonus(spark: SparkSession, tables_dir: str) -> DataFrame:

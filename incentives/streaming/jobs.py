@@ -52,7 +52,9 @@ def call_stream(messages: DataFrame, delay: str = DEDUPE_HORIZON) -> DataFrame:
     return once_per_record(calls, "EventTime", delay)
 
 
-def _running_totals(calls: DataFrame) -> DataFrame:
+def running_totals(calls: DataFrame) -> DataFrame:
+    """All-time call and sales sums per employee over a call stream (kept in
+    the state store; emit it in complete or update mode)."""
     return calls.groupBy(*KEYS).agg(
         F.sum("NumberOfCalls").cast("bigint").alias("NumberOfCalls"),
         F.sum("TotalSales").cast(MONEY_SUM).alias("TotalSales"),
@@ -69,12 +71,12 @@ def start_live_leaderboard(messages: DataFrame, snapshot_dir: str, checkpoint: s
     collecting them into driver memory.  With ``view``, the snapshot is also
     registered as the global temporary view ``global_temp.<view>``.
     """
-    totals = _running_totals(call_stream(messages))
+    totals = running_totals(call_stream(messages))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         if top is None:
-            ranked = ranking.positions(batch, name="Position")
+            ranked = ranking.leaderboard(batch)
         else:
             ranked = ranking.top_places(batch, top, by=(), name="Position")
         (ranked.select("Position", *KEYS, "NumberOfCalls", "TotalSales")

@@ -84,3 +84,10 @@ def test_report_does_not_depend_on_input_order(spark):
     a = bonus.daily_report(totals.daily_totals(decode.decode_calls(df)))
     b = bonus.daily_report(totals.daily_totals(decode.decode_calls(df.repartition(3).orderBy(F.rand(1)))))
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_round_totals_rounds_half_away_from_zero(spark):
+    df = spark.createDataFrame([(Decimal("1.005"),), (Decimal("-1.005"),), (Decimal("2.004"),)],
+                               "TotalSales DECIMAL(38,3)")
+    got = [r["TotalSales"] for r in bonus.round_totals(df).collect()]
+    assert got == [Decimal("1.01"), Decimal("-1.01"), Decimal("2.00")]

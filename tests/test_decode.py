@@ -109,3 +109,17 @@ def test_on_error_switch(spark):
     assert decode.decode_calls(df, on_error="quarantine").count() == 1
     with pytest.raises(Exception, match="field_count"):
         decode.decode_calls(df, on_error="fail").collect()
+
+
+def test_publish_calls_round_trip(spark, tmp_path):
+    from incentives.sources.topic import read_published
+
+    calls = decode.decode_calls(messages(spark, [c[0] for c in CASES]))
+    out = str(tmp_path / "published")
+    decode.publish_calls(calls, out)
+    back = read_published(spark, out).selectExpr("CAST(value AS BINARY) AS value", "timestamp")
+    back = back.selectExpr("value", "timestamp", "'call-entries' AS topic", "0 AS partition",
+                           "monotonically_increasing_id() AS offset", "0 AS timestampType")
+    cols = ["Id", "Name", "Surname", "NumberOfCalls", "TotalSales", "EventTime"]
+    again = decode.decode_calls(back).select(cols)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in calls.select(cols).collect())
