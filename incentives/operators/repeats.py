@@ -12,7 +12,7 @@ CONTENT = ("Id", "Name", "Surname", "ClientName", "ClientSurname", "ClientEmail"
 """Fields that make two forms the same order (raw text, null equal to null)."""
 
 
-def repeated_order_forms(entries: DataFrame, window_us: int = 10_000_000, block_us: int = 86_400_000_000) -> DataFrame:
+def repeated_order_forms(entries: DataFrame, window_us: int = 10_000_000, block_us: int = 3_600_000_000) -> DataFrame:
     """Forms whose previous form of equal content came at most ``window_us``
     earlier, with the gap and the first form of the unbroken run.
 
