@@ -28,9 +28,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     the message decodes) to every row.  No row is dropped.
 
     The split and the typed fields are their own projections, so each row
-    is split and parsed once however many columns read them.  The typed fields come out of a one-row ``inline``: a
-    filter on them cannot be pushed below it, so a later ``reason`` filter
-    never re-runs the decoding.
+    is split and parsed once however many columns read them.  The fields
+    come out of a one-row ``inline``: a filter on them cannot be pushed
+    below it, so a later ``reason`` filter never re-runs the decoding.
     """
     texts = messages.select(*RECORD_KEY, "timestamp", codec.message_text(F.col("value")).alias("text"))
     split = texts.withColumn("_parts", codec.fields(F.col("text")))
