@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incentives.schema import REPORT
-from incentives.sources.storage import fresh_dir
+from incentives.sources.storage import fresh_dir, materialize
 
 PARTITION = "report_date"
+MAX_MERGE_DAYS = 100_000
+"""Upper bound on the days one merge may touch (they are read to the driver)."""
 
 # Keep text exactly: no trimming, every field quoted, quotes doubled.  The
 # null marker is a lone comma, which no key can be (keys come from a comma
@@ -38,11 +40,12 @@ _CSV = {
 def write_daily_report(report: DataFrame, path: str) -> None:
     """Write report rows to one CSV folder per ``Date``, replacing only those days.
 
-    Rows are clustered by day first, so each day is written by few tasks
-    instead of every task writing a file into every day.
+    Rows are rebalanced by day first: each day is written by few tasks
+    instead of every task writing a file into every day, and adaptive
+    execution splits a very large day over several tasks.
     """
     (report.withColumn(PARTITION, F.col("Date"))
-     .repartition(PARTITION)
+     .hint("rebalance", PARTITION)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .options(**_CSV)
@@ -58,9 +61,10 @@ def read_daily_report(spark: SparkSession, path: str, schema: T.StructType = REP
 
 
 def write_partitioned_table(df: DataFrame, path: str, day: str = "Date") -> None:
-    """Write Parquet partitioned by ``day``, replacing only the days written."""
+    """Write Parquet partitioned by ``day``, replacing only the days written
+    (rebalanced by day, like :func:`write_daily_report`)."""
     (df.withColumn(PARTITION, F.col(day))
-     .repartition(PARTITION)
+     .hint("rebalance", PARTITION)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION)
@@ -90,11 +94,16 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, schema: T.Str
     are rewritten: their merged rows are staged first (the table cannot be
     read and overwritten by one job), then swapped in with dynamic overwrite.
     """
-    updates = updates.select(*schema.fieldNames())
+    updates = materialize(updates.select(*schema.fieldNames()))
     if table_exists(spark, path):
-        current = read_partitioned_table(spark, path, schema)
-        days = updates.select(day).distinct()
-        touched = current.join(days, day, "left_semi")
+        # The touched days are bounded by the calendar; as a literal list they
+        # prune the table's day folders at the scan.
+        days = [r[0] for r in updates.select(day).distinct().limit(MAX_MERGE_DAYS + 1).collect()]
+        if len(days) > MAX_MERGE_DAYS:
+            raise ValueError(f"a merge may touch at most {MAX_MERGE_DAYS} days")
+        full = T.StructType(list(schema.fields) + [T.StructField(PARTITION, T.DateType())])
+        touched = (spark.read.schema(full).parquet(path)
+                   .where(F.col(PARTITION).isin(days)).select(*schema.fieldNames()))
         merged = touched.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
     else:
         merged = updates
