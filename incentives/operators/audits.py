@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from incentives.functions.days import micros_between, utc_day
 from incentives.functions.text import ID_PATTERN, NAME_PATTERN
-from incentives.operators.decode import CALL_COLUMNS, distinct_records
+from incentives.operators.decode import CALL_COLUMNS, distinct_records, parse_messages
 from incentives.operators.scans import max_before
 from incentives.schema import RECORD_KEY
 
@@ -88,3 +88,21 @@ def late_messages_dropped(calls: DataFrame, lateness_us: int = 600_000_000, bloc
         .where(F.col("watermark") >= day_end)
         .select(*CALL_COLUMNS, "Date", "watermark")
     )
+
+
+def reject_rate_by_partition(messages: DataFrame) -> DataFrame:
+    """Per UTC day of the record timestamp and topic partition: distinct
+    records, rejected ones and their share, to spot a misbehaving producer.
+
+    Copies are removed on the record key and status only, so the message
+    text is not shuffled; both counts come from one aggregate.
+    """
+    parsed = parse_messages(messages).select(
+        *RECORD_KEY, "timestamp", F.col("reason").isNotNull().alias("_rejected"))
+    per_day = distinct_records(parsed).groupBy(
+        utc_day(F.col("timestamp")).alias("day"), "topic", "partition"
+    ).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("_rejected"), F.lit(1))).alias("rejected"),
+    )
+    return per_day.withColumn("rejected_share", (F.col("rejected") / F.col("records")).cast("double"))

@@ -49,6 +49,11 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.reject_summary(inputs.quarantine(spark, tables_dir))
 
 
+def reject_rate_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily share of undecodable records per topic partition."""
+    return audits.reject_rate_by_partition(inputs.topic(spark, tables_dir))
+
+
 def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.redelivered_records(inputs.topic(spark, tables_dir))
 
