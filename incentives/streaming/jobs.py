@@ -27,12 +27,16 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def once_per_record(stream: DataFrame, time_col: str, delay: str) -> DataFrame:
+def once_per_record(stream: DataFrame, time_col: str, delay: str, dedupe: bool = True) -> DataFrame:
     """Drop re-delivered copies of a record (same topic, partition, offset).
 
     Keys are kept in the state store only until the watermark on
-    ``time_col`` passes them by ``delay``, so the state stays bounded.
+    ``time_col`` passes them by ``delay``, so the state stays bounded.  A
+    Kafka topic delivers each offset once, so its streams can pass
+    ``dedupe=False`` and keep no keys at all.
     """
+    if not dedupe:
+        return stream
     return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(list(RECORD_KEY))
 
 
@@ -43,13 +47,13 @@ def parsed_stream(messages: DataFrame) -> DataFrame:
     )
 
 
-def call_stream(messages: DataFrame, delay: str = DEDUPE_HORIZON) -> DataFrame:
+def call_stream(messages: DataFrame, delay: str = DEDUPE_HORIZON, dedupe: bool = True) -> DataFrame:
     """Decoded calls of a message stream, each record once."""
     calls = (
         parse_messages(messages).where(F.col("reason").isNull())
         .select(*RECORD_KEY, *KEYS, "NumberOfCalls", "TotalSales", F.col("timestamp").alias("EventTime"))
     )
-    return once_per_record(calls, "EventTime", delay)
+    return once_per_record(calls, "EventTime", delay, dedupe)
 
 
 def running_totals(calls: DataFrame) -> DataFrame:
@@ -62,7 +66,8 @@ def running_totals(calls: DataFrame) -> DataFrame:
 
 
 def start_live_leaderboard(messages: DataFrame, snapshot_dir: str, checkpoint: str, top: int | None = None,
-                           trigger: dict | None = None, view: str | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, view: str | None = None,
+                           dedupe: bool = True) -> StreamingQuery:
     """Running all-time totals per employee, republished after every batch
     as a sorted snapshot table (the ``top`` places only, when given).
 
@@ -71,7 +76,7 @@ def start_live_leaderboard(messages: DataFrame, snapshot_dir: str, checkpoint: s
     collecting them into driver memory.  With ``view``, the snapshot is also
     registered as the global temporary view ``global_temp.<view>``.
     """
-    totals = running_totals(call_stream(messages))
+    totals = running_totals(call_stream(messages, dedupe=dedupe))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -90,7 +95,7 @@ def start_live_leaderboard(messages: DataFrame, snapshot_dir: str, checkpoint: s
     return _trigger(writer, trigger).start()
 
 
-def day_calls(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def day_calls(messages: DataFrame, lateness: str = LATENESS, dedupe: bool = True) -> DataFrame:
     """Decoded calls tagged with their UTC day window, each record once.
 
     Copies are removed per (record key, day window).  The day window carries
@@ -104,7 +109,7 @@ def day_calls(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
         .withWatermark("EventTime", lateness)
         .withColumn("_day", F.window("EventTime", "1 day"))
     )
-    return calls.dropDuplicates([*RECORD_KEY, "_day"])
+    return calls.dropDuplicates([*RECORD_KEY, "_day"]) if dedupe else calls
 
 
 def leaderboard_snapshot(spark, snapshot_dir: str) -> DataFrame:
@@ -125,13 +130,14 @@ def daily_window_totals(calls: DataFrame) -> DataFrame:
 
 
 def start_live_daily_totals(messages: DataFrame, table_dir: str, checkpoint: str, schema,
-                            lateness: str = LATENESS, trigger: dict | None = None) -> StreamingQuery:
+                            lateness: str = LATENESS, trigger: dict | None = None,
+                            dedupe: bool = True) -> StreamingQuery:
     """Per-day running totals merged into a table keyed by day and employee.
 
     Update mode emits the changed rows with their new totals; merging them
     replaces those keys, so a retried batch writes the same table.
     """
-    daily = daily_window_totals(day_calls(messages, lateness))
+    daily = daily_window_totals(day_calls(messages, lateness, dedupe))
     spark = messages.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -143,7 +149,7 @@ def start_live_daily_totals(messages: DataFrame, table_dir: str, checkpoint: str
 
 
 def start_close_days(messages: DataFrame, report_dir: str, checkpoint: str, policy: BonusPolicy = STANDARD,
-                     lateness: str = LATENESS, trigger: dict | None = None) -> StreamingQuery:
+                     lateness: str = LATENESS, trigger: dict | None = None, dedupe: bool = True) -> StreamingQuery:
     """Close each UTC day once the watermark passes its end: rank it, pay
     the bonuses and write its report folder.
 
@@ -151,7 +157,7 @@ def start_close_days(messages: DataFrame, report_dir: str, checkpoint: str, poli
     batch holds complete days to rank.  The write replaces only those days,
     so a retried batch rewrites its own days and nothing else.
     """
-    daily = daily_window_totals(day_calls(messages, lateness))
+    daily = daily_window_totals(day_calls(messages, lateness, dedupe))
 
     def close(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -165,12 +171,12 @@ def start_close_days(messages: DataFrame, report_dir: str, checkpoint: str, poli
 
 
 def start_quarantine(messages: DataFrame, quarantine_dir: str, checkpoint: str, delay: str = DEDUPE_HORIZON,
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, dedupe: bool = True) -> StreamingQuery:
     """Append undecodable records, each once, to a quarantine folder.
     Spark's file sink commits each batch exactly once."""
     bad = (parse_messages(messages).where(F.col("reason").isNotNull())
            .select(*RECORD_KEY, F.col("text").alias("value"), "timestamp", "reason"))
-    bad = once_per_record(bad, "timestamp", delay).select(*QUARANTINE_COLUMNS)
+    bad = once_per_record(bad, "timestamp", delay, dedupe).select(*QUARANTINE_COLUMNS)
     writer = (bad.writeStream.format("parquet").outputMode("append")
               .option("path", quarantine_dir).option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
@@ -184,10 +190,10 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def start_decode(messages: DataFrame, calls_dir: str, quarantine_dir: str, checkpoint: str,
-                 delay: str = DEDUPE_HORIZON, trigger: dict | None = None) -> StreamingQuery:
+                 delay: str = DEDUPE_HORIZON, trigger: dict | None = None, dedupe: bool = True) -> StreamingQuery:
     """Decode the topic into a typed call table and a quarantine, each record
     once; one scan feeds both outputs."""
-    parsed = once_per_record(parsed_stream(messages), "timestamp", delay)
+    parsed = once_per_record(parsed_stream(messages), "timestamp", delay, dedupe)
 
     def split(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -206,9 +212,9 @@ def start_decode(messages: DataFrame, calls_dir: str, quarantine_dir: str, check
 
 
 def start_archive(messages: DataFrame, archive_dir: str, checkpoint: str, delay: str = DEDUPE_HORIZON,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, dedupe: bool = True) -> StreamingQuery:
     """Archive every record unchanged, once, in a table partitioned by UTC day."""
-    records = once_per_record(messages.select(*RECORD_KEY, "value", "timestamp"), "timestamp", delay)
+    records = once_per_record(messages.select(*RECORD_KEY, "value", "timestamp"), "timestamp", delay, dedupe)
     out = records.withColumn("day", utc_day(F.col("timestamp")))
     writer = (out.writeStream.format("parquet").outputMode("append").partitionBy("day")
               .option("path", archive_dir).option("checkpointLocation", checkpoint))
@@ -247,15 +253,16 @@ def run_until_stopped(query: StreamingQuery, stop_requested: Callable[[], bool],
 
 def serve_close_days(messages: DataFrame, quarantine_messages: DataFrame, report_dir: str, quarantine_dir: str,
                      checkpoint_root: str, stop_requested: Callable[[], bool], policy: BonusPolicy = STANDARD,
-                     every: str = "1 minute") -> None:
+                     every: str = "1 minute", dedupe: bool = True) -> None:
     """The long-running day-closing service: close and pay days as the
     watermark passes them and quarantine malformed records, until a stop is
     requested.  A restart with the same ``checkpoint_root`` resumes after the
     last committed batch.  ``messages`` and ``quarantine_messages`` are two
     reads of the same topic stream (one per query)."""
     trigger = {"processingTime": every}
-    days = start_close_days(messages, report_dir, f"{checkpoint_root}/days", policy, trigger=trigger)
-    bad = start_quarantine(quarantine_messages, quarantine_dir, f"{checkpoint_root}/quarantine", trigger=trigger)
+    days = start_close_days(messages, report_dir, f"{checkpoint_root}/days", policy, trigger=trigger, dedupe=dedupe)
+    bad = start_quarantine(quarantine_messages, quarantine_dir, f"{checkpoint_root}/quarantine", trigger=trigger,
+                           dedupe=dedupe)
     try:
         run_until_stopped(days, stop_requested)
     finally:

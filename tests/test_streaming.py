@@ -165,3 +165,16 @@ def test_order_intake_stream_publishes_each_form_once(spark, tmp_path):
     want = sorted(tuple(r) for r in cleansing.order_messages(cleansing.orders_to_calls(validated)).collect())
     assert got == want
     assert spark.read.parquet(bad).count() == validated.where(~F.col("accepted")).count()
+
+
+def test_close_days_without_copy_removal_counts_copies(spark, tmp_path):
+    # Made-up export where one record was delivered twice.
+    values = [("AA,Ada,Stone,1,10", "2024-01-01 09:00"), ("BB,Ben,Rivers,1,1", "2024-01-02 00:30")]
+    df = messages(spark, values)
+    df.unionByName(df.limit(1)).coalesce(1).write.parquet(str(tmp_path / "topic" / "part=0"))
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    jobs.wait(jobs.start_close_days(read_message_stream(spark, str(tmp_path / "topic")), once, str(tmp_path / "c1")))
+    jobs.wait(jobs.start_close_days(read_message_stream(spark, str(tmp_path / "topic")), twice, str(tmp_path / "c2"),
+                                    dedupe=False))
+    assert _report(spark, once) == {("2024-01-01", "AA", 1, "10.00", "551.00")}
+    assert _report(spark, twice) == {("2024-01-01", "AA", 2, "20.00", "552.00")}
