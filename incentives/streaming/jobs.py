@@ -95,17 +95,21 @@ def start_live_leaderboard(messages: DataFrame, snapshot_dir: str, checkpoint: s
     return _trigger(writer, trigger).start()
 
 
-def day_calls(messages: DataFrame, lateness: str = LATENESS, dedupe: bool = True) -> DataFrame:
-    """Decoded calls tagged with their UTC day window, each record once.
-
-    Copies are removed per (record key, day window).  The day window carries
-    the event-time watermark, so a record is dropped as late only once its
-    day has closed (the greatest event time is ``lateness`` past the day's
-    end), and the keys of a day leave the state store when it closes.
+def day_calls(messages: DataFrame, lateness: str = LATENESS, dedupe: bool = True, tz: str = "UTC") -> DataFrame:
+    """Decoded calls tagged with their day window, each record once.
+
+    Days are cut at midnight in zone ``tz``: event times are shifted to that
+    zone's wall clock before the watermark and the one-day window (which
+    Spark aligns to midnight of the shifted clock).  Copies are removed per
+    (record key, day window).  The day window carries the event-time
+    watermark, so a record is dropped as late only once its day has closed
+    (the greatest event time is ``lateness`` past the day's end), and the
+    keys of a day leave the state store when it closes.
     """
+    event = F.col("timestamp") if tz.upper() == "UTC" else F.from_utc_timestamp(F.col("timestamp"), tz)
     calls = (
         parse_messages(messages).where(F.col("reason").isNull())
-        .select(*RECORD_KEY, *KEYS, "NumberOfCalls", "TotalSales", F.col("timestamp").alias("EventTime"))
+        .select(*RECORD_KEY, *KEYS, "NumberOfCalls", "TotalSales", event.alias("EventTime"))
         .withWatermark("EventTime", lateness)
         .withColumn("_day", F.window("EventTime", "1 day"))
     )
@@ -120,7 +124,7 @@ def leaderboard_snapshot(spark, snapshot_dir: str) -> DataFrame:
 
 
 def daily_window_totals(calls: DataFrame) -> DataFrame:
-    """Per UTC day and employee; one-day windows are aligned to UTC midnight."""
+    """Per day and employee; the day is the date of the window's start."""
     return (
         calls.groupBy("_day", *KEYS)
         .agg(F.sum("NumberOfCalls").cast("bigint").alias("NumberOfCalls"),
@@ -131,13 +135,13 @@ def daily_window_totals(calls: DataFrame) -> DataFrame:
 
 def start_live_daily_totals(messages: DataFrame, table_dir: str, checkpoint: str, schema,
                             lateness: str = LATENESS, trigger: dict | None = None,
-                            dedupe: bool = True) -> StreamingQuery:
+                            dedupe: bool = True, tz: str = "UTC") -> StreamingQuery:
     """Per-day running totals merged into a table keyed by day and employee.
 
     Update mode emits the changed rows with their new totals; merging them
     replaces those keys, so a retried batch writes the same table.
     """
-    daily = daily_window_totals(day_calls(messages, lateness, dedupe))
+    daily = daily_window_totals(day_calls(messages, lateness, dedupe, tz))
     spark = messages.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -149,7 +153,8 @@ def start_live_daily_totals(messages: DataFrame, table_dir: str, checkpoint: str
 
 
 def start_close_days(messages: DataFrame, report_dir: str, checkpoint: str, policy: BonusPolicy = STANDARD,
-                     lateness: str = LATENESS, trigger: dict | None = None, dedupe: bool = True) -> StreamingQuery:
+                     lateness: str = LATENESS, trigger: dict | None = None, dedupe: bool = True,
+                     tz: str = "UTC") -> StreamingQuery:
     """Close each UTC day once the watermark passes its end: rank it, pay
     the bonuses and write its report folder.
 
@@ -157,7 +162,7 @@ def start_close_days(messages: DataFrame, report_dir: str, checkpoint: str, poli
     batch holds complete days to rank.  The write replaces only those days,
     so a retried batch rewrites its own days and nothing else.
     """
-    daily = daily_window_totals(day_calls(messages, lateness, dedupe))
+    daily = daily_window_totals(day_calls(messages, lateness, dedupe, tz))
 
     def close(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -178,3 +178,20 @@ def test_close_days_without_copy_removal_counts_copies(spark, tmp_path):
                                     dedupe=False))
     assert _report(spark, once) == {("2024-01-01", "AA", 1, "10.00", "551.00")}
     assert _report(spark, twice) == {("2024-01-01", "AA", 2, "20.00", "552.00")}
+
+
+def test_close_days_at_local_midnight(spark, tmp_path):
+    from incentives.operators import bonus
+
+    df = read_messages(spark, os.path.join(tables_dir("sf0.001"), "call_messages.parquet"))
+    df.write.parquet(str(tmp_path / "topic"))
+    out = str(tmp_path / "reports")
+    jobs.wait(jobs.start_close_days(read_message_stream(spark, str(tmp_path / "topic")), out, str(tmp_path / "cp"),
+                                    tz="Europe/Berlin"))
+    got = {tuple(r) for r in read_daily_report(spark, out).collect()}
+    want = {tuple(r) for r in bonus.daily_report(totals.daily_totals(decode.decode_calls(df), tz="Europe/Berlin"))
+            .collect()}
+    assert got and got <= want
+    days = {r[-1] for r in got}
+    assert {r for r in want if r[-1] in days} == got
+    assert len({r[-1] for r in want}) - len(days) <= 1
