@@ -38,7 +38,8 @@ def base_bonus(totals: DataFrame, policy: BonusPolicy = STANDARD) -> DataFrame:
     return totals.withColumn("Commission", commission(F.col("TotalSales"), policy.rate_col()))
 
 
-def with_places(totals: DataFrame, k: int, by: Sequence[str] = ("Date",), keys: Sequence[str] = KEYS) -> DataFrame:
+def with_places(totals: DataFrame, k: int, by: Sequence[str] = ("Date",), keys: Sequence[str] = KEYS,
+                reuse: bool = True) -> DataFrame:
     """Add ``Place`` for the first ``k`` places of each group (null below them).
 
     Only the top ``k`` rows per group are ranked (a partial group limit runs
@@ -46,10 +47,12 @@ def with_places(totals: DataFrame, k: int, by: Sequence[str] = ("Date",), keys:
     The totals are materialized once because both sides read them; the
     winners side is small (k rows per group), so adaptive execution
     broadcasts it after measuring it and the totals are not shuffled again.
+    Pass ``reuse=False`` when the totals are already persisted.
     """
     if k <= 0:
         return totals.withColumn("Place", F.lit(None).cast("int"))
-    totals = materialize(totals)
+    if reuse:
+        totals = materialize(totals)
     winners = top_places(totals, k, by, keys).select(*by, *keys, "Place")
     return totals.join(winners, [*by, *keys], "left")
 
@@ -75,9 +78,9 @@ def top_k_bonus(ranked: DataFrame, policy: BonusPolicy = STANDARD) -> DataFrame:
 
 
 def settle(totals: DataFrame, policy: BonusPolicy = STANDARD, by: Sequence[str] = ("Date",),
-           keys: Sequence[str] = KEYS) -> DataFrame:
+           keys: Sequence[str] = KEYS, reuse: bool = True) -> DataFrame:
     """Totals with ``Place`` (paid places only), ``Commission``, ``Prize`` and ``Bonus``."""
-    return top_k_bonus(base_bonus(with_places(totals, policy.k, by, keys), policy), policy)
+    return top_k_bonus(base_bonus(with_places(totals, policy.k, by, keys, reuse), policy), policy)
 
 
 def bonus_report(settled: DataFrame) -> DataFrame:
@@ -85,6 +88,6 @@ def bonus_report(settled: DataFrame) -> DataFrame:
     return settled.select(*REPORT_COLUMNS)
 
 
-def daily_report(totals: DataFrame, policy: BonusPolicy = STANDARD) -> DataFrame:
+def daily_report(totals: DataFrame, policy: BonusPolicy = STANDARD, reuse: bool = True) -> DataFrame:
     """Daily totals -> the daily bonus report."""
-    return bonus_report(settle(totals, policy))
+    return bonus_report(settle(totals, policy, reuse=reuse))

@@ -42,7 +42,7 @@ def sales_range(resolution: int = 64):
 
 
 def positions(totals: DataFrame, by: Sequence[str] = (), keys: Sequence[str] = KEYS, name: str = "Place",
-              resolution: int = 64) -> DataFrame:
+              resolution: int = 64, reuse: bool = True) -> DataFrame:
     """Consecutive positions 1, 2, ... in the bonus order within each ``by`` group.
 
     A plain ``row_number`` would sort each whole group in one task.  Instead
@@ -50,13 +50,18 @@ def positions(totals: DataFrame, by: Sequence[str] = (), keys: Sequence[str] = K
     inside each range in parallel, and shifted by the number of rows in the
     better ranges of the same group, taken from a small table of range
     counts.  The ranges follow the order, so the result equals one
-    ``row_number`` over the group, with no extra pass over the data.
+    ``row_number`` over the group, with no extra pass over the data.  The
+    numbered rows are materialized once, since both the counts and the
+    result read them; pass ``reuse=False`` when ``totals`` is already
+    persisted and numbering it twice is cheaper than writing it.
     """
     order = rank_order(keys)
     ranged = totals.withColumn("_range", sales_range(resolution))
-    local = materialize(ranged.withColumn(
+    local = ranged.withColumn(
         "_i", F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*order))
-    ))
+    )
+    if reuse:
+        local = materialize(local)
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         local.groupBy(*by, "_range").agg(F.max("_i").alias("_n"))
@@ -70,9 +75,9 @@ def positions(totals: DataFrame, by: Sequence[str] = (), keys: Sequence[str] = K
     )
 
 
-def leaderboard(totals: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+def leaderboard(totals: DataFrame, keys: Sequence[str] = KEYS, reuse: bool = True) -> DataFrame:
     """All-time totals with a unique ``Position`` in the bonus order."""
-    return positions(totals, keys=keys, name="Position")
+    return positions(totals, keys=keys, name="Position", reuse=reuse)
 
 
 def rank_employees(totals: DataFrame, by: Sequence[str] = ("Date",), keys: Sequence[str] = KEYS) -> DataFrame:

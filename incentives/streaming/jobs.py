@@ -81,7 +81,7 @@ def start_live_leaderboard(messages: DataFrame, snapshot_dir: str, checkpoint: s
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         if top is None:
-            ranked = ranking.leaderboard(batch)
+            ranked = ranking.leaderboard(batch, reuse=False)
         else:
             ranked = ranking.top_places(batch, top, by=(), name="Position")
         (ranked.select("Position", *KEYS, "NumberOfCalls", "TotalSales")
@@ -167,7 +167,7 @@ def start_close_days(messages: DataFrame, report_dir: str, checkpoint: str, poli
     def close(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         if not batch.isEmpty():
-            write_daily_report(bonus.daily_report(batch, policy), report_dir)
+            write_daily_report(bonus.daily_report(batch, policy, reuse=False), report_dir)
         batch.unpersist()
 
     writer = (daily.writeStream.outputMode("append").foreachBatch(close)

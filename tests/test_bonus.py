@@ -73,8 +73,9 @@ def test_positions_equal_a_plain_row_number(spark):
                                      "TotalSales DECIMAL(28,2)")
     want = df.withColumn("Place", F.row_number().over(
         Window.partitionBy("Date").orderBy(*ranking.rank_order())))
-    got = ranking.positions(df, by=("Date",), resolution=4)
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    for reuse in (True, False):
+        got = ranking.positions(df, by=("Date",), resolution=4, reuse=reuse)
+        assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
     whole = ranking.positions(df, name="Position")
     assert sorted(r["Position"] for r in whole.collect()) == list(range(1, len(rows) + 1))
 
