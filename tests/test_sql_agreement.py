@@ -6,6 +6,8 @@ run on DuckDB over the same tables.
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from incentives.plans import intake_jobs, live_jobs, report_jobs, topic_jobs
@@ -25,6 +27,8 @@ def job(name):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, name, scale):
+    if not os.path.isdir(tables_dir(scale)):
+        pytest.skip(f"no {scale} tables")
     got = spark_rows(job(name)(spark, tables_dir(scale)))
     want = sql_rows(duck(scale), (SQL_DIR / f"{name}.sql").read_text())
     assert sum(want.values()) > 0 or name in {"tie_audit"}
