@@ -47,3 +47,33 @@ def test_repeated_forms_across_block_boundaries(spark):
     got = {r["entry_id"]: (r["first_entry_id"], r["gap_us"])
            for r in repeats.repeated_order_forms(df, block_us=60_000_000).collect()}
     assert got == {2: (1, 8_000_000), 3: (1, 8_000_000), 4: (1, 8_000_000), 6: (5, 5_000_000)}
+
+
+def test_repeated_forms_match_brute_force_with_tiny_blocks(spark):
+    rnd = random.Random(11)
+    contents = [{"Id": "a", "Name": None, "Surname": "s", "ClientName": None, "ClientSurname": None,
+                 "ClientEmail": None, "Description": None, "OrderValue": "1"},
+                {"Id": "a", "Name": "n", "Surname": "s", "ClientName": None, "ClientSurname": None,
+                 "ClientEmail": None, "Description": "made-up, with a comma", "OrderValue": "1"},
+                {"Id": None, "Name": None, "Surname": None, "ClientName": None, "ClientSurname": None,
+                 "ClientEmail": None, "Description": None, "OrderValue": None}]
+    start = dt.datetime(2024, 1, 1)
+    forms = [{**rnd.choice(contents), "EventTime": start + dt.timedelta(seconds=rnd.choice([0, 3, 7]) + 4 * i)}
+             for i in range(120)]
+    df = entries(spark, forms)
+    got = {r["entry_id"]: (r["first_entry_id"], r["gap_us"])
+           for r in repeats.repeated_order_forms(df, block_us=7_000_000).collect()}
+
+    want, groups = {}, {}
+    for i, f in enumerate(forms, start=1):
+        groups.setdefault(tuple(f[c] for c in repeats.CONTENT), []).append((f["EventTime"], i))
+    for rows in groups.values():
+        rows.sort()
+        first = None
+        for k, (t, i) in enumerate(rows):
+            gap = (t - rows[k - 1][0]) // dt.timedelta(microseconds=1) if k else None
+            if gap is not None and gap <= 10_000_000:
+                want[i] = (first, gap)
+            else:
+                first = i
+    assert got == want
