@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a new local one if unset."""
-    context = spark.sparkContext
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no context here; it must name the folder.
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return root.rstrip("/")
     root = context.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)

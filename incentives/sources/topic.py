@@ -20,8 +20,13 @@ def spread(df: DataFrame, keys) -> DataFrame:
     partitioning it by ``keys`` (the record key) spreads that work, and the
     later removal of copies on the same key needs no second shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # A remote (Spark Connect) session cannot count splits; leave the scan as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *keys)
 
