@@ -92,3 +92,23 @@ def test_round_totals_rounds_half_away_from_zero(spark):
                                "TotalSales DECIMAL(38,3)")
     got = [r["TotalSales"] for r in bonus.round_totals(df).collect()]
     assert got == [Decimal("1.01"), Decimal("-1.01"), Decimal("2.00")]
+
+
+def test_latest_day_skips_a_day_of_only_malformed_records(spark):
+    from incentives.plans.report_jobs import latest_call_day
+
+    # Made-up topic: the newest record is malformed and alone on its day.
+    msgs = messages(spark, [("AA,Ada,Stone,1,1", "2024-01-01 10:00"), ("AA,Ada,Stone,1,2", "2024-01-02 23:00"),
+                            ("AA,Ada,Stone,x,2", "2024-01-03 08:00")])
+    assert str(latest_call_day(spark, msgs)) == "2024-01-02"
+    only_bad_recent = messages(spark, [("AA,Ada,Stone,1,1", "2024-01-01 10:00"), ("bad", "2024-01-02 01:00")])
+    assert str(latest_call_day(spark, only_bad_recent)) == "2024-01-01"
+    assert latest_call_day(spark, messages(spark, ["bad", None])) is None
+
+
+def test_unpaid_pool_without_prizes(spark):
+    policy = BonusPolicy(Decimal("0.12"), Decimal("0.00"), ())
+    (row,) = summaries.unpaid_prize_pool(_daily(spark, DAY[:3]), policy).collect()
+    assert (row["employees"], row["paid"], row["unpaid"]) == (2, Decimal("0.00"), Decimal("0.00"))
+    report = {r["Id"]: r["Bonus"] for r in bonus.daily_report(_daily(spark, DAY[:3]), policy).collect()}
+    assert report == {"AA": Decimal("120.00"), "BB": Decimal("60.00")}
