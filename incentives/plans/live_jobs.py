@@ -7,19 +7,32 @@ and returns what its sink holds afterwards.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from incentives.plans import inputs
 from incentives.plans.report_jobs import DAILY_TOTALS
-from incentives.schema import CALLS, QUARANTINE, RECORD_KEY
-from incentives.sources.reports import read_daily_report, read_partitioned_table
+from incentives.schema import CALLS, QUARANTINE
+from incentives.sources.reports import read_daily_report, read_parquet_or_empty, read_partitioned_table
 from incentives.sources.storage import fresh_dir, table_path
 from incentives.sources.tables import read_order_entry_stream
 from incentives.sources.topic import read_message_stream
 from incentives.streaming import jobs
 
 
+ARCHIVE = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("value", T.BinaryType()),
+    T.StructField("timestamp", T.TimestampType()), T.StructField("day", T.DateType()),
+])
+PUBLISHED = T.StructType([
+    T.StructField("entry_id", T.LongType()), T.StructField("value", T.BinaryType()),
+    T.StructField("timestamp", T.TimestampType()),
+])
+
+
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_message_stream(spark, table_path(tables_dir, inputs.TOPIC))
 
@@ -46,7 +59,10 @@ def live_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "live-daily-totals")
     jobs.wait(jobs.start_live_daily_totals(_topic_stream(spark, tables_dir), f"{out}/table", f"{out}/_cp",
                                            DAILY_TOTALS))
-    return read_partitioned_table(spark, f"{out}/table", DAILY_TOTALS)
+    try:
+        return read_partitioned_table(spark, f"{out}/table", DAILY_TOTALS)
+    except AnalysisException:
+        return spark.createDataFrame([], DAILY_TOTALS)
 
 
 def close_days_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,29 +79,27 @@ def close_days_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "quarantine-stream")
     jobs.wait(jobs.start_quarantine(_topic_stream(spark, tables_dir), f"{out}/quarantine", f"{out}/_cp"))
-    return spark.read.schema(QUARANTINE).parquet(f"{out}/quarantine")
+    return read_parquet_or_empty(spark, f"{out}/quarantine", QUARANTINE)
 
 
 def decode_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "decode-stream")
     jobs.wait(jobs.start_decode(_topic_stream(spark, tables_dir), f"{out}/calls", f"{out}/quarantine",
                                 f"{out}/_cp"))
-    return spark.read.schema(CALLS).parquet(f"{out}/calls").select(*CALLS.fieldNames())
+    return read_parquet_or_empty(spark, f"{out}/calls", CALLS)
 
 
 def archive_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "topic-archive")
     jobs.wait(jobs.start_archive(_topic_stream(spark, tables_dir), f"{out}/archive", f"{out}/_cp"))
-    return (spark.read.schema("topic STRING, partition INT, offset BIGINT, value BINARY, timestamp TIMESTAMP, "
-                              "day DATE").parquet(f"{out}/archive")
-            .select(*RECORD_KEY, "value", "timestamp", "day"))
+    return read_parquet_or_empty(spark, f"{out}/archive", ARCHIVE)
 
 
 def order_intake_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "order-intake-stream")
     entries = read_order_entry_stream(spark, table_path(tables_dir, inputs.ORDER_ENTRIES))
     jobs.wait(jobs.start_order_intake(entries, f"{out}/messages", f"{out}/quarantine", f"{out}/_cp"))
-    return (spark.read.schema("entry_id BIGINT, value BINARY, timestamp TIMESTAMP").parquet(f"{out}/messages")
+    return (read_parquet_or_empty(spark, f"{out}/messages", PUBLISHED)
             .select("entry_id", F.col("value").cast("string").alias("value"), "timestamp"))
 
 

@@ -55,9 +55,22 @@ def write_daily_report(report: DataFrame, path: str) -> None:
 
 def read_daily_report(spark: SparkSession, path: str, schema: T.StructType = REPORT) -> DataFrame:
     """Stored report rows with their declared types (the folder's day is
-    only used for pruning)."""
+    only used for pruning); no rows when nothing has been written yet."""
     full = T.StructType(list(schema.fields) + [T.StructField(PARTITION, T.DateType())])
-    return spark.read.schema(full).options(**_CSV).csv(path).select(*schema.fieldNames())
+    try:
+        stored = spark.read.schema(full).options(**_CSV).csv(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return stored.select(*schema.fieldNames())
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet output with its declared columns; no rows when nothing has been written yet."""
+    try:
+        stored = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return stored.select(*schema.fieldNames())
 
 
 def write_partitioned_table(df: DataFrame, path: str, day: str = "Date") -> None:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from incentives.functions.days import utc_day
@@ -14,7 +15,7 @@ from incentives.operators import bonus, cleansing, ranking
 from incentives.operators.decode import QUARANTINE_COLUMNS, parse_messages
 from incentives.policy import STANDARD, BonusPolicy
 from incentives.schema import KEYS, MONEY_SUM, RECORD_KEY
-from incentives.sources.reports import merge_into, write_daily_report
+from incentives.sources.reports import merge_into, read_parquet_or_empty, write_daily_report
 
 DEDUPE_HORIZON = "7 days"
 """How long a record key is remembered to drop re-delivered copies."""
@@ -116,11 +117,18 @@ def day_calls(messages: DataFrame, lateness: str = LATENESS, dedupe: bool = True
     return calls.dropDuplicates([*RECORD_KEY, "_day"]) if dedupe else calls
 
 
+SNAPSHOT = T.StructType([
+    T.StructField("Position", T.IntegerType()),
+    *[T.StructField(k, T.StringType()) for k in KEYS],
+    T.StructField("NumberOfCalls", T.LongType()),
+    T.StructField("TotalSales", MONEY_SUM),
+])
+
+
 def leaderboard_snapshot(spark, snapshot_dir: str) -> DataFrame:
-    """The latest leaderboard published by :func:`start_live_leaderboard`."""
-    return spark.read.schema(
-        "Position INT, Id STRING, Name STRING, Surname STRING, NumberOfCalls BIGINT, TotalSales DECIMAL(28,2)"
-    ).parquet(snapshot_dir)
+    """The latest leaderboard published by :func:`start_live_leaderboard`
+    (no rows before the first batch)."""
+    return read_parquet_or_empty(spark, snapshot_dir, SNAPSHOT)
 
 
 def daily_window_totals(calls: DataFrame) -> DataFrame:
