@@ -175,8 +175,31 @@ def settle_now(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_daily_report(spark, out).select(*KEYS, "NumberOfCalls", "TotalSales", "Bonus", "Date")
 
 
+MAX_PUSHED_DAYS = 400
+"""Up to this many requested days become timestamp ranges at the scan."""
+
+
+def on_days(messages: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Records whose timestamp falls on one of the UTC ``days``.  The bounds
+    are literals, so they reach the Parquet scan and skip other row groups."""
+    ts = F.col("timestamp")
+    cond = F.lit(False)
+    for d in days:
+        start = F.lit(d).cast("date")
+        cond = cond | ((ts >= day_start(start)) & (ts < day_start(F.date_add(start, 1))))
+    return messages.where(cond)
+
+
 def settle_on_request(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.settle_on_request(inputs.calls(spark, tables_dir), inputs.requests(spark, tables_dir))
+    """Each request's report as of its cut-off.  Only the requested days are
+    read from the topic when they are few (checked), else the join with the
+    requests selects them."""
+    reqs = inputs.requests(spark, tables_dir)
+    days = [r[0] for r in reqs.select("settle_date").distinct().limit(MAX_PUSHED_DAYS + 1).collect()]
+    messages = inputs.topic(spark, tables_dir)
+    if len(days) <= MAX_PUSHED_DAYS:
+        messages = on_days(messages, [d for d in days if d is not None])
+    return requests.settle_on_request(decode_calls(messages), reqs)
 
 
 def policy_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,13 +228,7 @@ def daily_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restate(spark: SparkSession, messages: DataFrame, report_dir: str, days: Sequence[date]) -> None:
     """Recompute the report of ``days`` from the whole topic and replace only
     those days' folders.  The day bounds filter the topic at the scan."""
-    ts = F.col("timestamp")
-    cond = None
-    for d in days:
-        start = F.lit(d).cast("date")
-        one = (ts >= day_start(start)) & (ts < day_start(F.date_add(start, 1)))
-        cond = one if cond is None else (cond | one)
-    picked = messages.where(cond)
+    picked = on_days(messages, days)
     write_daily_report(bonus.daily_report(totals.daily_totals(decode_calls(picked))), report_dir)
 
 
