@@ -73,7 +73,7 @@ def start_live_leaderboard(messages: DataFrame, snapshot_dir: str, checkpoint: s
     as a sorted snapshot table (the ``top`` places only, when given).
 
     Totals live in the state store in complete mode (one row per employee);
-    each batch ranks them and overwrites the snapshot folder, instead of
+    each batch ranks them and writes a new snapshot folder, instead of
     collecting them into driver memory.  With ``view``, the snapshot is also
     registered as the global temporary view ``global_temp.<view>``.
     """
@@ -85,8 +85,9 @@ def start_live_leaderboard(messages: DataFrame, snapshot_dir: str, checkpoint: s
             ranked = ranking.leaderboard(batch, reuse=False)
         else:
             ranked = ranking.top_places(batch, top, by=(), name="Position")
-        (ranked.select("Position", *KEYS, "NumberOfCalls", "TotalSales")
-         .write.mode("overwrite").parquet(snapshot_dir))
+        # Each batch writes its own folder, so readers never see a snapshot
+        # half replaced; a retried batch rewrites only its own folder.
+        _write_batch(ranked.select("Position", *KEYS, "NumberOfCalls", "TotalSales"), snapshot_dir, batch_id)
         batch.unpersist()
         if view:
             leaderboard_snapshot(batch.sparkSession, snapshot_dir).createOrReplaceGlobalTempView(view)
@@ -128,7 +129,10 @@ SNAPSHOT = T.StructType([
 def leaderboard_snapshot(spark, snapshot_dir: str) -> DataFrame:
     """The latest leaderboard published by :func:`start_live_leaderboard`
     (no rows before the first batch)."""
-    return read_parquet_or_empty(spark, snapshot_dir, SNAPSHOT)
+    stored = read_parquet_or_empty(
+        spark, snapshot_dir, T.StructType(SNAPSHOT.fields + [T.StructField("batch_id", T.LongType())]))
+    latest = stored.agg(F.max("batch_id")).first()[0]
+    return stored.where(F.col("batch_id") == F.lit(latest)).select(*SNAPSHOT.fieldNames())
 
 
 def daily_window_totals(calls: DataFrame) -> DataFrame:

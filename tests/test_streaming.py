@@ -68,7 +68,7 @@ def test_live_leaderboard_equals_batch_across_restarts(spark, tmp_path):
         half.repartition(2).write.parquet(str(folder / f"run={run}"))
         stream = read_message_stream(spark, str(folder), max_files_per_trigger=1)
         jobs.wait(jobs.start_live_leaderboard(stream, snap, cp, view="results"))
-    got = sorted(tuple(r) for r in spark.read.parquet(snap).collect())
+    got = sorted(tuple(r) for r in jobs.leaderboard_snapshot(spark, snap).collect())
     assert sorted(tuple(r) for r in spark.table("global_temp.results").collect()) == got
     want = ranking.positions(totals.employee_totals(decode.decode_calls(df)), name="Position")
     want = sorted(tuple(r) for r in want.select("Position", "Id", "Name", "Surname", "NumberOfCalls",
