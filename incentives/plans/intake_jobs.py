@@ -20,22 +20,27 @@ def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed employee IDs cleaned to upper-case letters, or null when invalid."""
     return cleansing.clean_ids(inputs.entries(spark, tables_dir))
 
 
 def clean_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed employee and client names cleaned to one capitalized ASCII word, or null."""
     return cleansing.clean_names(inputs.entries(spark, tables_dir))
 
 
 def validate_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client e-mail addresses kept unchanged when they match the console pattern, else null."""
     return cleansing.validate_emails(inputs.entries(spark, tables_dir))
 
 
 def clean_order_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed order values as positive amounts in cents, or null when invalid."""
     return cleansing.clean_order_values(inputs.entries(spark, tables_dir))
 
 
 def orders_to_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One call per accepted order form, credited to its employee."""
     return cleansing.orders_to_calls(cleansing.validate_orders(inputs.entries(spark, tables_dir)))
 
 
@@ -55,6 +60,7 @@ def order_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def intake_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many forms fail each checked field, plus how many are rejected."""
     return cleansing.intake_reject_summary(cleansing.validate_orders(inputs.entries(spark, tables_dir), keep=()))
 
 
@@ -65,4 +71,5 @@ def report_from_order_entries(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def repeated_order_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forms submitted again within 10 seconds with equal content, and their run's first form."""
     return repeats.repeated_order_forms(inputs.entries(spark, tables_dir))

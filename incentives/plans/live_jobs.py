@@ -49,6 +49,7 @@ def live_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_top_five(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top five of the live leaderboard after the whole topic has streamed through."""
     out = fresh_dir(spark, "live-top-five")
     jobs.wait(jobs.start_live_leaderboard(_topic_stream(spark, tables_dir), f"{out}/snapshot", f"{out}/_cp",
                                           top=5))
@@ -56,6 +57,7 @@ def live_top_five(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day running totals per employee, merged into a keyed table by a stream."""
     out = fresh_dir(spark, "live-daily-totals")
     jobs.wait(jobs.start_live_daily_totals(_topic_stream(spark, tables_dir), f"{out}/table", f"{out}/_cp",
                                            DAILY_TOTALS))
@@ -77,12 +79,14 @@ def close_days_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undecodable records routed by a stream to the quarantine, each once."""
     out = fresh_dir(spark, "quarantine-stream")
     jobs.wait(jobs.start_quarantine(_topic_stream(spark, tables_dir), f"{out}/quarantine", f"{out}/_cp"))
     return read_parquet_or_empty(spark, f"{out}/quarantine", QUARANTINE)
 
 
 def decode_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed call table a decoding stream writes, each record once."""
     out = fresh_dir(spark, "decode-stream")
     jobs.wait(jobs.start_decode(_topic_stream(spark, tables_dir), f"{out}/calls", f"{out}/quarantine",
                                 f"{out}/_cp"))
@@ -90,12 +94,14 @@ def decode_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic record archived once by a stream into a day-partitioned table."""
     out = fresh_dir(spark, "topic-archive")
     jobs.wait(jobs.start_archive(_topic_stream(spark, tables_dir), f"{out}/archive", f"{out}/_cp"))
     return read_parquet_or_empty(spark, f"{out}/archive", ARCHIVE)
 
 
 def order_intake_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages published by the streaming order intake, each accepted form once."""
     out = fresh_dir(spark, "order-intake-stream")
     entries = read_order_entry_stream(spark, table_path(tables_dir, inputs.ORDER_ENTRIES))
     jobs.wait(jobs.start_order_intake(entries, f"{out}/messages", f"{out}/quarantine", f"{out}/_cp"))

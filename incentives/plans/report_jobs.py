@@ -27,10 +27,12 @@ DAILY_TOTALS = T.StructType([
 
 
 def employee_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls and sales per employee over the whole topic."""
     return totals.employee_totals(inputs.calls(spark, tables_dir))
 
 
 def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls and sales per employee and UTC day."""
     return inputs.daily(spark, tables_dir).select("Date", *KEYS, "NumberOfCalls", "TotalSales")
 
 
@@ -52,12 +54,14 @@ def employee_day_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def base_bonus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee's daily commission: 10% of the day's sales in cents."""
     return bonus.base_bonus(inputs.daily(spark, tables_dir)).select(
         "Date", *KEYS, "NumberOfCalls", "TotalSales", "Commission"
     )
 
 
 def prize_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prize of every place under every payout policy."""
     return bonus.prize_schedule(inputs.policies(spark, tables_dir))
 
 
@@ -66,6 +70,7 @@ def _settled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prize_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who won which prize on each day."""
     return summaries.prize_winners(_settled(spark, tables_dir))
 
 
@@ -106,30 +111,37 @@ def daily_bonus_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first twenty report rows, earliest day first, in place order."""
     return summaries.report_preview(bonus.bonus_report(_settled(spark, tables_dir)))
 
 
 def daily_payout_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: employees paid, calls, sales, commission, prizes and total bonus."""
     return summaries.daily_payout_summary(_settled(spark, tables_dir))
 
 
 def unpaid_prize_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the part of the prize pool left unpaid because fewer employees sold."""
     return summaries.unpaid_prize_pool(inputs.daily(spark, tables_dir))
 
 
 def tie_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prize boundaries where equal sales were decided by calls or by the key."""
     return summaries.tie_audit(inputs.daily(spark, tables_dir))
 
 
 def employee_prize_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee, prize days, first places, best place and prize money."""
     return summaries.employee_prize_history(_settled(spark, tables_dir))
 
 
 def monthly_bonus_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee and calendar month, the payroll statement."""
     return summaries.monthly_bonus_statement(_settled(spark, tables_dir))
 
 
 def month_to_date_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee's running sales within the calendar month, day by day."""
     return summaries.month_to_date_sales(inputs.daily(spark, tables_dir))
 
 
@@ -203,6 +215,7 @@ def settle_on_request(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def policy_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report recomputed under every payout policy in the policy table."""
     rules = policies.load_policies(inputs.policies(spark, tables_dir))
     return policies.what_if(inputs.daily(spark, tables_dir), rules).select(
         "policy_id", "Date", *KEYS, "NumberOfCalls", "TotalSales", "Bonus"
@@ -210,6 +223,7 @@ def policy_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def policy_cost_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total commission, prizes and bonus per payout policy over the whole period."""
     rules = policies.load_policies(inputs.policies(spark, tables_dir))
     return summaries.policy_cost_summary(policies.what_if(inputs.daily(spark, tables_dir), rules))
 
@@ -242,4 +256,5 @@ def restate_days(spark: SparkSession, tables_dir: str,
 
 
 def legacy_double_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bonuses that differ from what floating-point arithmetic would have paid."""
     return legacy.legacy_double_parity(inputs.topic(spark, tables_dir))

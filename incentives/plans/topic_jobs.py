@@ -46,6 +46,7 @@ def encode_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and reason, how many distinct records could not be decoded."""
     return audits.reject_summary(inputs.quarantine(spark, tables_dir))
 
 
@@ -55,38 +56,47 @@ def reject_rate_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records the export delivered more than once, with their number of copies."""
     return audits.redelivered_records(inputs.topic(spark, tables_dir))
 
 
 def suspected_retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of records with identical bytes and timestamp at several offsets of one partition."""
     return audits.suspected_retry_duplicates(inputs.topic(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records more than 10 minutes behind the newest timestamp at lower offsets of their partition."""
     return audits.late_arrivals(inputs.topic(spark, tables_dir))
 
 
 def off_console_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded records whose key the validating console could not have sent."""
     return audits.off_console_records(inputs.calls(spark, tables_dir))
 
 
 def nonpositive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded calls with a count or amount at or below zero (refunds, corrections)."""
     return audits.nonpositive_records(inputs.calls(spark, tables_dir))
 
 
 def name_variants_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee IDs reported under two or more name spellings, which split their totals."""
     return summaries.name_variants_per_id(inputs.calls(spark, tables_dir))
 
 
 def approx_active_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct employees active each UTC day."""
     return approx.approx_active_employees(inputs.calls(spark, tables_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate daily median, 90th and 99th percentile of single order amounts."""
     return approx.approx_order_value_quantiles(inputs.calls(spark, tables_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee IDs that carry an outsized share of all decoded records."""
     return approx.heavy_hitters(inputs.calls(spark, tables_dir))
 
 
