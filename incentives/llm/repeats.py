@@ -36,7 +36,9 @@ from incentives.llm.rows import read_table, store
 from incentives.llm.textbytes import SubstringHash, slices
 
 LENGTH = 400
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 18
+MERGED_ROWS = 2_000
+"""About so many contexts are merged at a time, and on to the end of an anchor."""
 MERGED_CONTEXTS = 20_000
 """Anchors with more different contexts than this are compared as counted window hashes, over many tasks."""
 
@@ -199,9 +201,7 @@ def border_scan(length: int):
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in (b.slice(i, MERGED_ROWS) for b in batches for i in range(0, len(b), MERGED_ROWS)):
             anchor = np.asarray(batch.column("anchor"))
             before = held[-1].column("anchor")[-1].as_py() if held else anchor[0]
             edges = np.flatnonzero(anchor != np.append(before, anchor[:-1]))

@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 """Documents are handled in slices of about this many bytes; a longer document is a slice of its own."""
 
 _ODD = 0x9E3779B97F4A7C15
