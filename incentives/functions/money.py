@@ -22,7 +22,23 @@ def amount_to_cents(text: Column) -> Column:
     # The pattern allows at most one trailing type suffix, so trimming the
     # suffix letters removes exactly that one.
     number = F.rtrim(text, F.lit("dDfF"))
-    return F.when(text.rlike(AMOUNT_PATTERN), number.try_cast(MONEY))
+    # An extreme exponent is settled from the text: no cast should expand it.
+    size = _first_digit_place(number)
+    settled = F.when(size.isNull() | (size < -3), F.lit(0).cast(MONEY)).when(size <= 16, number.try_cast(MONEY))
+    return F.when(text.rlike(AMOUNT_PATTERN), settled)
+
+
+def _first_digit_place(number: Column) -> Column:
+    """Where the first non-zero digit stands, as a power of ten: 2 for 12.5, 0 for 0.5, -1 for 0.05; null for zero."""
+    mantissa = F.regexp_replace(number, r"[eE].*|^[+-]", "")
+    whole = F.ltrim(F.substring_index(mantissa, ".", 1), F.lit("0"))
+    fraction = F.regexp_extract(mantissa, r"\.([0-9]*)", 1)
+    rest = F.ltrim(fraction, F.lit("0"))
+    place = F.when(whole != "", F.length(whole)).when(rest != "", F.length(rest) - F.length(fraction))
+    digits = F.regexp_extract(number, r"[eE][+-]?0*([0-9]*)$", 1)
+    # No text is a billion characters long, so a longer exponent decides alone.
+    power = F.when(digits == "", 0).when(F.length(digits) > 9, 1_000_000_000).otherwise(digits.try_cast("int"))
+    return place + F.when(number.rlike("[eE]-"), -power).otherwise(power).cast("long")
 
 
 def cents(c: Column, dtype=MONEY_SUM) -> Column:

@@ -3,56 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incentives.functions.money import commission
+from incentives.functions.money import cents, commission
 from incentives.operators.bonus import with_places
-from incentives.policy import BonusPolicy
-from incentives.schema import KEYS, MONEY, MONEY_SUM, RATE
+from incentives.schema import KEYS, MONEY, MONEY_SUM
 
-MAX_POLICIES = 10_000
-"""Policies are configuration, read to the driver; more than this is refused."""
 
-
-def load_policies(policies: DataFrame) -> list[tuple[str, BonusPolicy]]:
-    """The policy table as (policy_id, BonusPolicy) pairs, size-checked.
-
-    A null share list (a draft) pays no prizes, like an empty one.
-    """
-    rows = policies.select("policy_id", "commission_rate", "prize_pool", "prize_shares") \
-        .limit(MAX_POLICIES + 1).collect()
-    if len(rows) > MAX_POLICIES:
-        raise ValueError(f"more than {MAX_POLICIES} payout policies")
-    out = []
-    for r in rows:
-        shares = tuple(Decimal(s) for s in (r["prize_shares"] or []))
-        out.append((r["policy_id"], BonusPolicy(Decimal(r["commission_rate"]), Decimal(r["prize_pool"]), shares)))
-    return out
-
-
-def what_if(totals: DataFrame, policies: Sequence[tuple[str, BonusPolicy]], by: Sequence[str] = ("Date",),
+def what_if(totals: DataFrame, policies: DataFrame, by: Sequence[str] = ("Date",),
             keys: Sequence[str] = KEYS) -> DataFrame:
     """One row per policy and totals row, with that policy's Commission,
-    Prize and Bonus.
+    Prize and Bonus; no rows without policies.
 
-    Places are computed once, for the longest prize list; each row is then
-    paired with the (size-checked) list of policies by ``explode`` of a
-    literal, so no join or shuffle is needed for the pairing.
+    A null share list (a draft) pays no prizes, like an empty one.  Places are
+    computed once, for the longest prize list.  The policies reach the rows as
+    one array, the value of a scalar subquery, so the rows are not shuffled.
     """
-    k = max((p.k for _, p in policies), default=0)
-    placed = with_places(totals, k, by, keys)
-    options = F.array(*[
-        F.struct(
-            F.lit(pid).alias("policy_id"),
-            F.lit(p.rate).cast(RATE).alias("rate"),
-            p.prize_array().alias("prizes"),
-        )
-        for pid, p in policies
-    ])
-    paired = placed.withColumn("_p", F.explode(options))
+    prizes = F.transform("prize_shares", lambda share: cents(F.col("prize_pool") * share, MONEY))
+    options = policies.select("policy_id", F.col("commission_rate").alias("rate"),
+                              F.coalesce(prizes, F.array().cast("array<decimal(18,2)>")).alias("prizes"))
+    longest = options.agg(F.max(F.size("prizes"))).first()[0] or 0
+    placed = with_places(totals, longest, by, keys)
+    option = options.agg(F.collect_list(F.struct("policy_id", "rate", "prizes"))).scalar()
+    paired = placed.withColumn("_all", option).withColumn("_p", F.explode("_all"))
     prize = F.coalesce(F.try_element_at(F.col("_p.prizes"), F.col("Place")), F.lit(0).cast(MONEY)).cast(MONEY)
     return (
         paired.select(

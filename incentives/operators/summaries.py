@@ -135,14 +135,16 @@ def name_variants_per_id(calls: DataFrame) -> DataFrame:
     )
 
 
-def policy_cost_summary(what_if: DataFrame) -> DataFrame:
-    """Per policy: days with report rows, commission, prizes and bonus."""
-    return what_if.groupBy("policy_id").agg(
+def policy_cost_summary(what_if: DataFrame, policies: DataFrame) -> DataFrame:
+    """Per policy: days with report rows, commission, prizes and bonus; all 0 without report rows."""
+    costs = what_if.groupBy("policy_id").agg(
         F.countDistinct("Date").alias("days"),
         _money_sum("Commission").alias("commission"),
         _money_sum("Prize").alias("prizes"),
         _money_sum("Bonus").alias("bonus"),
     )
+    none = {c: F.coalesce(c, F.lit(0).cast(costs.schema[c].dataType)) for c in costs.columns[1:]}
+    return policies.select("policy_id").join(costs, "policy_id", "left").withColumns(none)
 
 
 def employee_day_trend(ranked: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from incentives.operators import bonus, legacy, policies, ranking, requests, sum
 from incentives.operators.decode import QUARANTINE_COLUMNS, decode_calls, distinct_records, parse_messages
 from incentives.plans import inputs
 from incentives.schema import KEYS, MONEY_SUM, RECORD_KEY, REPORT
-from incentives.sources.reports import (merge_into, read_daily_report, read_partitioned_table,
+from incentives.sources.reports import (clear_days, merge_into, read_daily_report, read_partitioned_table,
                                         write_daily_report)
-from incentives.sources.storage import fresh_dir
+from incentives.sources.storage import fresh_dir, materialize
 
 DAILY_TOTALS = T.StructType([
     T.StructField("Date", T.DateType()),
@@ -100,12 +100,15 @@ def stage_topic(spark: SparkSession, messages: DataFrame) -> tuple[DataFrame, Da
     return calls, rejects
 
 
-def daily_bonus_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_bonus_report(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
     """Decode the topic, quarantine malformed records, total, rank and pay
-    each UTC day, and write one CSV folder per day; returns the stored report."""
+    each UTC day, and write one CSV folder per day; returns the stored report.
+
+    A rerun into the same ``report_dir`` replaces only the days it computes;
+    without one, the report goes to a new folder."""
     calls, rejects = stage_topic(spark, inputs.topic(spark, tables_dir))
     rejects.select(*QUARANTINE_COLUMNS).write.parquet(fresh_dir(spark, "quarantine"))
-    out = fresh_dir(spark, "daily-report")
+    out = report_dir or fresh_dir(spark, "daily-report")
     write_daily_report(bonus.daily_report(totals.daily_totals(calls)), out)
     return read_daily_report(spark, out)
 
@@ -169,9 +172,9 @@ def latest_call_day(spark: SparkSession, messages: DataFrame):
     return day
 
 
-def settle_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+def settle_now(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
     """The report of the latest UTC day from everything received so far,
-    written to that day's CSV folder only.
+    written to that day's CSV folder only, in ``report_dir`` or a new folder.
 
     The day's bounds filter the raw topic by timestamp, which reaches the
     Parquet scan and skips the other days' row groups.
@@ -182,13 +185,9 @@ def settle_now(spark: SparkSession, tables_dir: str) -> DataFrame:
     start, end = day_start(F.lit(day)), day_start(F.date_add(F.lit(day), 1))
     messages = inputs.topic(spark, tables_dir).where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
     report = bonus.daily_report(totals.daily_totals(decode_calls(messages)))
-    out = fresh_dir(spark, "settle-now")
+    out = report_dir or fresh_dir(spark, "settle-now")
     write_daily_report(report, out)
-    return read_daily_report(spark, out).select(*KEYS, "NumberOfCalls", "TotalSales", "Bonus", "Date")
-
-
-MAX_PUSHED_DAYS = 400
-"""Up to this many requested days become timestamp ranges at the scan."""
+    return read_daily_report(spark, out).where(F.col("Date") == F.lit(day)).select(*KEYS, "NumberOfCalls", "TotalSales", "Bonus", "Date")
 
 
 def on_days(messages: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -203,29 +202,26 @@ def on_days(messages: DataFrame, days: Sequence[date]) -> DataFrame:
 
 
 def settle_on_request(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each request's report as of its cut-off.  Only the requested days are
-    read from the topic when they are few (checked), else the join with the
-    requests selects them."""
+    """Each request's report as of its cut-off.  The topic is read from the
+    first requested day to the last; the join with the requests selects the rest."""
     reqs = inputs.requests(spark, tables_dir)
-    days = [r[0] for r in reqs.select("settle_date").distinct().limit(MAX_PUSHED_DAYS + 1).collect()]
-    messages = inputs.topic(spark, tables_dir)
-    if len(days) <= MAX_PUSHED_DAYS:
-        messages = on_days(messages, [d for d in days if d is not None])
+    first, last = reqs.agg(F.min("settle_date"), F.max("settle_date")).first()
+    start, end = day_start(F.lit(first).cast("date")), day_start(F.date_add(F.lit(last).cast("date"), 1))
+    messages = inputs.topic(spark, tables_dir).where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
     return requests.settle_on_request(decode_calls(messages), reqs)
 
 
 def policy_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily report recomputed under every payout policy in the policy table."""
-    rules = policies.load_policies(inputs.policies(spark, tables_dir))
-    return policies.what_if(inputs.daily(spark, tables_dir), rules).select(
+    return policies.what_if(inputs.daily(spark, tables_dir), inputs.policies(spark, tables_dir)).select(
         "policy_id", "Date", *KEYS, "NumberOfCalls", "TotalSales", "Bonus"
     )
 
 
 def policy_cost_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total commission, prizes and bonus per payout policy over the whole period."""
-    rules = policies.load_policies(inputs.policies(spark, tables_dir))
-    return summaries.policy_cost_summary(policies.what_if(inputs.daily(spark, tables_dir), rules))
+    rules = inputs.policies(spark, tables_dir)
+    return summaries.policy_cost_summary(policies.what_if(inputs.daily(spark, tables_dir), rules), rules)
 
 
 def daily_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,9 +237,12 @@ def daily_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restate(spark: SparkSession, messages: DataFrame, report_dir: str, days: Sequence[date]) -> None:
     """Recompute the report of ``days`` from the whole topic and replace only
-    those days' folders.  The day bounds filter the topic at the scan."""
-    picked = on_days(messages, days)
-    write_daily_report(bonus.daily_report(totals.daily_totals(decode_calls(picked))), report_dir)
+    those days' folders.  A day left without records is cleared.  The day
+    bounds filter the topic at the scan."""
+    daily = materialize(totals.daily_totals(decode_calls(on_days(messages, days))))
+    write_daily_report(bonus.daily_report(daily, reuse=False), report_dir)
+    filled = {r[0] for r in daily.select("Date").distinct().collect()}
+    clear_days(spark, report_dir, [d for d in days if d not in filled])
 
 
 def restate_days(spark: SparkSession, tables_dir: str,

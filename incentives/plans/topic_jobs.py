@@ -86,8 +86,9 @@ def name_variants_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_active_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate number of distinct employees active each UTC day."""
-    return approx.approx_active_employees(inputs.calls(spark, tables_dir))
+    """Approximate number of distinct employees active each UTC day.
+    Copies of a record cannot change it, so they stay."""
+    return approx.approx_active_employees(decode.decode_calls(inputs.topic(spark, tables_dir), dedupe=False))
 
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,18 +9,16 @@ day's files untouched, so a retried batch or a restated day is idempotent.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incentives.schema import REPORT
-from incentives.sources.storage import fresh_dir, materialize
+from incentives.sources.storage import exists, fresh_dir, materialize
 
 PARTITION = "report_date"
-MAX_MERGE_DAYS = 100_000
-"""Upper bound on the days one merge may touch (they are read to the driver)."""
 
 # Keep text exactly: no trimming, every field quoted, quotes doubled.  The
 # null marker is a lone comma, which no key can be (keys come from a comma
@@ -53,24 +51,28 @@ def write_daily_report(report: DataFrame, path: str) -> None:
      .csv(path))
 
 
+def clear_days(spark: SparkSession, path: str, days: Sequence[date], schema: T.StructType = REPORT) -> None:
+    """Leave the report of ``days`` without rows: each day's folder is overwritten with an empty file."""
+    for day in days:
+        folder = f"{path}/{PARTITION}={day.isoformat()}"
+        if exists(spark, folder):
+            spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").options(**_CSV).csv(folder)
+
+
 def read_daily_report(spark: SparkSession, path: str, schema: T.StructType = REPORT) -> DataFrame:
     """Stored report rows with their declared types (the folder's day is
     only used for pruning); no rows when nothing has been written yet."""
     full = T.StructType(list(schema.fields) + [T.StructField(PARTITION, T.DateType())])
-    try:
-        stored = spark.read.schema(full).options(**_CSV).csv(path)
-    except AnalysisException:
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return stored.select(*schema.fieldNames())
+    return spark.read.schema(full).options(**_CSV).csv(path).select(*schema.fieldNames())
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parquet output with its declared columns; no rows when nothing has been written yet."""
-    try:
-        stored = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return stored.select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def write_partitioned_table(df: DataFrame, path: str, day: str = "Date") -> None:
@@ -85,17 +87,9 @@ def write_partitioned_table(df: DataFrame, path: str, day: str = "Date") -> None
 
 
 def read_partitioned_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A day-partitioned table with its declared columns; no rows when nothing has been written yet."""
     full = T.StructType(list(schema.fields) + [T.StructField(PARTITION, T.DateType())])
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been written at ``path``."""
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
+    return read_parquet_or_empty(spark, path, full).select(*schema.fieldNames())
 
 
 def merge_into(spark: SparkSession, updates: DataFrame, path: str, schema: T.StructType,
@@ -108,15 +102,12 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, schema: T.Str
     read and overwritten by one job), then swapped in with dynamic overwrite.
     """
     updates = materialize(updates.select(*schema.fieldNames()))
-    if table_exists(spark, path):
-        # The touched days are bounded by the calendar; as a literal list they
-        # prune the table's day folders at the scan.
-        days = [r[0] for r in updates.select(day).distinct().limit(MAX_MERGE_DAYS + 1).collect()]
-        if len(days) > MAX_MERGE_DAYS:
-            raise ValueError(f"a merge may touch at most {MAX_MERGE_DAYS} days")
+    if exists(spark, path):
+        # Joined on the partition column, the touched days prune the table's folders at run time.
+        days = updates.select(F.col(day).alias(PARTITION)).distinct()
         full = T.StructType(list(schema.fields) + [T.StructField(PARTITION, T.DateType())])
         touched = (spark.read.schema(full).parquet(path)
-                   .where(F.col(PARTITION).isin(days)).select(*schema.fieldNames()))
+                   .join(days, PARTITION, "left_semi").select(*schema.fieldNames()))
         merged = touched.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
     else:
         merged = updates

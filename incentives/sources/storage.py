@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -36,6 +37,29 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _find(spark: SparkSession, path: str):
+    """The file system of a path and the path itself, as Hadoop sees them."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been written at ``path``."""
+    files, where = _find(spark, path)
+    return files.exists(where)
+
+
+def stream_files(spark: SparkSession, reader: DataStreamReader, path: str) -> DataFrame:
+    """Load a file stream from a folder, whatever its name and depth, or from a single file.
+
+    File streams read folders only, so a single file is its folder filtered by name.
+    """
+    files, where = _find(spark, path)
+    if files.exists(where) and files.getFileStatus(where).isFile():
+        return reader.option("pathGlobFilter", where.getName()).load(where.getParent().toString())
+    return reader.option("recursiveFileLookup", "true").load(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for an operator that reads it twice.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from incentives.schema import BONUS_POLICIES, ORDER_ENTRIES, SETTLE_REQUESTS
+from incentives.sources.storage import stream_files
 from incentives.sources.topic import spread
 
 
@@ -14,17 +15,10 @@ def read_order_entries(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_order_entry_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    folder, name = path.rstrip("/"), None
-    if folder.endswith(".parquet"):
-        folder, name = folder.rsplit("/", 1)
-    reader = spark.readStream.schema(ORDER_ENTRIES)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    else:
-        reader = reader.option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("parquet").schema(ORDER_ENTRIES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return stream_files(spark, reader, path)
 
 
 def read_policies(spark: SparkSession, path: str) -> DataFrame:

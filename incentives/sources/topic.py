@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incentives.schema import MESSAGES, RECORD_KEY
+from incentives.sources.storage import stream_files
 
 
 def spread(df: DataFrame, keys) -> DataFrame:
@@ -49,27 +50,17 @@ def read_message_stream(spark: SparkSession, path: str | None = None, format: st
                         options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic as a streaming DataFrame.
 
-    For a file export, ``path`` is a folder or a single file; a single file
-    is read through its folder with a file-name filter, since a file stream
-    needs a folder.  Kafka streams start at the earliest offset unless the
+    For a file export, ``path`` is a folder or a single file.  Kafka streams start at the earliest offset unless the
     options say otherwise, so a fresh job misses nothing.
     """
     opts = dict(options or {})
     if format == "kafka":
         opts.setdefault("startingOffsets", "earliest")
         return spark.readStream.format("kafka").options(**opts).load()
-    folder, name = path.rstrip("/"), None
-    if folder.endswith(".parquet"):
-        folder, name = folder.rsplit("/", 1)
     reader = spark.readStream.format(format).schema(MESSAGES).options(**opts)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    else:
-        # Export folders may nest files at any depth.
-        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    return stream_files(spark, reader, path)
 
 
 def topic_records(messages: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -17,9 +18,6 @@ from incentives.policy import STANDARD, BonusPolicy
 from incentives.schema import KEYS, MONEY_SUM, RECORD_KEY
 from incentives.sources.reports import merge_into, read_parquet_or_empty, write_daily_report
 
-DEDUPE_HORIZON = "7 days"
-"""How long a record key is remembered to drop re-delivered copies."""
-
 LATENESS = "10 minutes"
 """Allowed lateness of event time before a day closes."""
 
@@ -28,17 +26,14 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def once_per_record(stream: DataFrame, time_col: str, delay: str, dedupe: bool = True) -> DataFrame:
-    """Drop re-delivered copies of a record (same topic, partition, offset).
+def once_per_record(stream: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Drop re-delivered copies of a record (same topic, partition, offset), however late they come.
 
-    Keys are kept in the state store only until the watermark on
-    ``time_col`` passes them by ``delay``, so the state stays bounded.  A
-    Kafka topic delivers each offset once, so its streams can pass
-    ``dedupe=False`` and keep no keys at all.
+    No record is ever dropped for its age, so every key stays in the state
+    store, on disk with the RocksDB provider.  A Kafka topic delivers each
+    offset once, so its streams can pass ``dedupe=False`` and keep no keys.
     """
-    if not dedupe:
-        return stream
-    return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(list(RECORD_KEY))
+    return stream.dropDuplicates(list(RECORD_KEY)) if dedupe else stream
 
 
 def parsed_stream(messages: DataFrame) -> DataFrame:
@@ -48,13 +43,13 @@ def parsed_stream(messages: DataFrame) -> DataFrame:
     )
 
 
-def call_stream(messages: DataFrame, delay: str = DEDUPE_HORIZON, dedupe: bool = True) -> DataFrame:
+def call_stream(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Decoded calls of a message stream, each record once."""
     calls = (
         parse_messages(messages).where(F.col("reason").isNull())
         .select(*RECORD_KEY, *KEYS, "NumberOfCalls", "TotalSales", F.col("timestamp").alias("EventTime"))
     )
-    return once_per_record(calls, "EventTime", delay, dedupe)
+    return once_per_record(calls, dedupe)
 
 
 def running_totals(calls: DataFrame) -> DataFrame:
@@ -187,13 +182,13 @@ def start_close_days(messages: DataFrame, report_dir: str, checkpoint: str, poli
     return _trigger(writer, trigger).start()
 
 
-def start_quarantine(messages: DataFrame, quarantine_dir: str, checkpoint: str, delay: str = DEDUPE_HORIZON,
+def start_quarantine(messages: DataFrame, quarantine_dir: str, checkpoint: str,
                      trigger: dict | None = None, dedupe: bool = True) -> StreamingQuery:
     """Append undecodable records, each once, to a quarantine folder.
     Spark's file sink commits each batch exactly once."""
     bad = (parse_messages(messages).where(F.col("reason").isNotNull())
            .select(*RECORD_KEY, F.col("text").alias("value"), "timestamp", "reason"))
-    bad = once_per_record(bad, "timestamp", delay, dedupe).select(*QUARANTINE_COLUMNS)
+    bad = once_per_record(bad, dedupe).select(*QUARANTINE_COLUMNS)
     writer = (bad.writeStream.format("parquet").outputMode("append")
               .option("path", quarantine_dir).option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
@@ -207,10 +202,10 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def start_decode(messages: DataFrame, calls_dir: str, quarantine_dir: str, checkpoint: str,
-                 delay: str = DEDUPE_HORIZON, trigger: dict | None = None, dedupe: bool = True) -> StreamingQuery:
+                 trigger: dict | None = None, dedupe: bool = True) -> StreamingQuery:
     """Decode the topic into a typed call table and a quarantine, each record
     once; one scan feeds both outputs."""
-    parsed = once_per_record(parsed_stream(messages), "timestamp", delay, dedupe)
+    parsed = once_per_record(parsed_stream(messages), dedupe)
 
     def split(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -228,10 +223,10 @@ def start_decode(messages: DataFrame, calls_dir: str, quarantine_dir: str, check
     return _trigger(writer, trigger).start()
 
 
-def start_archive(messages: DataFrame, archive_dir: str, checkpoint: str, delay: str = DEDUPE_HORIZON,
+def start_archive(messages: DataFrame, archive_dir: str, checkpoint: str,
                   trigger: dict | None = None, dedupe: bool = True) -> StreamingQuery:
     """Archive every record unchanged, once, in a table partitioned by UTC day."""
-    records = once_per_record(messages.select(*RECORD_KEY, "value", "timestamp"), "timestamp", delay, dedupe)
+    records = once_per_record(messages.select(*RECORD_KEY, "value", "timestamp"), dedupe)
     out = records.withColumn("day", utc_day(F.col("timestamp")))
     writer = (out.writeStream.format("parquet").outputMode("append").partitionBy("day")
               .option("path", archive_dir).option("checkpointLocation", checkpoint))
@@ -255,36 +250,28 @@ def start_order_intake(entries: DataFrame, messages_dir: str, quarantine_dir: st
     return _trigger(writer, trigger).start()
 
 
-def run_until_stopped(query: StreamingQuery, stop_requested: Callable[[], bool], poll_seconds: float = 5.0) -> None:
-    """Keep a long-running query alive until it ends or a stop is requested;
-    a stop takes effect after the current batch."""
-    while query.isActive:
-        if stop_requested():
-            query.stop()
-            break
-        query.awaitTermination(poll_seconds)
-    exc = query.exception()
-    if exc is not None:
-        raise exc
-
-
 def serve_close_days(messages: DataFrame, quarantine_messages: DataFrame, report_dir: str, quarantine_dir: str,
                      checkpoint_root: str, stop_requested: Callable[[], bool], policy: BonusPolicy = STANDARD,
-                     every: str = "1 minute", dedupe: bool = True) -> None:
+                     pause_seconds: float = 60.0, dedupe: bool = True) -> None:
     """The long-running day-closing service: close and pay days as the
     watermark passes them and quarantine malformed records, until a stop is
-    requested.  A restart with the same ``checkpoint_root`` resumes after the
-    last committed batch.  ``messages`` and ``quarantine_messages`` are two
-    reads of the same topic stream (one per query)."""
-    trigger = {"processingTime": every}
-    days = start_close_days(messages, report_dir, f"{checkpoint_root}/days", policy, trigger=trigger, dedupe=dedupe)
-    bad = start_quarantine(quarantine_messages, quarantine_dir, f"{checkpoint_root}/quarantine", trigger=trigger,
-                           dedupe=dedupe)
-    try:
-        run_until_stopped(days, stop_requested)
-    finally:
-        if bad.isActive:
-            bad.stop()
+    requested.
+
+    The service takes what has arrived, commits it, and then looks for a stop
+    request, so a stop never cuts a batch short.  A failure of either query
+    ends the service with that query's error.  A restart with the same
+    ``checkpoint_root`` resumes after the last committed batch.  ``messages``
+    and ``quarantine_messages`` are two reads of the same topic stream.
+    """
+    while not stop_requested():
+        days = start_close_days(messages, report_dir, f"{checkpoint_root}/days", policy, dedupe=dedupe)
+        bad = start_quarantine(quarantine_messages, quarantine_dir, f"{checkpoint_root}/quarantine", dedupe=dedupe)
+        try:
+            wait(bad)
+        finally:
+            wait(days)
+        if not stop_requested():
+            time.sleep(pause_seconds)
 
 
 def stop_file(path: str) -> Callable[[], bool]:

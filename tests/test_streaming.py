@@ -119,14 +119,14 @@ def test_service_stops_on_request_and_resumes(spark, tmp_path):
         return marker.exists()
 
     jobs.serve_close_days(read_message_stream(spark, str(source)), read_message_stream(spark, str(source)),
-                          out, bad, cp, stop_after_two_polls, every="1 second")
+                          out, bad, cp, stop_after_two_polls, pause_seconds=1)
     assert not [q for q in spark.streams.active]
     assert _report(spark, out) == set()
     messages(spark, [("BB,Ben,Rivers,1,5", "2024-01-02 00:10")], start=2).write.parquet(str(source / "b"))
     marker.unlink()
     calls["n"] = -20
     jobs.serve_close_days(read_message_stream(spark, str(source)), read_message_stream(spark, str(source)),
-                          out, bad, cp, lambda: _report(spark, out) != set() or stop_after_two_polls(), every="1 second")
+                          out, bad, cp, lambda: _report(spark, out) != set() or stop_after_two_polls(), pause_seconds=1)
     assert _report(spark, out) == {("2024-01-01", "AA", 1, "10.00", "551.00")}
     assert spark.read.parquet(bad).count() == 1
 
