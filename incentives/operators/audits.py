@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incentives.functions.days import micros_between, utc_day
 from incentives.functions.text import ID_PATTERN, NAME_PATTERN
 from incentives.operators.decode import CALL_COLUMNS, distinct_records, parse_messages
 from incentives.operators.scans import max_before
-from incentives.schema import RECORD_KEY
+from incentives.schema import KEYS, RECORD_KEY
 
 
 def redelivered_records(messages: DataFrame) -> DataFrame:
@@ -72,22 +72,54 @@ def reject_summary(quarantine: DataFrame) -> DataFrame:
     )
 
 
-def late_messages_dropped(calls: DataFrame, lateness_us: int = 600_000_000, block: int = 1 << 20) -> DataFrame:
-    """Decoded records a day-closing stream drops: when the record reached its
-    topic partition, a record at a lower offset already carried an event time
-    at least ``lateness_us`` past the end of the record's UTC day, so the
-    watermark had closed that day."""
-    day = utc_day(F.col("EventTime"))
-    scanned = max_before(calls.select(*CALL_COLUMNS), ("topic", "partition"), "offset", "EventTime", "_ahead",
-                         block)
-    watermark = F.timestamp_micros(F.unix_micros(F.col("_ahead")) - F.lit(lateness_us))
-    day_end = F.timestamp_micros((F.unix_date(day).cast("long") + 1) * F.lit(86_400_000_000))
-    return (
-        scanned.withColumn("Date", day)
-        .withColumn("watermark", watermark)
-        .where(F.col("watermark") >= day_end)
-        .select(*CALL_COLUMNS, "Date", "watermark")
-    )
+def with_arrivals(calls: DataFrame, arrivals: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """Add ``arrived_at`` from the broker's log of arrivals.
+
+    A record missing from the log counts as arriving with the logged one
+    before it in its topic partition; without such a one it stays null.
+    """
+    logged = calls.join(arrivals.select(*RECORD_KEY, "arrived_at").distinct(), list(RECORD_KEY), "left")
+    return (max_before(logged, ("topic", "partition"), "offset", "arrived_at", "_before", block)
+            .withColumn("arrived_at", F.coalesce("arrived_at", "_before")).drop("_before"))
+
+
+def mark_late(calls: DataFrame, lateness_us: int = 600_000_000) -> DataFrame:
+    """Add ``Date``, ``closed_at`` and ``late`` to calls with ``arrived_at``.
+
+    A UTC day closes when a record arrives whose event time is at least
+    ``lateness_us`` past the day's end; what arrives for it afterwards is late.
+    A day still open has no ``closed_at``.
+    """
+    calls = calls.withColumn("Date", utc_day(F.col("EventTime")))
+    # The newest day that a record closes: the one before the day of its event time less the lateness.
+    reached = F.timestamp_micros(F.unix_micros("EventTime") - F.lit(lateness_us))
+    firsts = calls.groupBy("Date", F.date_sub(utc_day(reached), 1).alias("_closes")).agg(F.min("arrived_at").alias("_at"))
+    none = F.lit(None).cast("timestamp")
+    days = firsts.select(F.inline(F.array(F.struct(F.col("_closes").alias("Date"), F.col("_at").alias("_at")),
+                                          F.struct(F.col("Date"), none.alias("_at"))))).groupBy("Date").agg(F.min("_at").alias("_at"))
+    # A record also closes all days before that one.  The table has one row for each calendar day, so it is broadcast.
+    closed = days.select("Date", F.min("_at").over(Window.orderBy(F.desc("Date"))).alias("closed_at"))
+    return (calls.join(F.broadcast(closed), "Date", "left")
+            .withColumn("late", F.coalesce(F.col("arrived_at") > F.col("closed_at"), F.lit(False))))
+
+
+def late_messages_dropped(marked: DataFrame) -> DataFrame:
+    """The late ones of the calls that :func:`mark_late` returns, which a day-closing stream drops."""
+    return marked.where("late").select(*CALL_COLUMNS, "Date", "arrived_at", "closed_at")
+
+
+def undelivered_orders(orders: DataFrame, calls: DataFrame) -> DataFrame:
+    """Accepted orders without a message on the topic.
+
+    A message does not name its order, so orders and single calls are counted
+    in groups of equal day, employee key and amount, in one aggregate.
+    """
+    group = (utc_day(F.col("EventTime")).alias("Date"), *KEYS, "TotalSales")
+    sides = (orders.select(*group, F.lit(1).alias("_order"), F.lit(0).alias("_message"))
+             .unionByName(calls.where("NumberOfCalls = 1").select(*group, F.lit(0).alias("_order"), F.lit(1).alias("_message"))))
+    return (sides.groupBy("Date", *KEYS, "TotalSales")
+            .agg(F.sum("_order").alias("submitted"), F.sum("_message").alias("received"))
+            .withColumn("missing", F.col("submitted") - F.col("received")).where("missing > 0"))
 
 
 def reject_rate_by_partition(messages: DataFrame) -> DataFrame:

@@ -45,8 +45,8 @@ def with_places(totals: DataFrame, k: int, by: Sequence[str] = ("Date",), keys:
     Only the top ``k`` rows per group are ranked (a partial group limit runs
     before the shuffle) and joined back to the totals on the group and key.
     The totals are materialized once because both sides read them; the
-    winners side is small (k rows per group), so adaptive execution
-    broadcasts it after measuring it and the totals are not shuffled again.
+    winners side is small: k rows for each calendar day are broadcast, and for
+    other groups adaptive execution decides after measuring them.
     Pass ``reuse=False`` when the totals are already persisted.
     """
     if k <= 0:
@@ -54,6 +54,8 @@ def with_places(totals: DataFrame, k: int, by: Sequence[str] = ("Date",), keys:
     if reuse:
         totals = materialize(totals)
     winners = top_places(totals, k, by, keys).select(*by, *keys, "Place")
+    if tuple(by) == ("Date",):
+        winners = F.broadcast(winners)
     return totals.join(winners, [*by, *keys], "left")
 
 

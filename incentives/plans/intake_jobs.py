@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incentives.operators import bonus, cleansing, repeats, totals
+from incentives.operators import audits, bonus, cleansing, repeats, totals
 from incentives.plans import inputs
 from incentives.sources.storage import fresh_dir
 from incentives.sources.topic import publish_messages, read_published
@@ -70,6 +70,11 @@ def report_from_order_entries(spark: SparkSession, tables_dir: str) -> DataFrame
     return bonus.daily_report(totals.daily_totals(calls))
 
 
+def undelivered_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted orders whose message never reached the topic, so that nobody is paid for them."""
+    return audits.undelivered_orders(orders_to_calls(spark, tables_dir), inputs.calls(spark, tables_dir))
+
+
 def repeated_order_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forms submitted again within 10 seconds with equal content, and their run's first form."""
     return repeats.repeated_order_forms(inputs.entries(spark, tables_dir))

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incentives.plans import inputs
-from incentives.plans.report_jobs import DAILY_TOTALS
 from incentives.schema import CALLS, QUARANTINE
-from incentives.sources.reports import read_daily_report, read_parquet_or_empty, read_partitioned_table
+from incentives.sources.reports import read_daily_report, read_parquet_or_empty
 from incentives.sources.storage import fresh_dir, table_path
 from incentives.sources.tables import read_order_entry_stream
 from incentives.sources.topic import read_message_stream
@@ -56,11 +55,10 @@ def live_top_five(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-day running totals per employee, merged into a keyed table by a stream."""
+    """Per-day running totals per employee, kept current by a stream."""
     out = fresh_dir(spark, "live-daily-totals")
-    jobs.wait(jobs.start_live_daily_totals(_topic_stream(spark, tables_dir), f"{out}/table", f"{out}/_cp",
-                                           DAILY_TOTALS))
-    return read_partitioned_table(spark, f"{out}/table", DAILY_TOTALS)
+    jobs.wait(jobs.start_live_daily_totals(_topic_stream(spark, tables_dir), f"{out}/totals", f"{out}/_cp"))
+    return jobs.newest_daily_totals(spark, f"{out}/totals")
 
 
 def close_days_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

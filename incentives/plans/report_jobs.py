@@ -7,25 +7,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from incentives.functions.days import day_start, utc_day
-from incentives.operators import bonus, legacy, policies, ranking, requests, summaries, totals
+from incentives.operators import bonus, corrections, legacy, policies, ranking, requests, summaries, totals
 from incentives.operators.decode import QUARANTINE_COLUMNS, decode_calls, distinct_records, parse_messages
 from incentives.plans import inputs
-from incentives.schema import KEYS, MONEY_SUM, RECORD_KEY, REPORT
+from incentives.schema import DAILY_TOTALS, KEYS, RECORD_KEY, REPORT
 from incentives.sources.reports import (clear_days, merge_into, read_daily_report, read_partitioned_table,
                                         write_daily_report)
 from incentives.sources.storage import fresh_dir, materialize
 
-DAILY_TOTALS = T.StructType([
-    T.StructField("Date", T.DateType()),
-    *[T.StructField(k, T.StringType()) for k in KEYS],
-    T.StructField("NumberOfCalls", T.LongType()),
-    T.StructField("TotalSales", MONEY_SUM),
-])
-
-
 def employee_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls and sales per employee over the whole topic."""
     return totals.employee_totals(inputs.calls(spark, tables_dir))
@@ -89,7 +80,7 @@ def stage_topic(spark: SparkSession, messages: DataFrame) -> tuple[DataFrame, Da
         parsed.withColumn("text", F.when(~ok, F.col("text")))
         .withColumn("status", F.when(ok, "call").otherwise("reject"))
     )
-    parsed.write.parquet(stage)
+    parsed.write.partitionBy("status").parquet(stage)
     staged = spark.read.schema(parsed.schema).parquet(stage)
     calls = staged.where(F.col("status") == "call").select(
         *RECORD_KEY, *KEYS, "NumberOfCalls", "TotalSales", F.col("timestamp").alias("EventTime")
@@ -254,6 +245,16 @@ def restate_days(spark: SparkSession, tables_dir: str,
     return read_daily_report(spark, out)
 
 
+def late_pay_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Back pay: how daily bonuses change once records that came after their day had closed are counted."""
+    return corrections.late_pay_adjustments(inputs.marked_calls(spark, tables_dir))
+
+
+def split_identity_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How daily bonuses change if each employee's spellings are paid as one person."""
+    return corrections.split_identity_payouts(inputs.daily(spark, tables_dir))
+
+
 def legacy_double_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily bonuses that differ from what floating-point arithmetic would have paid."""
     return legacy.legacy_double_parity(inputs.topic(spark, tables_dir))

@@ -1,45 +1 @@
--- Decoded topic records.  Copies of a record (same topic, partition, offset)
--- are exact, so one stands for all.  Bytes are read as UTF-8; a value that is
--- not valid UTF-8 has each byte from 0x80 up replaced by U+FFFD.
-WITH rec AS (
-  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value, "timestamp"
-  FROM call_messages
-),
-txt AS (
-  SELECT topic, "partition", "offset", "timestamp",
-         CASE WHEN value IS NULL THEN NULL
-              ELSE coalesce(try(decode(value)),
-                            replace(regexp_replace(CAST(value AS VARCHAR), '\\x[89A-F][0-9A-F]', chr(65533), 'g'),
-                                    '\x5C', '\'))
-         END AS text
-  FROM rec
-),
-parsed AS (
-  SELECT *, string_split(regexp_replace(text, ',+$', ''), ',') AS f FROM txt
-),
-typed AS (
-  SELECT *,
-         CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN try_cast(f[4] AS INTEGER) END AS n,
-         regexp_replace(f[5], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS amt
-  FROM parsed
-),
-checked AS (
-  SELECT *,
-         CASE WHEN regexp_full_match(amt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?')
-              THEN try_cast(regexp_replace(amt, '[dDfF]$', '') AS DECIMAL(18,2)) END AS sales
-  FROM typed
-),
-judged AS (
-  SELECT *,
-         CASE WHEN text IS NULL OR len(f) <> 5 THEN 'field_count'
-              WHEN n IS NULL THEN 'calls'
-              WHEN sales IS NULL THEN 'sales' END AS reason
-  FROM checked
-),
-calls AS (
-  SELECT topic, "partition", "offset", f[1] AS Id, f[2] AS Name, f[3] AS Surname,
-         n AS NumberOfCalls, sales AS TotalSales, "timestamp" AS EventTime,
-         CAST(timezone('UTC', "timestamp") AS DATE) AS Day
-  FROM judged WHERE reason IS NULL
-)
 SELECT topic, "partition", "offset", value, "timestamp", CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM rec

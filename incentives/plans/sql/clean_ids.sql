@@ -1,37 +1 @@
--- Order forms cleaned field by field; a field is null when it fails its rule.
-WITH cleaned AS (
-  SELECT entry_id, EventTime,
-         CASE WHEN regexp_full_match(x_id, '[A-Z]+') THEN x_id END AS Id,
-         CASE WHEN regexp_full_match(x_name, '[A-Z][a-z]+') THEN x_name END AS Name,
-         CASE WHEN regexp_full_match(x_surname, '[A-Z][a-z]+') THEN x_surname END AS Surname,
-         CASE WHEN regexp_full_match(x_cname, '[A-Z][a-z]+') THEN x_cname END AS ClientName,
-         CASE WHEN regexp_full_match(x_csurname, '[A-Z][a-z]+') THEN x_csurname END AS ClientSurname,
-         CASE WHEN regexp_full_match(ClientEmail, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}') THEN ClientEmail
-         END AS ClientEmail,
-         CASE WHEN regexp_full_match(x_value, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?')
-                   AND regexp_matches(x_value, '^[+]?[0-9]*\.?[0-9]*[1-9]')
-              THEN try_cast(regexp_replace(x_value, '[dDfF]$', '') AS DECIMAL(18,2)) END AS OrderValue
-  FROM (
-    SELECT *,
-           -- trim U+0000..U+0020, upper-case ('ß' becomes 'SS'), drop ASCII punctuation
-           regexp_replace(upper(replace(regexp_replace(Id, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), 'ß', 'SS')),
-                          '[[:punct:]]', '', 'g') AS x_id,
-           regexp_replace(upper(substr(lower(regexp_replace(Name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), 1, 1)) || substr(lower(regexp_replace(Name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), 2), '[[:punct:]]', '', 'g') AS x_name,
-           regexp_replace(upper(substr(lower(regexp_replace(Surname, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), 1, 1)) || substr(lower(regexp_replace(Surname, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), 2), '[[:punct:]]', '', 'g') AS x_surname,
-           regexp_replace(upper(substr(lower(regexp_replace(ClientName, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), 1, 1)) || substr(lower(regexp_replace(ClientName, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), 2), '[[:punct:]]', '', 'g') AS x_cname,
-           regexp_replace(upper(substr(lower(regexp_replace(ClientSurname, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), 1, 1)) || substr(lower(regexp_replace(ClientSurname, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), 2), '[[:punct:]]', '', 'g') AS x_csurname,
-           regexp_replace(OrderValue, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS x_value
-    FROM order_entries
-  )
-),
-validated AS (
-  SELECT *,
-         list_filter(['Id', 'Name', 'Surname', 'ClientName', 'ClientSurname', 'ClientEmail', 'OrderValue'],
-                     lambda x: CASE x WHEN 'Id' THEN Id IS NULL WHEN 'Name' THEN Name IS NULL
-                                 WHEN 'Surname' THEN Surname IS NULL WHEN 'ClientName' THEN ClientName IS NULL
-                                 WHEN 'ClientSurname' THEN ClientSurname IS NULL
-                                 WHEN 'ClientEmail' THEN ClientEmail IS NULL
-                                 ELSE OrderValue IS NULL END) AS errors
-  FROM cleaned
-)
 SELECT entry_id, Id FROM cleaned

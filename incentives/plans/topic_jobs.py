@@ -102,5 +102,5 @@ def approx_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_messages_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records a day-closing stream with 10 minutes of lateness drops."""
-    return audits.late_messages_dropped(inputs.calls(spark, tables_dir))
+    """Records that arrived after a day-closing stream with 10 minutes of lateness had closed their day."""
+    return audits.late_messages_dropped(inputs.marked_calls(spark, tables_dir))

@@ -25,6 +25,13 @@ MESSAGES = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+MESSAGE_ARRIVALS = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.LongType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
 ORDER_ENTRIES = T.StructType([
     T.StructField("entry_id", T.LongType()),
     T.StructField("Id", T.StringType()),
@@ -76,6 +83,13 @@ REPORT = T.StructType([
     T.StructField("Date", T.DateType()),
 ])
 
+DAILY_TOTALS = T.StructType([
+    T.StructField("Date", T.DateType()),
+    *[T.StructField(k, T.StringType()) for k in KEYS],
+    T.StructField("NumberOfCalls", T.LongType()),
+    T.StructField("TotalSales", MONEY_SUM),
+])
+
 QUARANTINE = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from incentives.schema import BONUS_POLICIES, ORDER_ENTRIES, SETTLE_REQUESTS
+from incentives.schema import BONUS_POLICIES, MESSAGE_ARRIVALS, ORDER_ENTRIES, SETTLE_REQUESTS
 from incentives.sources.storage import stream_files
 from incentives.sources.topic import spread
 
@@ -21,6 +22,11 @@ def read_order_entry_stream(spark: SparkSession, path: str, max_files_per_trigge
     return stream_files(spark, reader, path)
 
 
+def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """When the broker received each record, with the partition typed as in the topic."""
+    return spark.read.schema(MESSAGE_ARRIVALS).parquet(path).withColumn("partition", F.col("partition").cast("int"))
+
+
 def read_policies(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BONUS_POLICIES).parquet(path)
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import time
 from collections.abc import Callable
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -15,8 +16,8 @@ from incentives.functions.days import utc_day
 from incentives.operators import bonus, cleansing, ranking
 from incentives.operators.decode import QUARANTINE_COLUMNS, parse_messages
 from incentives.policy import STANDARD, BonusPolicy
-from incentives.schema import KEYS, MONEY_SUM, RECORD_KEY
-from incentives.sources.reports import merge_into, read_parquet_or_empty, write_daily_report
+from incentives.schema import DAILY_TOTALS, KEYS, MONEY_SUM, RECORD_KEY
+from incentives.sources.reports import read_parquet_or_empty, write_daily_report
 
 LATENESS = "10 minutes"
 """Allowed lateness of event time before a day closes."""
@@ -140,34 +141,41 @@ def daily_window_totals(calls: DataFrame) -> DataFrame:
     )
 
 
-def start_live_daily_totals(messages: DataFrame, table_dir: str, checkpoint: str, schema,
-                            lateness: str = LATENESS, trigger: dict | None = None,
-                            dedupe: bool = True, tz: str = "UTC") -> StreamingQuery:
-    """Per-day running totals merged into a table keyed by day and employee.
+def start_live_daily_totals(messages: DataFrame, totals_dir: str, checkpoint: str, lateness: str = LATENESS,
+                            trigger: dict | None = None, dedupe: bool = True, tz: str = "UTC") -> StreamingQuery:
+    """Per-day running totals, for :func:`newest_daily_totals` to read.
 
-    Update mode emits the changed rows with their new totals; merging them
-    replaces those keys, so a retried batch writes the same table.
+    Update mode emits the changed rows with their new totals; each batch adds
+    them as its own folder and rewrites nothing, and a retried batch replaces
+    only that folder.  A new ``checkpoint`` numbers batches anew, so it needs
+    a new ``totals_dir``.
     """
     daily = daily_window_totals(day_calls(messages, lateness, dedupe, tz))
-    spark = messages.sparkSession
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, batch, table_dir, schema, ("Date", *KEYS))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, totals_dir, batch_id)
 
-    writer = (daily.writeStream.outputMode("update").foreachBatch(merge)
-              .option("checkpointLocation", checkpoint))
+    writer = daily.writeStream.outputMode("update").foreachBatch(add).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
+def newest_daily_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
+    """The newest running totals of every day and employee (no rows before the first batch)."""
+    stored = read_parquet_or_empty(spark, totals_dir, T.StructType(DAILY_TOTALS.fields + [T.StructField("batch_id", T.LongType())]))
+    newest = F.max_by(F.struct("NumberOfCalls", "TotalSales"), "batch_id")
+    return stored.groupBy("Date", *KEYS).agg(newest.alias("_newest")).select("Date", *KEYS, "_newest.*")
+
+
 def start_close_days(messages: DataFrame, report_dir: str, checkpoint: str, policy: BonusPolicy = STANDARD,
                      lateness: str = LATENESS, trigger: dict | None = None, dedupe: bool = True,
-                     tz: str = "UTC") -> StreamingQuery:
+                     tz: str = "UTC", closed_dir: str | None = None) -> StreamingQuery:
     """Close each UTC day once the watermark passes its end: rank it, pay
     the bonuses and write its report folder.
 
     Append mode emits a day's rows exactly once, all in one batch, so the
     batch holds complete days to rank.  The write replaces only those days,
-    so a retried batch rewrites its own days and nothing else.
+    so a retried batch rewrites its own days and nothing else.  With
+    ``closed_dir``, the closed days are also listed there.
     """
     daily = daily_window_totals(day_calls(messages, lateness, dedupe, tz))
 
@@ -175,6 +183,8 @@ def start_close_days(messages: DataFrame, report_dir: str, checkpoint: str, poli
         batch.persist()
         if not batch.isEmpty():
             write_daily_report(bonus.daily_report(batch, policy, reuse=False), report_dir)
+            if closed_dir:
+                _write_batch(batch.select("Date").distinct(), closed_dir, batch_id)
         batch.unpersist()
 
     writer = (daily.writeStream.outputMode("append").foreachBatch(close)
@@ -252,7 +262,7 @@ def start_order_intake(entries: DataFrame, messages_dir: str, quarantine_dir: st
 
 def serve_close_days(messages: DataFrame, quarantine_messages: DataFrame, report_dir: str, quarantine_dir: str,
                      checkpoint_root: str, stop_requested: Callable[[], bool], policy: BonusPolicy = STANDARD,
-                     pause_seconds: float = 60.0, dedupe: bool = True) -> None:
+                     pause_seconds: float = 60.0, dedupe: bool = True, report_open_days: bool = False) -> None:
     """The long-running day-closing service: close and pay days as the
     watermark passes them and quarantine malformed records, until a stop is
     requested.
@@ -262,16 +272,28 @@ def serve_close_days(messages: DataFrame, quarantine_messages: DataFrame, report
     ends the service with that query's error.  A restart with the same
     ``checkpoint_root`` resumes after the last committed batch.  ``messages``
     and ``quarantine_messages`` are two reads of the same topic stream.
+
+    With ``report_open_days``, a stop also reports the days that are still
+    open, from all their records so far; a later report of a day replaces it.
+    Their running totals are kept under ``checkpoint_root``.
     """
+    totals_dir, closed_dir = f"{checkpoint_root}/totals", f"{checkpoint_root}/closed-days"
     while not stop_requested():
-        days = start_close_days(messages, report_dir, f"{checkpoint_root}/days", policy, dedupe=dedupe)
-        bad = start_quarantine(quarantine_messages, quarantine_dir, f"{checkpoint_root}/quarantine", dedupe=dedupe)
-        try:
-            wait(bad)
-        finally:
-            wait(days)
+        # Every query is waited for, also after another has failed.
+        with ExitStack() as running:
+            running.callback(wait, start_close_days(messages, report_dir, f"{checkpoint_root}/days", policy, dedupe=dedupe,
+                                                    closed_dir=closed_dir))
+            running.callback(wait, start_quarantine(quarantine_messages, quarantine_dir, f"{checkpoint_root}/quarantine",
+                                                    dedupe=dedupe))
+            if report_open_days:
+                running.callback(wait, start_live_daily_totals(messages, totals_dir, f"{checkpoint_root}/open-days", dedupe=dedupe))
         if not stop_requested():
             time.sleep(pause_seconds)
+    if report_open_days:
+        spark = messages.sparkSession
+        closed = read_parquet_or_empty(spark, closed_dir, T.StructType([T.StructField("Date", T.DateType())]))
+        still_open = newest_daily_totals(spark, totals_dir).join(closed, "Date", "left_anti")
+        write_daily_report(bonus.daily_report(still_open, policy), report_dir)
 
 
 def stop_file(path: str) -> Callable[[], bool]:

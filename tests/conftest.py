@@ -8,7 +8,6 @@ import os
 import time
 from collections import Counter
 from decimal import Decimal
-from pathlib import Path
 
 import duckdb
 import pytest
@@ -17,8 +16,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-TABLES = ("call_messages", "order_entries", "bonus_policies", "settle_requests")
-SQL_DIR = Path(__file__).resolve().parent.parent / "incentives" / "plans" / "sql"
+TABLES = ("call_messages", "message_arrivals", "order_entries", "bonus_policies", "settle_requests")
 
 
 def tables_dir(scale: str) -> str:

@@ -26,12 +26,17 @@ def test_late_messages_follow_the_day_rule(spark):
     from incentives.operators.decode import decode_calls
     from tests.helpers import messages
 
-    # Made-up partition: a day-2 record arrives, then day-1 records at 00:09 and 00:10 past midnight.
+    # Made-up topic, one record a minute: day 1 closes with the fourth, 10 minutes past midnight.
     msgs = messages(spark, [("AA,Ada,Stone,1,1", "2024-01-01 23:00"), ("AA,Ada,Stone,1,1", "2024-01-02 00:09"),
                             ("AA,Ada,Stone,1,1", "2024-01-01 23:30"), ("AA,Ada,Stone,1,1", "2024-01-02 00:10"),
-                            ("AA,Ada,Stone,1,1", "2024-01-01 23:59")])
-    dropped = audits.late_messages_dropped(decode_calls(msgs), block=2)
-    assert [r["offset"] for r in dropped.orderBy("offset").collect()] == [4]
+                            ("AA,Ada,Stone,1,1", "2024-01-01 23:59"), ("AA,Ada,Stone,1,1", "2023-12-30 08:00"),
+                            ("AA,Ada,Stone,1,1", "2024-01-02 00:00"), ("AA,Ada,Stone,1,1", "2024-01-01 12:00")])
+    arrivals = msgs.select("topic", "partition", "offset", F.timestamp_micros(F.col("offset") * 60_000_000).alias("arrived_at"))
+    # The last record is missing from the log and the one before it is in time, but both came after day 1 had closed.
+    arrivals = arrivals.where("offset < 7").unionByName(arrivals.where("offset = 1"))
+    dropped = audits.late_messages_dropped(audits.mark_late(audits.with_arrivals(decode_calls(msgs), arrivals, block=2)))
+    assert [r["offset"] for r in dropped.orderBy("offset").collect()] == [4, 5, 7]
+    dropped = dropped.where("offset <> 5")
     assert dropped.where(F.col("Date") != F.lit("2024-01-01").cast("date")).count() == 0
 
 

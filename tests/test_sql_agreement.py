@@ -11,10 +11,11 @@ import os
 import pytest
 
 from incentives.plans import intake_jobs, live_jobs, report_jobs, topic_jobs
-from tests.conftest import SQL_DIR, diff, duck, spark_rows, sql_rows, tables_dir
+from incentives.plans.reference import reference_sql
+from tests.conftest import diff, duck, spark_rows, sql_rows, tables_dir
 
 MODULES = (topic_jobs, report_jobs, intake_jobs, live_jobs)
-NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+SQL = reference_sql()
 
 
 def job(name):
@@ -25,12 +26,12 @@ def job(name):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_sql(spark, name, scale):
     if not os.path.isdir(tables_dir(scale)):
         pytest.skip(f"no {scale} tables")
     got = spark_rows(job(name)(spark, tables_dir(scale)))
-    want = sql_rows(duck(scale), (SQL_DIR / f"{name}.sql").read_text())
+    want = sql_rows(duck(scale), SQL[name])
     assert sum(want.values()) > 0 or name in {"tie_audit"}
     assert got == want, diff(got, want)
 
@@ -43,5 +44,5 @@ def test_session_time_zone_does_not_change_days(spark, name):
         got = spark_rows(job(name)(spark, tables_dir("sf0.01")))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    want = sql_rows(duck("sf0.01"), (SQL_DIR / f"{name}.sql").read_text())
+    want = sql_rows(duck("sf0.01"), SQL[name])
     assert got == want, diff(got, want)

@@ -93,12 +93,9 @@ def test_live_daily_totals_match_batch(spark, tmp_path):
     df = read_messages(spark, os.path.join(tables_dir("sf0.001"), "call_messages.parquet"))
     folder = tmp_path / "topic"
     df.write.parquet(str(folder))
-    from incentives.plans.report_jobs import DAILY_TOTALS
-    from incentives.sources.reports import read_partitioned_table
-
     table, cp = str(tmp_path / "table"), str(tmp_path / "cp")
-    jobs.wait(jobs.start_live_daily_totals(read_message_stream(spark, str(folder)), table, cp, DAILY_TOTALS))
-    got = sorted(tuple(r) for r in read_partitioned_table(spark, table, DAILY_TOTALS).collect())
+    jobs.wait(jobs.start_live_daily_totals(read_message_stream(spark, str(folder)), table, cp))
+    got = sorted(tuple(r) for r in jobs.newest_daily_totals(spark, table).collect())
     want = sorted(tuple(r) for r in totals.daily_totals(decode.decode_calls(df))
                   .select("Date", "Id", "Name", "Surname", "NumberOfCalls", "TotalSales").collect())
     assert got == want
