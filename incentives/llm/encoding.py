@@ -15,8 +15,10 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 """Words that one Python worker keeps; later ones are encoded anew each time."""
+LONGEST = 64
+"""Characters of the longest word that is kept."""
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,36 +27,54 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]{0,8})").fullmatch
+_LINES = re.compile(r"\S+(?:\n\S+)+").fullmatch
 _ENCODED = {b: 289 + i for i, b in enumerate([*range(0x7F, 0xA1), 0xAD])}
 """Byte-level tokenizers write these bytes above 0x7E as other characters."""
 
 
 class _Words(dict):
-    """Ids of words as little-endian 32-bit integers, filled when first asked for."""
+    """Ids of words as little-endian 32-bit integers, filled when first asked for.
 
-    def __init__(self, tokenizer: Tokenizer, spaced: bool, lower: bool):
-        self._tokenizer, self._lower = tokenizer, lower
-        self._space, self._prefix = (" ", "Ġ") if spaced else ("", "")
+    ``space`` stands before each word.  ``starts`` holds the words that begin
+    a line and so have no space before them; by default they are the same.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, lower: bool, space: str = "", starts: _Words | None = None):
+        self._tokenizer, self._lower, self._space = tokenizer, lower, space
+        self._prefix = "Ġ" if space else ""
+        self._starts = self if starts is None else starts
         self._pieces = tokenizer.model.tokenize
-        self._marks = {m: self._packed(tokenizer.encode(m, add_special_tokens=False).ids) for m in (".", ",")} | {"": b""}
+        self._marks = lru_cache(10_000)(self._encoded)
+        self._line_end = self._encoded("\n")
+
+    def _encoded(self, text: str) -> bytes:
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    @staticmethod
-    def _packed(ids: list[int]) -> bytes:
+    def _letters(self, letters: str) -> bytes:
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_ENCODED)
+        ids = [t.id for t in self._pieces(self._prefix + letters)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         if plain := _PLAIN(word):
-            # Letters are one piece, which the model takes as it is; a mark after them is another.
-            letters, mark = plain.groups()
+            # Letters are one piece, which the model takes as it is; marks after them are another.
+            letters, marks = plain.groups()
             if self._lower:
                 letters = letters.lower()
-            if not letters.isascii():
-                letters = letters.encode().decode("latin-1").translate(_ENCODED)
-            ids = self._packed([t.id for t in self._pieces(self._prefix + letters)]) + self._marks[mark]
+            if letters == word:
+                ids = self._letters(word)
+            else:
+                ids = self[letters] + self._marks(marks)
+        elif _LINES(word):
+            # A line end between words is a piece of its own, or dropped.
+            first, *rest = word.split("\n")
+            return self._line_end.join([self[first], *map(self._starts.__getitem__, rest)])
         else:
-            ids = self._packed(self._tokenizer.encode(self._space + word, add_special_tokens=False).ids)
-        if len(self) < REMEMBERED:
+            ids = self._encoded(self._space + word)
+        if len(self) < REMEMBERED and len(word) <= LONGEST:
             self[word] = ids
         return ids
 
@@ -69,7 +89,9 @@ class Encoder:
             self._tokenizer.encode("a", add_special_tokens=False).ids
         lower = self._tokenizer.encode("A", add_special_tokens=False).ids == \
             self._tokenizer.encode("a", add_special_tokens=False).ids
-        self._words = _Words(self._tokenizer, self._keeps_spaces, lower)
+        self._starts = self._words = _Words(self._tokenizer, lower)
+        if self._keeps_spaces:
+            self._words = _Words(self._tokenizer, lower, " ", self._starts)
         self._unclear = re.compile(r"\s ").search
 
     def __call__(self, text: str) -> bytes:
@@ -79,7 +101,7 @@ class Encoder:
             # Runs of spaces are split in ways that depend on what follows.
             return self.whole(text)
         first, *rest = text.split(" ")
-        return self.whole(first) + b"".join(map(self._words.__getitem__, rest))
+        return self._starts[first] + b"".join(map(self._words.__getitem__, rest))
 
     def whole(self, text: str) -> bytes:
         """Ids of a text given to the tokenizer in one piece."""
