@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 """Words that one Python worker keeps; later ones are encoded anew each time."""
 LONGEST = 64
 """Characters of the longest word that is kept."""
