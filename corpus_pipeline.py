@@ -26,8 +26,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take long passages that occur more than once out of the texts."""
-    return repeats.without_repeats(docs)
+    """Take passages of more than 50 words that occur more than once out of the texts."""
+    return repeats.without_repeated_words(docs, words=51)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

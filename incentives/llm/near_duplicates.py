@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from incentives.llm.components import components
 from incentives.llm.rows import read_table, store
-from incentives.llm.textbytes import SubstringHash, mix, slices
+from incentives.llm.textbytes import SPACE, SubstringHash, mix, slices
 
 WORDS = 5
 PERCENT = 80
@@ -42,8 +42,6 @@ REGION_SHINGLES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 31, (2, TREES * DEPTH), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -53,7 +51,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[
     A-Z count as a-z.  A document with fewer words has one shingle: all its words.
     """
     data = _LOWER[data]
-    space = _SPACE[data]
+    space = SPACE[data]
     new = np.zeros(len(data) + 1, dtype=bool)
     new[offsets] = True
     starts = np.flatnonzero(~space & (new[:-1] | np.append(True, space[:-1])))

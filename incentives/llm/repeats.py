@@ -17,6 +17,9 @@ documents, overlaps count, and all strings are judged on the input.
    After four refinements, intervals of the interleave hold suffixes with a
    common prefix of one window, without sorting the suffixes of all shards.
 
+Passages can also be measured in words.  Then each word is replaced by a hash
+of 4 bytes, and the same search runs over those.
+
 Null and empty texts have no bytes and lose none.  Rows with equal id and
 text are documents of their own, so each repeats the other.
 """
@@ -28,14 +31,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incentives.llm.rows import read_table, store
-from incentives.llm.textbytes import SubstringHash, slices
+from incentives.llm.textbytes import SubstringHash, slices, word_bounds
 
 LENGTH = 400
+WORDS = 51
 SHARD_BYTES = 1 << 18
 MERGED_ROWS = 2_000
 """About so many contexts are merged at a time, and on to the end of an anchor."""
@@ -232,32 +236,64 @@ def window_scan(length: int):
     return scan
 
 
-@F.arrow_udf(_CUT)
-def cut_out(text: pa.Array, windows: pa.Array, length: pa.Array) -> pa.Array:
-    """Drop the bytes covered by the windows: pairs of a first window and their number, laid end to end."""
-    kept, removed, spans = [], [], []
-    for raw, pairs, width in zip(text, windows, length):
+def _without(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int, int]:
+    """``raw`` less the bytes between ``starts`` and ``ends``, their number, and the number of cuts."""
+    if not len(starts):
+        return raw, 0, 0
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    new = np.append(True, starts[1:] > ends[:-1])
+    starts, ends = starts[new], ends[np.append(np.flatnonzero(new)[1:] - 1, len(ends) - 1)]
+    gaps = zip(np.append(0, ends), np.append(starts, len(raw)))
+    return b"".join(raw[a:b] for a, b in gaps), int((ends - starts).sum()), len(starts)
+
+
+def _cut(text: pa.Array, windows: pa.Array, covered) -> pa.StructArray:
+    """Cut what ``covered`` says that the windows of a text cover: pairs of a first window and their number, laid end to end."""
+    rows = []
+    for raw, pairs in zip(text, windows):
         raw = raw.as_py() or b""
         pairs = pairs.values if pairs.is_valid else None
-        if pairs is None or not len(pairs):
-            kept.append(raw)
-            removed.append(0)
-            spans.append(0)
-            continue
-        pairs = np.asarray(pairs).reshape(-1, 2)
-        pairs = pairs[np.argsort(pairs[:, 0])]
-        ends = np.maximum.accumulate(pairs[:, 0] + pairs[:, 1] + width.as_py() - 1)
-        new = np.append(True, pairs[1:, 0] > ends[:-1])
-        starts = pairs[new, 0]
-        ends = ends[np.append(np.flatnonzero(new)[1:] - 1, len(ends) - 1)]
-        gaps = zip(np.append(0, ends), np.append(starts, len(raw)))
-        kept.append(b"".join(raw[a:b] for a, b in gaps))
-        removed.append(int((ends - starts).sum()))
-        spans.append(len(starts))
+        found = pairs is not None and len(pairs)
+        rows.append(_without(raw, *covered(raw, *np.asarray(pairs).reshape(-1, 2).T)) if found else (raw, 0, 0))
+    kept, removed, spans = zip(*rows) if rows else ((), (), ())
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
                                        pa.array(spans, pa.int64())], names=["kept", "n_removed", "n_spans"])
 
 
+@F.arrow_udf(_CUT)
+def cut_out(text: pa.Array, windows: pa.Array, length: pa.Array) -> pa.Array:
+    """Drop the bytes covered by windows of ``length`` bytes."""
+    width = length[0].as_py() if len(length) else 0
+    return _cut(text, windows, lambda raw, start, n: (start, start + n + width - 1))
+
+
+@F.arrow_udf(_CUT)
+def cut_words_out(text: pa.Array, windows: pa.Array, length: pa.Array) -> pa.Array:
+    """Drop the words covered by windows of ``length`` bytes over :func:`word_codes`."""
+    words = length[0].as_py() // 4 if len(length) else 0
+
+    def covered(raw: bytes, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts, ends = word_bounds(np.frombuffer(raw, dtype=np.uint8), np.array([0, len(raw)]))
+        # Windows that begin inside a word's code are no passages.
+        first, last = -(-start // 4), (start + n - 1) // 4
+        whole = first <= last
+        return starts[first[whole]], ends[last[whole] + words - 1]
+    return _cut(text, windows, covered)
+
+
+@F.arrow_udf(T.BinaryType())
+def word_codes(text: pa.Array) -> pa.Array:
+    """Four bytes for every word, equal for equal words."""
+    coded = [pa.array([], pa.binary())]
+    for _, data, offsets in slices(text):
+        starts, ends = word_bounds(data, offsets)
+        codes = (SubstringHash(data)(starts, ends) >> np.uint64(32)).astype("<u4")
+        places = (4 * np.searchsorted(starts, offsets)).astype(np.int32)
+        coded.append(pa.Array.from_buffers(pa.binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(codes)]))
+    return pa.concat_arrays(coded)
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, merged_contexts: int = MERGED_CONTEXTS) -> DataFrame:
     """Add to ``docs`` (``doc_id``, ``text``) the struct ``cut``: bytes ``kept``, ``n_removed`` and ``n_spans``.
 
@@ -265,8 +301,23 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, merged_contexts: int =
     """
     if length % 4 or length < 8:
         raise ValueError("length must be a multiple of 4, and 8 or more")
+    return _remove(docs, F.col("text").cast("binary"), cut_out, length, merged_contexts)
+
+
+def remove_repeated_words(docs: DataFrame, words: int = WORDS, merged_contexts: int = MERGED_CONTEXTS) -> DataFrame:
+    """Like :func:`remove_repeats`, for passages of ``words`` words or more, however many bytes they take.
+
+    The spaces between words may differ.
+    """
+    if words < 2:
+        raise ValueError("words must be 2 or more")
+    return _remove(docs, word_codes(F.col("text")), cut_words_out, 4 * words, merged_contexts)
+
+
+def _remove(docs: DataFrame, searched: Column, cut, length: int, merged_contexts: int) -> DataFrame:
+    """Find repeated windows of ``length`` bytes in ``searched`` and let ``cut`` take them out of the text."""
     tagged = docs.withColumn("_tag", F.hash("text")).withColumn("_bytes", F.col("text").cast("binary"))
-    slim = tagged.select("doc_id", F.col("_tag").alias("tag"), F.col("_bytes").alias("bytes"))
+    slim = tagged.select("doc_id", F.col("_tag").alias("tag"), searched.alias("bytes"))
     contexts = store(slim.where(F.octet_length("bytes") >= length)
                      .mapInArrow(context_scan(length), _typed(docs, _CONTEXTS)), "contexts")
     # Most anchors stand at one place of the corpus and need no further look.
@@ -286,7 +337,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, merged_contexts: int =
     lists = (ranges.groupBy("doc_id", "tag").agg(F.flatten(F.collect_set(F.array("start", "n"))).alias("_windows"))
              .select(F.col("doc_id").alias("_id"), F.col("tag").alias("_of"), "_windows"))
     return (tagged.join(lists, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_tag") == F.col("_of")), "left")
-            .withColumn("cut", cut_out("_bytes", "_windows", F.lit(length)))
+            .withColumn("cut", cut("_bytes", "_windows", F.lit(length)))
             .drop("_tag", "_bytes", "_id", "_of", "_windows"))
 
 
@@ -325,7 +376,15 @@ def without_repeats(docs: DataFrame, **settings) -> DataFrame:
 
     Characters that a cut leaves incomplete go too.
     """
-    cut = remove_repeats(docs, **settings)
+    return _with_rest(remove_repeats(docs, **settings), docs)
+
+
+def without_repeated_words(docs: DataFrame, **settings) -> DataFrame:
+    """Like :func:`without_repeats`, for passages measured in words."""
+    return _with_rest(remove_repeated_words(docs, **settings), docs)
+
+
+def _with_rest(cut: DataFrame, docs: DataFrame) -> DataFrame:
     rest = F.regexp_replace(F.make_valid_utf8(F.col("cut.kept").cast("string")), "\uFFFD", "")
     cut = cut.withColumn("text", F.when(F.col("cut.n_removed") > 0, rest).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

@@ -21,6 +21,11 @@ BYTE_CODES = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, 256, d
 """A fixed random odd number for every byte value."""
 
 
+SPACE = np.zeros(256, dtype=bool)
+"""Whether a byte separates words."""
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+
+
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text or binary column into ``(first row, bytes, offsets)`` slices.
 
@@ -42,6 +47,23 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
         first = last
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word, and the byte after its last; no word crosses documents.
+
+    Spaces separate words.  Each character of Chinese and Japanese, which are
+    written without them, is a word of its own (U+3000 to U+9FFF).
+    """
+    space = SPACE[data]
+    alone = (data >= 0xE3) & (data <= 0xE9)
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[offsets] = True
+    edge[:-1] |= alone
+    edge[3:] |= alone[:-2]
+    starts = np.flatnonzero(~space & (edge[:-1] | np.append(True, space[:-1])))
+    ends = np.flatnonzero(~space & (edge[1:] | np.append(space[1:], True))) + 1
+    return starts, ends
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, dtype=np.uint64)
     out[:1] = 1

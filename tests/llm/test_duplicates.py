@@ -8,9 +8,10 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from incentives.llm.components import components
 from incentives.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from incentives.llm.repeats import remove_repeats, without_repeats
+from incentives.llm.repeats import remove_repeated_words, remove_repeats, without_repeats
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -47,6 +48,29 @@ def test_cut_texts_keep_columns_and_whole_characters(spark):
     assert [(r.text, r.n_chars) for r in rows] == [("one ", 4), (" two", 4), ("clean", 5)]
 
 
+def test_pipeline_cuts_passages_of_more_than_fifty_words(spark):
+    rng = random.Random(5)
+    words = lambda n: " ".join(f"{rng.randrange(1296):x}" for _ in range(n))
+    long, short, other = words(51), words(50), words(50)
+    own = [words(70) for _ in range(5)]
+    texts = [f"{own[0]} {long} end", f"{long} {own[1]}", f"{own[2]} {short} {other}", f"{short} {own[3]}", f"{other} {own[4]}"]
+    docs = corpus_pipeline.cut_repeated_passages(spark, table(spark, texts), "")
+    assert [r.text for r in docs.orderBy("doc_id").collect()] == [f"{own[0]}  end", f" {own[1]}", *texts[2:]]
+
+
+def test_repeated_words_match_brute_force(spark):
+    rng = random.Random(3)
+    base = [[rng.choice(["a", "bé", "ccc", "中"]) for _ in range(rng.choice([3, 30, 90]))] for _ in range(30)]
+    lists = base + [rng.choice(base)[:rng.randrange(40)] + rng.choice(base)[rng.randrange(20):] for _ in range(20)]
+    count = Counter(tuple(t[i:i + 9]) for t in lists for i in range(len(t) - 8))
+    kept = []
+    for t in lists:
+        gone = {i + k for i in range(len(t) - 8) if count[tuple(t[i:i + 9])] > 1 for k in range(9)}
+        kept.append([w for i, w in enumerate(t) if i not in gone])
+    rows = remove_repeated_words(table(spark, [rng.choice([" ", "\n "]).join(t) for t in lists]), 9).orderBy("doc_id").collect()
+    assert [r.cut.kept.decode().split() for r in rows] == kept
+
+
 def shingles(text, words):
     found = re.findall("[^\x20\x09-\x0D]+", (text or "").lower())
     return {tuple(found[i:i + words]) for i in range(max(len(found) - words + 1, 1))} if found else set()
