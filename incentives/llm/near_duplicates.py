@@ -10,9 +10,12 @@ sorted labels put similar sets side by side.
 3. A region with few shingles is searched whole.  A larger one is searched
    at more depth: in every tree, sets that share the whole label.  What is
    still too large is cut into parts that all hold the region's first set.
+   That joins most of its copies.
 4. The search compares full sets, starting from one and moving on to all
    that it links with, so a group of copies needs few comparisons.
-5. Links are joined into components.
+5. Links are joined into components.  Where neighbours in a large region are
+   in different ones, all but the largest component are compared, in blocks,
+   with every part of the neighbours.
 
 Two sets at the similarity wanted share no prefix in any tree with a chance
 below 1 in 10,000; sets more alike are missed less often still.
@@ -166,8 +169,8 @@ def _prefix(depth: int):
     return F.xxhash64("tree", F.shiftright("label", 64 - 8 * depth))
 
 
-def _regions(sets: DataFrame, limit: int) -> DataFrame:
-    """The sets to be compared with one another: ``node`` and ``region``."""
+def _regions(sets: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The sets to be compared with one another (``node`` and ``region``), and the labels of those in large regions."""
     forest = sets.select("node", "n_shingles", F.posexplode("forest").alias("tree", "label"))
     near = forest.select("node", _prefix(FIRST_DEPTH).alias("key"))
     first = near.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
@@ -176,14 +179,36 @@ def _regions(sets: DataFrame, limit: int) -> DataFrame:
     totals = sized.groupBy("component").agg((F.sum("n_shingles") > limit).alias("large"))
     sized = sized.join(totals, "component")
     small = sized.where("not large").select("node", F.xxhash64("component").alias("region"))
-    deep = (forest.join(sized.where("large").select("node"), "node", "left_semi")
-            .select("node", "n_shingles", _prefix(DEPTH).alias("key")))
+    large = store(forest.join(sized.where("large").select("node"), "node", "left_semi"), "large-regions")
+    deep = large.select("node", "n_shingles", _prefix(DEPTH).alias("key"))
     parts = (deep.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"),
                                      F.ceil(2 * F.sum("n_shingles") / limit).alias("parts")).where("first < last"))
     part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("node"), "parts")).otherwise(0)
     deep = deep.join(parts, "key").where("node != first").select("node", F.xxhash64("key", part).alias("region"), "first")
     hubs = deep.select(F.col("first").alias("node"), "region").distinct()
-    return small.unionByName(deep.select("node", "region")).unionByName(hubs)
+    return small.unionByName(deep.select("node", "region")).unionByName(hubs), large
+
+
+def _open_regions(large: DataFrame, found: DataFrame, limit: int) -> DataFrame:
+    """What is still to be compared in large regions, given the components ``found``: ``node`` and ``region``.
+
+    Sets under one key that are not in its largest component are dealt into
+    blocks, all sets into parts, and every block meets every part.
+    """
+    keyed = store(large.select("node", "n_shingles", _prefix(DEPTH).alias("key")).join(found, "node", "left")
+                  .withColumn("component", F.coalesce("component", "node")), "keyed-sets")
+    shares = keyed.groupBy("key", "component").agg(F.sum("n_shingles").alias("size"))
+    split = (shares.groupBy("key").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("size"))
+             .where("size > main.size")
+             .select("key", F.col("main.component").alias("main"), F.ceil(2 * F.col("size") / limit).alias("parts"),
+                     F.ceil(2 * (F.col("size") - F.col("main.size")) / limit).alias("blocks")))
+    sets = (keyed.join(split, "key").withColumn("own", F.pmod(F.xxhash64("node"), "parts"))
+            .withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), "blocks")))
+    upto = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    parts = sets.select("node", "key", upto("blocks").alias("block"), F.col("own").alias("part"))
+    blocks = (sets.where("component != main").select("node", "key", "block", "own", upto("parts").alias("part"))
+              .where("part != own").drop("own"))
+    return parts.unionByName(blocks).select("node", F.xxhash64("key", "block", "part").alias("region"))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
@@ -203,16 +228,22 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     sets = store(signed.where("n_shingles > 0 and doc_id is not null").groupBy("one", "two", "n_shingles")
                  .agg(F.min(F.struct("doc_id", "forest")).alias("least"))
                  .select("one", "two", "n_shingles", F.col("least.doc_id").alias("node"), "least.forest"), "sets")
-    regions = _regions(sets, region_shingles)
-    pairs = (texts.withColumnRenamed("doc_id", "node").join(regions, "node")
-             .select(F.col("node").alias("doc_id"), "text", "region")
-             .repartition("region").sortWithinPartitions("region")
-             .mapInArrow(region_scan(words, percent), f"doc_id {id_type}, other {id_type}"))
+    regions, large = _regions(sets, region_shingles)
+
+    def links(regions: DataFrame) -> DataFrame:
+        return (texts.withColumnRenamed("doc_id", "node").join(regions, "node")
+                .select(F.col("node").alias("doc_id"), "text", "region")
+                .repartition("region").sortWithinPartitions("region")
+                .mapInArrow(region_scan(words, percent), f"doc_id {id_type}, other {id_type}").where("doc_id != other"))
+
     # Copies under one id, and sets of one id, belong together too.
-    found = components(pairs.where("doc_id != other").unionByName(
+    found = components(links(regions).unionByName(
         signed.join(sets, ["one", "two", "n_shingles"]).groupBy("doc_id")
         .agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
         .select(F.col("low").alias("doc_id"), F.col("high").alias("other"))))
+    late = store(links(_open_regions(large, found, region_shingles)), "late-links")
+    if not late.isEmpty():
+        found = components(late.unionByName(found.select(F.col("node").alias("doc_id"), F.col("component").alias("other"))))
     members = sets.join(found, "node", "left").select("one", "two", F.col("n_shingles").alias("_size"),
                                                       F.coalesce("component", "node").alias("component_id"))
     same = (signed.one == members.one) & (signed.two == members.two) & (F.col("n_shingles") == F.col("_size"))

@@ -99,6 +99,22 @@ def test_near_duplicates_match_brute_force(spark, words, percent, region):
         (len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_pairs_that_link_only_with_each_other_in_a_large_group(spark):
+    rng = random.Random(2)
+    edits = []
+    while len(edits) < 120:
+        places = rng.sample(range(0, 600, 5), 14)
+        pair = [set(places[:10]), set(places[4:])]
+        if all(len(a & b) < 4 for a in pair for b in edits):
+            edits += pair
+    texts = [" ".join(f"own{i}" if k in e else f"w{k}" for k in range(600)) for i, e in enumerate(edits)]
+    sets = [shingles(t, 3) for t in texts]
+    linked = [(b, a) for a in range(120) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    assert linked == [(i, i + 1) for i in range(0, 120, 2)]
+    rows = near_duplicates(table(spark, texts), 3, 85, 2_000).collect()
+    assert sum(r.component_id == r.doc_id // 2 * 2 for r in rows) == 120
+
+
 def test_one_of_each_group_stays_with_repeated_and_missing_ids(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = table(spark, [text, text + " more", "other text here"]).unionByName(table(spark, [text]))
