@@ -13,8 +13,8 @@ sorted labels put similar sets side by side.
    That joins most of its copies.
 4. The search compares full sets, starting from one and moving on to all
    that it links with, so a group of copies needs few comparisons.
-5. Links are joined into components.  Where neighbours in a large region are
-   in different ones, all but the largest component are compared, in blocks,
+5. Links are joined into components.  Where neighbours by the first values in
+   a large region are in different ones, all but the largest component are compared, in blocks,
    with every part of the neighbours.
 
 Two sets at the similarity wanted share no prefix in any tree with a chance
@@ -195,7 +195,7 @@ def _open_regions(large: DataFrame, found: DataFrame, limit: int) -> DataFrame:
     Sets under one key that are not in its largest component are dealt into
     blocks, all sets into parts, and every block meets every part.
     """
-    keyed = store(large.select("node", "n_shingles", _prefix(DEPTH).alias("key")).join(found, "node", "left")
+    keyed = store(large.select("node", "n_shingles", _prefix(FIRST_DEPTH).alias("key")).join(found, "node", "left")
                   .withColumn("component", F.coalesce("component", "node")), "keyed-sets")
     shares = keyed.groupBy("key", "component").agg(F.sum("n_shingles").alias("size"))
     split = (shares.groupBy("key").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("size"))

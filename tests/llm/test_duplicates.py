@@ -115,6 +115,20 @@ def test_pairs_that_link_only_with_each_other_in_a_large_group(spark):
     assert sum(r.component_id == r.doc_id // 2 * 2 for r in rows) == 120
 
 
+def test_large_regions_miss_no_more_pairs_than_small_ones(spark):
+    texts = []
+    for i in range(500):
+        copy = [f"w{i}_{k}" for k in range(205)]
+        texts.append(" ".join(copy))
+        for k in (1, 40, 80, 120, 160):
+            copy[k] = "new"
+        texts.append(" ".join(copy))
+    a, b = (shingles(t, 5) for t in texts[:2])
+    assert 80 <= 100 * len(a & b) / len(a | b) < 81
+    rows = near_duplicates(table(spark, texts), 5, 80, 100).collect()
+    assert sum(r.kept for r in rows) == 500
+
+
 def test_one_of_each_group_stays_with_repeated_and_missing_ids(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = table(spark, [text, text + " more", "other text here"]).unionByName(table(spark, [text]))
