@@ -5,6 +5,9 @@ sequences per remaining gap add up to least.  That keeps gaps of every size
 at hand (Csirik et al. 2006).  Longer pieces go first, and a new sequence is
 opened only when no gap is wide enough, so that few sequences stay part empty.
 
+Documents in training order are packed in groups of neighbours, and sequences
+are numbered by the mean position of their tokens, so training follows that order.
+
 A document longer than a sequence is cut into full ones and a shorter piece,
 which comes first.  A null or empty text still has its end mark.
 """
@@ -27,6 +30,8 @@ from incentives.llm.rows import read_table
 CAPACITY = 1024
 GROUP = 50_000
 """Pieces that are packed together; a group leaves a few sequences part empty."""
+ORDERED_GROUP = 500
+"""The same for pieces in training order; no piece moves further than its group."""
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,9 +77,9 @@ def piece_scan(definition: str, end: int, capacity: int):
                 size += len(tokens)
                 if size > 1 << 23 or i == len(batch) - 1:
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                        [*(c.take(pa.array(row)) for c in (batch.column(0), *batch.columns[2:])), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
                          pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                        names=["doc_id", "piece", "start", "length", "ids"])
+                        names=["doc_id", *batch.schema.names[2:], "piece", "start", "length", "ids"])
                     row, piece, start, ids, size = [], [], [], [], 0
     return scan
 
@@ -83,22 +88,28 @@ def token_pieces(docs: DataFrame, definition: str, end: int, capacity: int = CAP
     """Pieces of at most ``capacity`` tokens of every document (``doc_id``, ``text``).
 
     ``definition`` is the tokenizer's JSON, ``end`` the id put after each
-    document; ``ids`` holds little-endian 32-bit integers.
+    document; ``ids`` holds little-endian 32-bit integers.  A ``position`` in
+    training order, if there, stays.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        piece_scan(definition, end, capacity), f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    place = [c for c in docs.columns if c == "position"]
+    return docs.select("doc_id", "text", *place).mapInArrow(
+        piece_scan(definition, end, capacity), f"doc_id {id_type}, {'position double, ' if place else ''}piece int, start long, length long, ids binary")
 
 
 def pack_scan(capacity: int, group: int):
     def place(table: pa.Table, first: int) -> tuple[pa.Table, int]:
         sequence, offset = sum_of_squares(np.asarray(table["length"]), capacity)
+        if "position" in table.column_names:
+            length = np.asarray(table["length"])
+            mean = np.bincount(sequence, length * np.asarray(table["position"])) / np.bincount(sequence, length)
+            sequence = np.argsort(np.argsort(mean, kind="stable"))[sequence]
         table = table.append_column("sequence_id", pa.array(sequence + first)).append_column("offset", pa.array(offset))
         return table, first + int(sequence.max()) + 1
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows, first = [], 0, TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in (b.slice(i, group) for b in batches for i in range(0, len(b), group)):
             held.append(batch)
             rows += len(batch)
             if rows >= group:
@@ -120,6 +131,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group: int = GROUP) -> Dat
     return pieces.mapInArrow(pack_scan(capacity, group), schema)
 
 
+def pack_in_order(docs: DataFrame, definition: str, end: int, capacity: int = CAPACITY, group: int = ORDERED_GROUP) -> DataFrame:
+    """Encode and pack documents with a ``position``, in whatever order their rows arrive.
+
+    Ascending ``sequence_id`` is the training order.
+    """
+    ordered = docs.repartitionByRange("position").sortWithinPartitions("position", "doc_id")
+    return pack(token_pieces(ordered, definition, end, capacity), capacity, group)
+
+
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in training sequences of 1,024 tokens, with a checksum of its ids."""
     docs = read_table(spark, tables_dir, "documents")

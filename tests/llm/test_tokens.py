@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from incentives.llm.encoding import encoder, tokenizer_file
 from incentives.llm.packing import pack, sum_of_squares, token_pieces
 from incentives.llm.token_store import from_planes, read_tokens, to_planes, write_tokens
@@ -67,3 +69,15 @@ def test_long_documents_are_cut_with_the_short_piece_first(spark):
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
         assert b"".join(bytes(r.ids) for r in pieces) == encode.whole(text or "") + b"\2\0\0\0"
         assert [r.length for r in pieces[1:]] == [64] * (len(pieces) - 1)
+
+
+def test_sequences_of_the_pipeline_follow_the_training_order(spark):
+    texts = [(i, f"text {i} " * (40 + i % 90), f"s{i % 3}") for i in range(1_200)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(texts, "doc_id long, text string, source string"), "")
+    rows = corpus_pipeline.pack_sequences(spark, mixed.orderBy(F.rand(1)), "").select("sequence_id", "length", "position").collect()
+    sequences = {}
+    for place, row in enumerate(sorted(rows, key=lambda r: r.position)):
+        sequences.setdefault(row.sequence_id, []).append(place)
+    assert max(max(places) - min(places) for places in sequences.values()) < 1_000 < len(rows)
+    middle = [sum(sequences[k]) / len(sequences[k]) for k in sorted(sequences)]
+    assert np.corrcoef(middle, range(len(middle)))[0, 1] > 0.95
