@@ -253,11 +253,17 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """The documents of ``docs`` less all but one of each group of near duplicates; exact copies of a row go too."""
-    kept = near_duplicates(docs, **settings).where("kept").select(F.col("doc_id").alias("_id"), F.col("tag").alias("_of")).distinct()
-    tagged = docs.withColumn("_tag", F.xxhash64("text"))
-    return (tagged.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_tag") == F.col("_of")))
-            .dropDuplicates(["doc_id", "_tag"]).select(*docs.columns))
+    """The documents of ``docs`` less all but one of each group of near duplicates; exact copies of a row go too.
+
+    The row with the smallest id stays.  Ids may repeat or be missing: rows are told apart by id and text.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = (near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), **settings)
+              .select(F.col("doc_id").alias("_of"), "component_id").distinct())
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    kept = (rows.select("doc_id", "_row").join(groups, F.col("_row") == F.col("_of")).groupBy("component_id")
+            .agg(F.min(order).alias("least")).select(F.col("least._row").alias("_kept")))
+    return rows.join(kept, F.col("_row") == F.col("_kept")).dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -138,6 +138,13 @@ def test_one_of_each_group_stays_with_repeated_and_missing_ids(spark):
     assert drop_near_duplicates(docs.where("false")).count() == 0
 
 
+def test_near_copies_with_one_id_or_none_leave_one_row(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(50)) for c in "ab")
+    rows = [(7, one), (7, one + " more"), (7, "something else"), (None, two), (None, two + " more"), (None, one + " end")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[:2]) for r in kept) == [(0, "b0"), (7, "a0"), (7, "so")]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
