@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from incentives.schema import MONEY, MONEY_SUM
 
@@ -21,11 +22,16 @@ def amount_to_cents(text: Column) -> Column:
     """
     # The pattern allows at most one trailing type suffix, so trimming the
     # suffix letters removes exactly that one.
-    number = F.rtrim(text, F.lit("dDfF"))
+    return F.when(text.rlike(AMOUNT_PATTERN), decimal(F.rtrim(text, F.lit("dDfF")), MONEY))
+
+
+def decimal(number: Column, dtype: T.DecimalType) -> Column:
+    """A number as written, with or without exponent, rounded to a decimal type; null where it does not fit."""
     # An extreme exponent is settled from the text: no cast should expand it.
-    size = _first_digit_place(number)
-    settled = F.when(size.isNull() | (size < -3), F.lit(0).cast(MONEY)).when(size <= 16, number.try_cast(MONEY))
-    return F.when(text.rlike(AMOUNT_PATTERN), settled)
+    place = _first_digit_place(number)
+    tiny = place.isNull() | (place < -dtype.scale - 1)
+    settled = F.when(tiny, F.lit(0).cast(dtype)).when(place <= dtype.precision - dtype.scale, number.try_cast(dtype))
+    return F.when(number.contains("e") | number.contains("E"), settled).otherwise(number.try_cast(dtype))
 
 
 def _first_digit_place(number: Column) -> Column:

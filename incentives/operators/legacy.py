@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from incentives.functions import codec
 from incentives.functions.days import utc_day
+from incentives.functions.money import decimal
 from incentives.functions.text import strip_edges
 from incentives.operators.bonus import settle
 from incentives.operators.decode import distinct_records, parse_messages
 from incentives.policy import STANDARD, BonusPolicy
 from incentives.schema import KEYS, MONEY_SUM, RECORD_KEY
 
-_RAW = "decimal(38,10)"
+_RAW = T.DecimalType(38, 10)
 
 
 def legacy_double_parity(messages: DataFrame, policy: BonusPolicy = STANDARD) -> DataFrame:
@@ -30,7 +32,7 @@ def legacy_double_parity(messages: DataFrame, policy: BonusPolicy = STANDARD) ->
         parse_messages(messages)
         .where(F.col("reason").isNull())
         .select(*RECORD_KEY, *KEYS, "NumberOfCalls", "TotalSales", F.col("timestamp").alias("EventTime"),
-                raw_amount.try_cast(_RAW).alias("_raw"))
+                decimal(raw_amount, _RAW).alias("_raw"))
     )
     totals = calls.groupBy(utc_day(F.col("EventTime")).alias("Date"), *KEYS).agg(
         F.sum("NumberOfCalls").cast("bigint").alias("NumberOfCalls"),

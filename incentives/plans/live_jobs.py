@@ -61,6 +61,14 @@ def live_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.newest_daily_totals(spark, f"{out}/totals")
 
 
+def settle_running_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current day's report, settled on demand from the running totals that a stream keeps."""
+    out = fresh_dir(spark, "running-day")
+    jobs.wait(jobs.start_live_daily_totals(_topic_stream(spark, tables_dir), f"{out}/totals", f"{out}/_cp"))
+    jobs.settle_running_day(spark, f"{out}/totals", f"{out}/report")
+    return read_daily_report(spark, f"{out}/report")
+
+
 def close_days_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports of the days the stream has closed (the open last day is absent)."""
     out = fresh_dir(spark, "close-days")

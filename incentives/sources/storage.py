@@ -37,7 +37,7 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def _find(spark: SparkSession, path: str):
+def find(spark: SparkSession, path: str):
     """The file system of a path and the path itself, as Hadoop sees them."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
@@ -45,7 +45,7 @@ def _find(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything has been written at ``path``."""
-    files, where = _find(spark, path)
+    files, where = find(spark, path)
     return files.exists(where)
 
 
@@ -54,7 +54,7 @@ def stream_files(spark: SparkSession, reader: DataStreamReader, path: str) -> Da
 
     File streams read folders only, so a single file is its folder filtered by name.
     """
-    files, where = _find(spark, path)
+    files, where = find(spark, path)
     if files.exists(where) and files.getFileStatus(where).isFile():
         return reader.option("pathGlobFilter", where.getName()).load(where.getParent().toString())
     return reader.option("recursiveFileLookup", "true").load(path)

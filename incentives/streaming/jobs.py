@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import time
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,52 +15,59 @@ from pyspark.sql.streaming import StreamingQuery
 
 from incentives.functions.days import utc_day
 from incentives.operators import bonus, cleansing, ranking
-from incentives.operators.decode import QUARANTINE_COLUMNS, parse_messages
+from incentives.operators.decode import (QUARANTINE_COLUMNS, decode_calls, distinct_records, malformed_messages,
+                                         parse_messages)
+from incentives.operators.totals import employee_totals
 from incentives.policy import STANDARD, BonusPolicy
 from incentives.schema import DAILY_TOTALS, KEYS, MONEY_SUM, RECORD_KEY
-from incentives.sources.reports import read_parquet_or_empty, write_daily_report
+from incentives.sources.reports import PARTITION, read_parquet_or_empty, write_daily_report, write_partitioned_table
+from incentives.sources.versions import Version, current_version, publish, version_before
+from incentives.streaming.seen import remember, without_seen
 
 LATENESS = "10 minutes"
 """Allowed lateness of event time before a day closes."""
+MOST_CHANGES = 16
+"""The open day's totals are merged into one folder when more batches than this have changed them."""
+
+TOTALS = T.StructType([*[T.StructField(k, T.StringType()) for k in KEYS], T.StructField("NumberOfCalls", T.LongType()),
+                       T.StructField("TotalSales", MONEY_SUM)])
+SNAPSHOT = T.StructType([T.StructField("Position", T.IntegerType()), *TOTALS.fields])
+CHANGES = T.StructType([*DAILY_TOTALS.fields, T.StructField("batch_id", T.LongType())])
+
+
+def _read_folders(spark: SparkSession, folders: list[str] | None, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def once_per_record(stream: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Drop re-delivered copies of a record (same topic, partition, offset), however late they come.
+def _start_each_once(messages: DataFrame, handle: Callable[[DataFrame, Callable[[DataFrame], DataFrame], int], None],
+                     checkpoint: str, trigger: dict | None, dedupe: bool) -> StreamingQuery:
+    """Start a stream that handles every record once, however late a copy of it comes.
 
-    No record is ever dropped for its age, so every key stays in the state
-    store, on disk with the RocksDB provider.  A Kafka topic delivers each
-    offset once, so its streams can pass ``dedupe=False`` and keep no keys.
+    ``handle`` takes a micro-batch, a function that leaves out what earlier
+    batches held, and the batch's number.  The records handled are kept as an
+    index in the checkpoint folder, one bit each, so no record is ever dropped
+    for its age.  A Kafka topic delivers each offset once; its streams can
+    pass ``dedupe=False`` and need no index.
     """
-    return stream.dropDuplicates(list(RECORD_KEY)) if dedupe else stream
-
-
-def parsed_stream(messages: DataFrame) -> DataFrame:
-    """Parsed records with a ``status`` of ``call`` or ``reject``."""
-    return parse_messages(messages).withColumn(
-        "status", F.when(F.col("reason").isNull(), "call").otherwise("reject")
-    )
+    index = f"{checkpoint}/seen-records"
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        fresh = (lambda records: without_seen(records, batch, index, batch_id)) if dedupe else (lambda records: records)
+        handle(batch, fresh, batch_id)
+        if dedupe:
+            remember(batch, index, batch_id)
 
-def call_stream(messages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Decoded calls of a message stream, each record once."""
-    calls = (
-        parse_messages(messages).where(F.col("reason").isNull())
-        .select(*RECORD_KEY, *KEYS, "NumberOfCalls", "TotalSales", F.col("timestamp").alias("EventTime"))
-    )
-    return once_per_record(calls, dedupe)
+    return _trigger(messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), trigger).start()
 
 
-def running_totals(calls: DataFrame) -> DataFrame:
-    """All-time call and sales sums per employee over a call stream (kept in
-    the state store; emit it in complete or update mode)."""
-    return calls.groupBy(*KEYS).agg(
-        F.sum("NumberOfCalls").cast("bigint").alias("NumberOfCalls"),
-        F.sum("TotalSales").cast(MONEY_SUM).alias("TotalSales"),
-    )
+def running_totals(before: DataFrame, calls: DataFrame) -> DataFrame:
+    """All-time call and sales sums per employee: those ``before`` and the ``calls`` that came since."""
+    columns = [*KEYS, "NumberOfCalls", "TotalSales"]
+    return employee_totals(before.select(*columns).unionByName(calls.select(*columns)))
 
 
 def start_live_leaderboard(messages: DataFrame, snapshot_dir: str, checkpoint: str, top: int | None = None,
@@ -68,29 +76,29 @@ def start_live_leaderboard(messages: DataFrame, snapshot_dir: str, checkpoint: s
     """Running all-time totals per employee, republished after every batch
     as a sorted snapshot table (the ``top`` places only, when given).
 
-    Totals live in the state store in complete mode (one row per employee);
-    each batch ranks them and writes a new snapshot folder, instead of
-    collecting them into driver memory.  With ``view``, the snapshot is also
-    registered as the global temporary view ``global_temp.<view>``.
+    Each batch adds its calls to the totals of the snapshot before it, so the
+    totals are stored once, one row per employee, and a restart goes on from
+    the newest snapshot.  With ``view``, the snapshot is also registered as
+    the global temporary view ``global_temp.<view>``.
     """
-    totals = running_totals(call_stream(messages, dedupe=dedupe))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def publish_snapshot(batch: DataFrame, fresh: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = version_before(spark, snapshot_dir, batch_id)
+        folder = f"{snapshot_dir}/{batch_id}-{uuid.uuid4().hex}"
+        running_totals(_read_folders(spark, before.parts.get("totals"), TOTALS),
+                       fresh(decode_calls(batch, dedupe=dedupe))).write.parquet(f"{folder}/totals")
+        totals = _read_folders(spark, [f"{folder}/totals"], TOTALS)
         if top is None:
-            ranked = ranking.leaderboard(batch, reuse=False)
+            ranked = ranking.leaderboard(totals, reuse=False)
         else:
-            ranked = ranking.top_places(batch, top, by=(), name="Position")
-        # Each batch writes its own folder, so readers never see a snapshot
-        # half replaced; a retried batch rewrites only its own folder.
-        _write_batch(ranked.select("Position", *KEYS, "NumberOfCalls", "TotalSales"), snapshot_dir, batch_id)
-        batch.unpersist()
+            ranked = ranking.top_places(totals, top, by=(), name="Position")
+        ranked.select(*SNAPSHOT.fieldNames()).write.parquet(f"{folder}/leaderboard")
+        publish(spark, snapshot_dir, Version(batch_id, {"totals": [f"{folder}/totals"], "leaderboard": [f"{folder}/leaderboard"]}),
+                before)
         if view:
-            leaderboard_snapshot(batch.sparkSession, snapshot_dir).createOrReplaceGlobalTempView(view)
+            leaderboard_snapshot(spark, snapshot_dir).createOrReplaceGlobalTempView(view)
 
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return _start_each_once(messages, publish_snapshot, checkpoint, trigger, dedupe)
 
 
 def day_calls(messages: DataFrame, lateness: str = LATENESS, dedupe: bool = True, tz: str = "UTC") -> DataFrame:
@@ -114,21 +122,10 @@ def day_calls(messages: DataFrame, lateness: str = LATENESS, dedupe: bool = True
     return calls.dropDuplicates([*RECORD_KEY, "_day"]) if dedupe else calls
 
 
-SNAPSHOT = T.StructType([
-    T.StructField("Position", T.IntegerType()),
-    *[T.StructField(k, T.StringType()) for k in KEYS],
-    T.StructField("NumberOfCalls", T.LongType()),
-    T.StructField("TotalSales", MONEY_SUM),
-])
-
-
-def leaderboard_snapshot(spark, snapshot_dir: str) -> DataFrame:
+def leaderboard_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The latest leaderboard published by :func:`start_live_leaderboard`
-    (no rows before the first batch)."""
-    stored = read_parquet_or_empty(
-        spark, snapshot_dir, T.StructType(SNAPSHOT.fields + [T.StructField("batch_id", T.LongType())]))
-    latest = stored.agg(F.max("batch_id")).first()[0]
-    return stored.where(F.col("batch_id") == F.lit(latest)).select(*SNAPSHOT.fieldNames())
+    (no rows before the first batch).  Only its own folder is opened."""
+    return _read_folders(spark, current_version(spark, snapshot_dir).parts.get("leaderboard"), SNAPSHOT)
 
 
 def daily_window_totals(calls: DataFrame) -> DataFrame:
@@ -145,25 +142,66 @@ def start_live_daily_totals(messages: DataFrame, totals_dir: str, checkpoint: st
                             trigger: dict | None = None, dedupe: bool = True, tz: str = "UTC") -> StreamingQuery:
     """Per-day running totals, for :func:`newest_daily_totals` to read.
 
-    Update mode emits the changed rows with their new totals; each batch adds
-    them as its own folder and rewrites nothing, and a retried batch replaces
-    only that folder.  A new ``checkpoint`` numbers batches anew, so it needs
-    a new ``totals_dir``.
+    Update mode emits the changed rows with their new totals, which each batch
+    adds as a folder for each day.  Once a newer day has begun, a day's
+    folders are merged into one that holds each employee once.  A new
+    ``checkpoint`` numbers batches anew, so it needs a new ``totals_dir``.
     """
     daily = daily_window_totals(day_calls(messages, lateness, dedupe, tz))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, totals_dir, batch_id)
+        spark = batch.sparkSession
+        before = version_before(spark, totals_dir, batch_id)
+        batch.persist()
+        changed = [r[0].isoformat() for r in batch.select("Date").distinct().collect()]
+        days = _add_folders(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), changed, totals_dir, before.parts)
+        batch.unpersist()
+        newest = max(days, default=None)
+        scattered = [d for d, folders in days.items() if len(folders) > (MOST_CHANGES if d == newest else 1)]
+        if scattered:
+            rows = _newest_rows(_read_folders(spark, [f for d in scattered for f in days[d]], CHANGES))
+            days = _add_folders(rows, scattered, totals_dir, {d: f for d, f in days.items() if d not in scattered})
+        publish(spark, totals_dir, Version(batch_id, days), before)
 
     writer = daily.writeStream.outputMode("update").foreachBatch(add).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
-def newest_daily_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
-    """The newest running totals of every day and employee (no rows before the first batch)."""
-    stored = read_parquet_or_empty(spark, totals_dir, T.StructType(DAILY_TOTALS.fields + [T.StructField("batch_id", T.LongType())]))
-    newest = F.max_by(F.struct("NumberOfCalls", "TotalSales"), "batch_id")
-    return stored.groupBy("Date", *KEYS).agg(newest.alias("_newest")).select("Date", *KEYS, "_newest.*")
+def _add_folders(rows: DataFrame, days: list[str], totals_dir: str, parts: dict[str, list[str]]) -> dict[str, list[str]]:
+    """Write the rows of ``days`` as a folder for each, and add these to the folders that the days have."""
+    if not days:
+        return parts
+    folder = f"{totals_dir}/{uuid.uuid4().hex}"
+    write_partitioned_table(rows, folder)
+    return parts | {d: [*parts.get(d, []), f"{folder}/{PARTITION}={d}"] for d in days}
+
+
+def _newest_rows(changes: DataFrame) -> DataFrame:
+    """The last change of every day and employee."""
+    newest = F.max_by(F.struct("NumberOfCalls", "TotalSales", "batch_id"), "batch_id")
+    return changes.groupBy("Date", *KEYS).agg(newest.alias("_newest")).select("Date", *KEYS, "_newest.*")
+
+
+def newest_daily_totals(spark: SparkSession, totals_dir: str, last_day: bool = False) -> DataFrame:
+    """The newest running totals of every day and employee, or of the ``last_day`` alone (no rows before the first batch).
+
+    A day that has closed is one folder, read as it is.
+    """
+    days = current_version(spark, totals_dir).parts
+    if last_day and days:
+        days = {max(days): days[max(days)]}
+    whole = _read_folders(spark, [f[0] for f in days.values() if len(f) == 1], CHANGES)
+    changed = _read_folders(spark, [x for f in days.values() if len(f) > 1 for x in f], CHANGES)
+    return whole.unionByName(_newest_rows(changed)).select(*DAILY_TOTALS.fieldNames())
+
+
+def settle_running_day(spark: SparkSession, totals_dir: str, report_dir: str, policy: BonusPolicy = STANDARD) -> None:
+    """On demand, report the current day from its running totals, without decoding its messages again.
+
+    ``totals_dir`` is kept by :func:`start_live_daily_totals`, which can go on
+    running.  Only the current day's folder of ``report_dir`` is replaced.
+    """
+    write_daily_report(bonus.daily_report(newest_daily_totals(spark, totals_dir, last_day=True), policy), report_dir)
 
 
 def start_close_days(messages: DataFrame, report_dir: str, checkpoint: str, policy: BonusPolicy = STANDARD,
@@ -194,53 +232,46 @@ def start_close_days(messages: DataFrame, report_dir: str, checkpoint: str, poli
 
 def start_quarantine(messages: DataFrame, quarantine_dir: str, checkpoint: str,
                      trigger: dict | None = None, dedupe: bool = True) -> StreamingQuery:
-    """Append undecodable records, each once, to a quarantine folder.
-    Spark's file sink commits each batch exactly once."""
-    bad = (parse_messages(messages).where(F.col("reason").isNotNull())
-           .select(*RECORD_KEY, F.col("text").alias("value"), "timestamp", "reason"))
-    bad = once_per_record(bad, dedupe).select(*QUARANTINE_COLUMNS)
-    writer = (bad.writeStream.format("parquet").outputMode("append")
-              .option("path", quarantine_dir).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    """Append undecodable records, each once, to a quarantine folder."""
+    def write(batch: DataFrame, fresh: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+        _write_batch(fresh(malformed_messages(batch, dedupe)).select(*QUARANTINE_COLUMNS), quarantine_dir, batch_id)
+
+    return _start_each_once(messages, write, checkpoint, trigger, dedupe)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the folder of one batch: idempotent when the batch is retried."""
+def _write_batch(df: DataFrame, path: str, batch_id: int, by: Sequence[str] = ()) -> None:
+    """Replace the folders of one batch: idempotent when the batch is retried."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*by, "batch_id").parquet(path))
 
 
 def start_decode(messages: DataFrame, calls_dir: str, quarantine_dir: str, checkpoint: str,
                  trigger: dict | None = None, dedupe: bool = True) -> StreamingQuery:
     """Decode the topic into a typed call table and a quarantine, each record
-    once; one scan feeds both outputs."""
-    parsed = once_per_record(parsed_stream(messages), dedupe)
+    once; each batch is decoded once for both."""
+    def split(batch: DataFrame, fresh: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+        parsed = parse_messages(batch)
+        parsed = fresh(distinct_records(parsed) if dedupe else parsed).persist()
+        ok = F.col("reason").isNull()
+        _write_batch(parsed.where(ok).select(*RECORD_KEY, *KEYS, "NumberOfCalls", "TotalSales",
+                                             F.col("timestamp").alias("EventTime")), calls_dir, batch_id)
+        _write_batch(parsed.where(~ok).select(*RECORD_KEY, F.col("text").alias("value"), "timestamp", "reason"),
+                     quarantine_dir, batch_id)
+        parsed.unpersist()
 
-    def split(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        _write_batch(
-            batch.where(F.col("status") == "call").select(
-                *RECORD_KEY, *KEYS, "NumberOfCalls", "TotalSales", F.col("timestamp").alias("EventTime")),
-            calls_dir, batch_id)
-        _write_batch(
-            batch.where(F.col("status") == "reject").select(
-                *RECORD_KEY, F.col("text").alias("value"), "timestamp", "reason"),
-            quarantine_dir, batch_id)
-        batch.unpersist()
-
-    writer = parsed.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return _start_each_once(messages, split, checkpoint, trigger, dedupe)
 
 
 def start_archive(messages: DataFrame, archive_dir: str, checkpoint: str,
                   trigger: dict | None = None, dedupe: bool = True) -> StreamingQuery:
-    """Archive every record unchanged, once, in a table partitioned by UTC day."""
-    records = once_per_record(messages.select(*RECORD_KEY, "value", "timestamp"), dedupe)
-    out = records.withColumn("day", utc_day(F.col("timestamp")))
-    writer = (out.writeStream.format("parquet").outputMode("append").partitionBy("day")
-              .option("path", archive_dir).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    """Archive every record unchanged, once, in a table partitioned by UTC day and, inside it, by batch."""
+    def write(batch: DataFrame, fresh: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+        records = batch.select(*RECORD_KEY, "value", "timestamp")
+        records = fresh(distinct_records(records) if dedupe else records)
+        _write_batch(records.withColumn("day", utc_day(F.col("timestamp"))).hint("rebalance", "day"), archive_dir, batch_id, ["day"])
+
+    return _start_each_once(messages, write, checkpoint, trigger, dedupe)
 
 
 def start_order_intake(entries: DataFrame, messages_dir: str, quarantine_dir: str, checkpoint: str,

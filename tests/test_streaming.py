@@ -137,7 +137,7 @@ def test_quarantine_and_archive_write_each_record_once_across_restarts(spark, tm
                                         str(tmp_path / "cp_q")))
         jobs.wait(jobs.start_archive(read_message_stream(spark, str(folder), max_files_per_trigger=1), a_out,
                                      str(tmp_path / "cp_a")))
-    got_q = sorted(tuple(r) for r in spark.read.parquet(q_out).collect())
+    got_q = sorted(tuple(r) for r in spark.read.parquet(q_out).drop("batch_id").collect())
     assert got_q == sorted(tuple(r) for r in decode.malformed_messages(df).collect())
     archive = spark.read.parquet(a_out).select("topic", "partition", "offset", "value", "timestamp")
     want = df.select("topic", "partition", "offset", "value", "timestamp").distinct()
