@@ -40,10 +40,19 @@ def keep_if(c: Column, pattern: str) -> Column:
     return F.when(c.rlike(pattern), c)
 
 
+def typed_id(c: Column) -> Column:
+    """Trim, upper-case (full Unicode mapping, so 'ß' becomes 'SS') and drop punctuation; other characters stay."""
+    return drop_punctuation(F.upper(strip_edges(c)))
+
+
 def clean_id(c: Column) -> Column:
-    """Trim, upper-case (full Unicode mapping, so 'ß' becomes 'SS'), drop
-    punctuation; valid only as ASCII capitals."""
-    return keep_if(drop_punctuation(F.upper(strip_edges(c))), ID_PATTERN)
+    """A typed ID without case and punctuation; valid only as ASCII capitals."""
+    return keep_if(typed_id(c), ID_PATTERN)
+
+
+def person_id() -> Column:
+    """One name for all spellings of an employee's ``Id``: the cleaned ID, or the exact one where it cannot be cleaned."""
+    return F.coalesce(clean_id(F.col("Id")), F.col("Id"))
 
 
 def clean_name(c: Column) -> Column:

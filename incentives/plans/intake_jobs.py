@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incentives.operators import audits, bonus, cleansing, repeats, totals
+from incentives.operators import audits, bonus, cleansing, intake_audits, repeats, totals
 from incentives.plans import inputs
 from incentives.sources.storage import fresh_dir
 from incentives.sources.topic import publish_messages, read_published
@@ -78,3 +78,13 @@ def undelivered_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_order_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forms submitted again within 10 seconds with equal content, and their run's first form."""
     return repeats.repeated_order_forms(inputs.entries(spark, tables_dir))
+
+
+def mistyped_employee_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee IDs on forms that look like slips of a well-used ID."""
+    return intake_audits.mistyped_employee_ids(inputs.entries(spark, tables_dir))
+
+
+def shared_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the clients of any two employees overlap."""
+    return intake_audits.shared_clients(inputs.entries(spark, tables_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incentives.functions.days import day_start, utc_day
-from incentives.operators import bonus, corrections, legacy, policies, ranking, requests, summaries, totals
+from incentives.operators import activity, bonus, corrections, legacy, policies, ranking, requests, summaries, totals
 from incentives.operators.decode import QUARANTINE_COLUMNS, decode_calls, distinct_records, parse_messages
 from incentives.plans import inputs
 from incentives.schema import DAILY_TOTALS, KEYS, RECORD_KEY, REPORT
@@ -258,3 +258,23 @@ def split_identity_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def legacy_double_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily bonuses that differ from what floating-point arithmetic would have paid."""
     return legacy.legacy_double_parity(inputs.topic(spark, tables_dir))
+
+
+def refund_clawback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bonuses that change when refunds count against the day of the sale they cancel."""
+    return corrections.refund_clawback(inputs.calls(spark, tables_dir))
+
+
+def work_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each person worked, with calls and sales per stretch of work."""
+    return activity.work_sessions(inputs.calls(spark, tables_dir))
+
+
+def sudden_sales_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from which a person's sales rose or fell for at least a week."""
+    return activity.sudden_sales_changes(materialize(inputs.calls(spark, tables_dir)))
+
+
+def call_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's expected calls on the days of the last week, learned from the weeks before."""
+    return activity.call_volume_forecast(materialize(inputs.calls(spark, tables_dir)))
