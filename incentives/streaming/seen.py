@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from incentives.functions.bitmaps import has_bit
 from incentives.schema import RECORD_KEY
 from incentives.sources.versions import Version, publish, version_before
 
@@ -26,12 +27,6 @@ MOST_FOLDERS = 16
 """An index in more folders is written anew as one."""
 
 
-def _bit(bits: Column, position: Column) -> Column:
-    """Whether a bit is set; each byte holds its lowest position in its lowest bit."""
-    byte = F.conv(F.hex(F.substring(bits, (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return F.getbit(byte, (position % 8).cast("int")) == 1
-
-
 def _read(spark: SparkSession, version: Version) -> DataFrame:
     """The bitmaps of a version: one row for each folder and bucket."""
     folders = version.parts.get("seen", [])
@@ -53,7 +48,7 @@ def without_seen(records: DataFrame, batch: DataFrame, index_dir: str, batch_id:
     if first is None:
         return records
     seen = _read(spark, before).where(F.col("bucket").between(first, last))
-    again = keys.join(seen, list(BUCKET)).where(_bit(F.col("bits"), F.bitmap_bit_position("offset")))
+    again = keys.join(seen, list(BUCKET)).where(has_bit(F.col("bits"), F.bitmap_bit_position("offset")))
     return records.join(again.select(*RECORD_KEY).distinct(), list(RECORD_KEY), "left_anti")
 
 
