@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Encode the texts and pack their ids into sequences, numbered in training order: a row for each piece, with its ids."""
-    return packing.pack_in_order(docs, tokenizer_file("byte_bpe_50k.json"), end=2)
+    return packing.pack_in_order(docs, tokenizer_file("byte_bpe_50k.json"), end=2, place=mixing.POSITION)
 
 
 STAGES = [

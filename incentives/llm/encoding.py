@@ -40,8 +40,8 @@ class _Words(dict):
     a line and so have no space before them; by default they are the same.
     """
 
-    def __init__(self, tokenizer: Tokenizer, lower: bool, space: str = "", starts: _Words | None = None):
-        self._tokenizer, self._lower, self._space = tokenizer, lower, space
+    def __init__(self, tokenizer: Tokenizer, lower: bool, remembered: int, space: str = "", starts: _Words | None = None):
+        self._tokenizer, self._lower, self._remembered, self._space = tokenizer, lower, remembered, space
         self._prefix = "Ġ" if space else ""
         self._starts = self if starts is None else starts
         self._pieces = tokenizer.model.tokenize
@@ -74,7 +74,7 @@ class _Words(dict):
             return self._line_end.join([self[first], *map(self._starts.__getitem__, rest)])
         else:
             ids = self._encoded(self._space + word)
-        if len(self) < REMEMBERED and len(word) <= LONGEST:
+        if len(self) < self._remembered and len(word) <= LONGEST:
             self[word] = ids
         return ids
 
@@ -82,16 +82,16 @@ class _Words(dict):
 class Encoder:
     """Encodes texts to ids, packed as little-endian 32-bit integers."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED):
         self._tokenizer = Tokenizer.from_str(definition)
         # Whether a space before a word is part of its first token.
         self._keeps_spaces = self._tokenizer.encode(" a", add_special_tokens=False).ids != \
             self._tokenizer.encode("a", add_special_tokens=False).ids
         lower = self._tokenizer.encode("A", add_special_tokens=False).ids == \
             self._tokenizer.encode("a", add_special_tokens=False).ids
-        self._starts = self._words = _Words(self._tokenizer, lower)
+        self._starts = self._words = _Words(self._tokenizer, lower, remembered)
         if self._keeps_spaces:
-            self._words = _Words(self._tokenizer, lower, " ", self._starts)
+            self._words = _Words(self._tokenizer, lower, remembered, " ", self._starts)
         self._unclear = re.compile(r"\s ").search
 
     def __call__(self, text: str) -> bytes:

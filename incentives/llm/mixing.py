@@ -111,16 +111,19 @@ def mix(docs: DataFrame, schedules=SCHEDULES, budget: float = BUDGET, most: int
                        F.transform(numbers, lambda k: position(F.col("segments"), share(k))).alias("positions"))
 
 
+POSITION = "training_position"
+
+
 def training_order(docs: DataFrame, **settings) -> DataFrame:
     """The documents that :func:`mix` takes, each as often as it is taken, in training order.
 
-    Keeps the columns of ``docs`` and adds ``position``, the time from 0 to 1 at which a document's turn comes.
+    Keeps the columns of ``docs`` and adds ``training_position``, the time from 0 to 1 at which a document's turn comes.
     """
     mixed = (mix(docs, **settings).where("taken > 0").dropDuplicates(["doc_id", "tag"])
              .select(F.col("doc_id").alias("_id"), F.col("tag").alias("_of"), F.explode("positions").alias("_position")))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_of"))
     return docs.join(mixed, same).repartitionByRange("_position").sortWithinPartitions("_position", "_id").select(
-        *docs.columns, F.col("_position").alias("position"))
+        *docs.columns, F.col("_position").alias(POSITION))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from incentives.llm.encoding import encoder, tokenizer_file
+from incentives.llm.encoding import Encoder, encoder, tokenizer_file
 from incentives.llm.rows import read_table
+from incentives.llm.textbytes import tidied
 
 CAPACITY = 1024
 GROUP = 50_000
@@ -58,10 +59,14 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return sequence, offset
 
 
-def piece_scan(definition: str, end: int, capacity: int):
-    """Encode texts, add the end mark and cut what is longer than a sequence."""
+def piece_scan(definition: str, end: int, capacity: int, remembered: int | None = None):
+    """Encode texts, add the end mark and cut what is longer than a sequence.
+
+    With ``remembered``, the encoder keeps that many words and is gone when the partition ends.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, mark = encoder(definition), np.array([end], dtype="<u4").tobytes()
+        encode = encoder(definition) if remembered is None else Encoder(definition, remembered)
+        mark = np.array([end], dtype="<u4").tobytes()
         for batch in batches:
             row, piece, start, ids = [], [], [], []
             size = 0
@@ -84,17 +89,20 @@ def piece_scan(definition: str, end: int, capacity: int):
     return scan
 
 
-def token_pieces(docs: DataFrame, definition: str, end: int, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(docs: DataFrame, definition: str, end: int, capacity: int = CAPACITY, place: str | None = None,
+                 remembered: int | None = None) -> DataFrame:
     """Pieces of at most ``capacity`` tokens of every document (``doc_id``, ``text``).
 
     ``definition`` is the tokenizer's JSON, ``end`` the id put after each
-    document; ``ids`` holds little-endian 32-bit integers.  A ``position`` in
-    training order, if there, stays.
+    document; ``ids`` holds little-endian 32-bit integers.  ``place`` names
+    the documents' position in training order, if they have one.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    place = [c for c in docs.columns if c == "position"]
-    return docs.select("doc_id", "text", *place).mapInArrow(
-        piece_scan(definition, end, capacity), f"doc_id {id_type}, {'position double, ' if place else ''}piece int, start long, length long, ids binary")
+    scan = piece_scan(definition, end, capacity, remembered)
+    own = [F.col(place).cast("double").alias("position")] if place else []
+    return docs.select("doc_id", "text", *own).mapInArrow(
+        scan if remembered is None else tidied(scan),
+        f"doc_id {id_type}, {'position double, ' if place else ''}piece int, start long, length long, ids binary")
 
 
 def pack_scan(capacity: int, group: int):
@@ -131,13 +139,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group: int = GROUP) -> Dat
     return pieces.mapInArrow(pack_scan(capacity, group), schema)
 
 
-def pack_in_order(docs: DataFrame, definition: str, end: int, capacity: int = CAPACITY, group: int = ORDERED_GROUP) -> DataFrame:
-    """Encode and pack documents with a ``position``, in whatever order their rows arrive.
+def pack_in_order(docs: DataFrame, definition: str, end: int, place: str, capacity: int = CAPACITY, group: int = ORDERED_GROUP,
+                  remembered: int = 100_000) -> DataFrame:
+    """Encode and pack documents with their position in column ``place``, in whatever order their rows arrive.
 
     Ascending ``sequence_id`` is the training order.
     """
-    ordered = docs.repartitionByRange("position").sortWithinPartitions("position", "doc_id")
-    return pack(token_pieces(ordered, definition, end, capacity), capacity, group)
+    ordered = docs.repartitionByRange(place).sortWithinPartitions(place, "doc_id")
+    return pack(token_pieces(ordered, definition, end, capacity, place, remembered), capacity, group)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incentives.llm.rows import read_table, store
-from incentives.llm.textbytes import SubstringHash, slices, word_bounds
+from incentives.llm.textbytes import SubstringHash, slices, tidied, word_bounds
 
 LENGTH = 400
 WORDS = 51
@@ -297,7 +297,7 @@ def word_codes(text: pa.Array) -> pa.Array:
 def remove_repeats(docs: DataFrame, length: int = LENGTH, merged_contexts: int = MERGED_CONTEXTS) -> DataFrame:
     """Add to ``docs`` (``doc_id``, ``text``) the struct ``cut``: bytes ``kept``, ``n_removed`` and ``n_spans``.
 
-    ``length`` is a multiple of 4.  Other columns pass through unchanged.
+    ``length`` is a multiple of 4.  Other columns pass through unchanged, but for one called ``cut``.
     """
     if length % 4 or length < 8:
         raise ValueError("length must be a multiple of 4, and 8 or more")
@@ -319,7 +319,7 @@ def _remove(docs: DataFrame, searched: Column, cut, length: int, merged_contexts
     tagged = docs.withColumn("_tag", F.hash("text")).withColumn("_bytes", F.col("text").cast("binary"))
     slim = tagged.select("doc_id", F.col("_tag").alias("tag"), searched.alias("bytes"))
     contexts = store(slim.where(F.octet_length("bytes") >= length)
-                     .mapInArrow(context_scan(length), _typed(docs, _CONTEXTS)), "contexts")
+                     .mapInArrow(tidied(context_scan(length)), _typed(docs, _CONTEXTS)), "contexts")
     # Most anchors stand at one place of the corpus and need no further look.
     anchors = (contexts.groupBy("anchor").agg(F.count("*").alias("places"), F.min("context").alias("low"),
                                               F.max("context").alias("high"))
@@ -361,12 +361,12 @@ def _context_bytes(slim: DataFrame, wanted: DataFrame, length: int) -> DataFrame
 
 def _merged_borders(slim: DataFrame, wanted: DataFrame, length: int, docs: DataFrame) -> DataFrame:
     return (_context_bytes(slim, wanted, length).repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(border_scan(length), _typed(docs, _RANGES)))
+            .mapInArrow(tidied(border_scan(length)), _typed(docs, _RANGES)))
 
 
 def _counted_borders(slim: DataFrame, wanted: DataFrame, length: int, docs: DataFrame) -> DataFrame:
     windows = _context_bytes(slim, wanted, length).mapInArrow(
-        window_scan(length), _typed(docs, "doc_id long, tag int, start int, window long, alone boolean"))
+        tidied(window_scan(length)), _typed(docs, "doc_id long, tag int, start int, window long, alone boolean"))
     twice = windows.groupBy("window").agg(F.count("*").alias("places")).where("places > 1").select("window")
     return windows.where("alone").join(twice, "window").select("doc_id", "tag", "start", F.lit(1).alias("n"))
 
@@ -376,21 +376,27 @@ def without_repeats(docs: DataFrame, **settings) -> DataFrame:
 
     Characters that a cut leaves incomplete go too.
     """
-    return _with_rest(remove_repeats(docs, **settings), docs)
+    return _with_rest(remove_repeats(_packed(docs), **settings), docs)
 
 
 def without_repeated_words(docs: DataFrame, **settings) -> DataFrame:
     """Like :func:`without_repeats`, for passages measured in words."""
-    return _with_rest(remove_repeated_words(docs, **settings), docs)
+    return _with_rest(remove_repeated_words(_packed(docs), **settings), docs)
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id and text, and all other columns in one, where their names cannot clash."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_others"))
 
 
 def _with_rest(cut: DataFrame, docs: DataFrame) -> DataFrame:
     rest = F.regexp_replace(F.make_valid_utf8(F.col("cut.kept").cast("string")), "\uFFFD", "")
-    cut = cut.withColumn("text", F.when(F.col("cut.n_removed") > 0, rest).otherwise(F.col("text")))
+    changed = F.col("cut.n_removed") > 0
+    cut = cut.withColumn("text", F.when(changed, rest).otherwise(F.col("text")))
+    columns = {c: F.col("_others")[c] for c in docs.columns} | {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        cut = cut.withColumn("n_chars", F.when(F.col("cut.n_removed") > 0, changed).otherwise(F.col("n_chars")))
-    return cut.select(*docs.columns)
+        columns["n_chars"] = F.when(changed, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(columns["n_chars"])
+    return cut.select(*[c.alias(name) for name, c in columns.items()])
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ end, as Arrow stores them, so no loop runs over single characters.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -47,6 +48,17 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
         first = last
 
 
+def tidied(scan):
+    """The same scan, after which its worker gives memory back: idle workers stay for a while beside the next stage's."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from scan(batches)
+        finally:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+    return run
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte of every word, and the byte after its last; no word crosses documents.
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from incentives.llm.components import components
@@ -149,3 +150,15 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
     assert got == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100}
+
+
+def test_every_stage_keeps_columns_whose_names_it_uses(spark):
+    # Made-up columns that bear names from inside the stages.
+    names = ["position", "cut", "tag", "size", "ids", "node", "bytes", "row", "target", "parts"]
+    texts = [f"word{i} " * (5 + i % 7) + f"end{i}" for i in range(60)] * 2
+    docs = table(spark, texts).withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeated_passages, corpus_pipeline.mix_sources):
+        docs = stage(spark, docs, "")
+        rows = docs.collect()
+        assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+    assert corpus_pipeline.pack_sequences(spark, docs, "").count() == len(rows)
