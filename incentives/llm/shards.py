@@ -12,6 +12,7 @@ Only an item so heavy that it would upset the sizes is dealt out as several.
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -43,40 +44,40 @@ def kd_split(items: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
     # A node is named by its first shard; ``nodes`` has the number of its shards.
     node, nodes = F.lit(0), {0: shards}
     while any(n > 1 for n in nodes.values()):
-        placed = rows.withColumn("node", node).where(F.col("node").isin([k for k, n in nodes.items() if n > 1]))
+        split = [k for k, n in nodes.items() if n > 1]
+        placed = rows.withColumn("node", node).where(_of_node({k: 1 for k in split}, F.col("node")).isNotNull())
         widths = {r["node"]: r for r in placed.groupBy("node").agg(
             F.sum("weight").alias("weight"), *[(F.max(d) - F.min(d)).alias(d) for d in dimensions]).collect()}
-        split = {k: max(dimensions, key=lambda d: widths[k][d]) if k in widths else dimensions[0]
-                 for k, n in nodes.items() if n > 1}
-        along = F.lit(0).cast("long")
-        for k, d in split.items():
-            along = F.when(F.col("node") == k, F.col(d)).otherwise(along)
+        widest = {k: max(range(len(dimensions)), key=lambda i: widths[k][dimensions[i]]) if k in widths else 0 for k in split}
+        along = lambda of: F.get(F.array(*dimensions), _of_node(widest, of).cast("int"))
         goal = {k: widths[k]["weight"] * (nodes[k] // 2) / nodes[k] if k in widths else 0 for k in split}
-        cuts = _weighted_cuts(placed.select("node", "weight", along.alias("along")), goal)
-        following = node
-        for k, d in split.items():
-            half = nodes[k] // 2
-            following = F.when((node == k) & (F.col(d) >= cuts.get(k, 0)), k + half).otherwise(following)
-            nodes[k + half], nodes[k] = nodes[k] - half, half
-        rows = store(rows.withColumn("node", following), "kd-items")
+        cuts = _weighted_cuts(placed.select("node", "weight", along(F.col("node")).alias("along")), goal)
+        half = {k: nodes[k] // 2 for k in split}
+        beyond = along(node) >= _of_node({k: cuts.get(k, 0) for k in split}, node)
+        following = node + F.when(beyond, _of_node(half, node)).otherwise(0)
+        for k, n in half.items():
+            nodes[k + n], nodes[k] = nodes[k] - n, n
+        rows = store(rows.withColumn("node", following.cast("int")), "kd-items")
         node = F.col("node")
     return rows.select("item", node.cast("int").alias("shard"))
 
 
+def _of_node(values: dict[int, float], node: Column) -> Column:
+    """The value of each row's node, from one literal array; null for other nodes."""
+    kind = "double" if any(isinstance(v, float) for v in values.values()) else "long"
+    dense = [values.get(k) for k in range(max(values) + 1)]
+    return F.get(F.from_json(F.lit(json.dumps(dense)), f"array<{kind}>"), node)
+
+
 def _weighted_cuts(rows: DataFrame, goal: dict[int, float]) -> dict[int, int]:
     """For each node, the value with as near as possible ``goal`` of the weight below it."""
-    low, below = {k: 0 for k in goal}, {k: 0 for k in goal}
+    low, below, node = {k: 0 for k in goal}, {k: 0 for k in goal}, F.col("node")
     for shift in (TIE_BITS, 0):
-        start = F.lit(0).cast("long")
-        for k, v in low.items():
-            start = F.when(F.col("node") == k, v).otherwise(start)
-        place = F.shiftright(F.col("along") - start, shift)
+        place = F.shiftright(F.col("along") - _of_node(low, node), shift)
         sums = (rows.where((place >= 0) & (place < 1 << VALUE_BITS)).groupBy("node", place.alias("place"))
                 .agg(F.sum("weight").alias("weight")))
         upto = F.sum("weight").over(Window.partitionBy("node").orderBy("place"))
-        wanted = F.lit(0.0)
-        for k, v in goal.items():
-            wanted = F.when(F.col("node") == k, float(v - below[k])).otherwise(wanted)
+        wanted = _of_node({k: float(v - below[k]) for k, v in goal.items()}, node)
         at = F.struct("place", (F.col("upto") - F.col("weight")).alias("before"), "upto")
         found = (sums.withColumn("upto", upto).where(F.col("upto") >= wanted).groupBy("node").agg(F.min(at).alias("at")))
         for r in found.collect():

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from incentives.llm.rows import read_table, store
 
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"))
-LABELLED = 5_000
+LABELLED = 10_000
 """URLs to learn from at most: those with the smallest hashes."""
+REGULARIZATION = 0.3
 LENGTHS = (3, 4, 5)
 FEATURES = 1 << 14
 
@@ -50,9 +51,10 @@ def apply_rules(rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
 
 
 def grams(lengths: Sequence[int] = LENGTHS) -> Column:
-    """Character n-grams of ``host`` and ``path``, each marked with where it comes from."""
+    """Character n-grams of ``host`` and ``path``, each marked with where it comes from.  All digits count as 0."""
     parts = []
-    for mark, text in (("h", F.concat(F.lit("^"), "host", F.lit("$"))), ("p", F.concat(F.lit("^"), "path"))):
+    for mark, part in (("h", F.concat(F.lit("^"), "host", F.lit("$"))), ("p", F.concat(F.lit("^"), "path"))):
+        text = F.translate(part, "123456789", "000000000")
         for n in lengths:
             starts = F.sequence(F.lit(1), F.greatest(F.char_length(text) - n + 1, F.lit(1)))
             parts.append(F.transform(starts, lambda i: F.concat(F.lit(mark), F.substring(text, i, F.lit(n)))))
@@ -63,14 +65,18 @@ def _features(urls: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(urls.withColumn("grams", grams()))
 
 
-def learn_urls(labelled: DataFrame) -> LogisticRegressionModel | None:
-    """Learn from a small table with ``host``, ``path`` and ``label`` (1: allow, 0: block).
+def learn_urls(labelled: DataFrame, most: int = LABELLED) -> LogisticRegressionModel | None:
+    """Learn from a table with ``url`` and whether it is ``wanted``, or from ``most`` of its rows.
 
-    Without URLs of both kinds there is nothing to learn, and no model.
+    Without URLs of both kinds there is nothing to learn, and no
+    model.  Rows without a URL or label are left out.
     """
-    if labelled.select("label").distinct().count() < 2:
+    known = (labelled.where("url is not null and wanted is not null").orderBy(F.xxhash64("url"), "url", "wanted").limit(most)
+             .select(host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), F.col("wanted").cast("double").alias("label")))
+    known = store(known, "labelled-urls")
+    if known.select("label").distinct().count() < 2:
         return None
-    return LogisticRegression(regParam=0.01, maxIter=30).fit(_features(labelled.withColumn("label", F.col("label").cast("double"))))
+    return LogisticRegression(regParam=REGULARIZATION, maxIter=50).fit(_features(known))
 
 
 def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str]], model: LogisticRegressionModel | None) -> DataFrame:
@@ -90,15 +96,7 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str]], model: Logisti
 
 
 def filtered_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A verdict on the address of every page.
-
-    The labelled table holds pages that the curated rules decide; the
-    classifier carries those decisions over to addresses like them.
-    """
+    """A verdict on the address of every page, learned from addresses that people have rated."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
-    known = pages.select(host(F.col("url")).alias("host"), path(F.col("url")).alias("path")).distinct()
-    decision = apply_rules(RULES)[1]
-    labelled = (known.withColumn("label", (decision == "allow").cast("int")).where("label is not null")
-                .orderBy(F.xxhash64("host", "path"), "host", "path").limit(LABELLED))
-    return (judge_urls(pages, RULES, learn_urls(store(labelled, "labelled-urls")))
-            .select("page_id", "host", "path", "rule", "verdict", "score"))
+    model = learn_urls(read_table(spark, tables_dir, "labelled_urls"))
+    return judge_urls(pages, RULES, model).select("page_id", "host", "path", "rule", "verdict", "score")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from incentives.llm import fingerprints, mixing, quality_rules, rule_ensemble, shards, url_filter
 from incentives.llm.text_stats import with_statistics
+from tests.conftest import tables_dir
 
 WORDS = "river stone light morning paper window garden letter".split()
 
@@ -67,12 +68,22 @@ def test_url_parts_and_longest_rule(spark):
 
 
 def test_url_classifier_carries_labels_over(spark):
-    rows = [(f"shop{i}.test", f"/casino/{i}", 0) for i in range(40)] + [(f"site{i}.test", f"/news/{i}", 1) for i in range(40)]
-    model = url_filter.learn_urls(spark.createDataFrame(rows, "host string, path string, label int"))
+    rows = [(f"http://shop{i}.test/casino/{i}", False) for i in range(40)] + [(f"http://site{i}.test/news/{i}", True) for i in range(40)]
+    rows += [(None, True), ("http://shop1.test", None), (rows[0][0], True)]
+    model = url_filter.learn_urls(spark.createDataFrame(rows, "url string, wanted boolean"))
     asked = spark.createDataFrame([("x://shop77.test/casino/9",), ("x://site81.test/news/5",)], "url string")
     assert [r.verdict for r in url_filter.judge_urls(asked, (), model).orderBy("url").collect()] == ["block", "allow"]
 
 
+def test_url_classifier_is_right_on_addresses_held_out(spark):
+    rated = spark.read.parquet(tables_dir("sf0.01") + "/labelled_urls.parquet")
+    held = F.crc32("url") % 4 == 0
+    judged = url_filter.judge_urls(rated.where(held), (), url_filter.learn_urls(rated.where(~held)))
+    right = judged.agg(F.avg((F.col("wanted") == (F.col("verdict") == "allow")).cast("int"))).first()[0]
+    assert right > 0.78
+    assert url_filter.learn_urls(rated.where("wanted")) is None
+
+
 def test_fingerprints_survive_an_insertion(spark):
     rng = random.Random(1)
     text = prose(rng, 600)
@@ -111,3 +122,9 @@ def test_shards_are_even_and_slots_gapless(spark):
         for s in sizes:
             assert sorted(r.slot for r in got if r.shard == s) == list(range(sum(r.shard == s for r in got)))
     assert shards.shard_documents(docs.where("false"), {"kind": F.col("kind")}, target_bytes=100).count() == 0
+
+
+def test_thousands_of_shards(spark):
+    items = spark.range(6_000).select(F.col("id").alias("item"), F.lit(1).alias("weight"), F.rand(1).alias("a"), F.rand(2).alias("b"))
+    sizes = [r[0] for r in shards.kd_split(items, ["a", "b"], 2_000).groupBy("shard").count().select("count").collect()]
+    assert len(sizes) == 2_000 and sum(sizes) == 6_000 and max(sizes) <= 5
