@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -21,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from incentives.llm.rows import read_table
 
 REMEMBERED = 500_000
-"""Parts of texts whose ids are kept while a partition is encoded, of at most ``LONGEST`` characters."""
+"""Words and parts of words whose ids a Python worker keeps, of at most ``LONGEST`` characters; about 130 MB."""
 LONGEST = 48
 SLICE_CHARACTERS = 1 << 20
 """Texts are encoded in slices of about this many characters; a longer text is a slice of its own."""
@@ -94,8 +95,9 @@ class PieceEncoder:
         """Ids of a text, put together from parts that nothing joins."""
         ids = self._known.get(text)
         if ids is None:
-            joined = self._joined
-            cuts = [0, *[i for i, pair in enumerate(zip(text, text[1:]), 1) if pair not in joined], len(text)]
+            joined, cuts = self._joined, ()
+            if not text[1:].isalpha():  # Plain words are seldom cut.
+                cuts = [0, *[i for i, pair in enumerate(zip(text, text[1:]), 1) if pair not in joined], len(text)]
             if len(cuts) > 2:
                 ids = tuple(chain.from_iterable([self._ids_of(text[a:b]) for a, b in zip(cuts, cuts[1:])]))
             else:
@@ -116,6 +118,12 @@ class PieceEncoder:
         return b"".join(map(self._bytes.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(model: bytes) -> PieceEncoder:
+    """One encoder for each Python worker, so that later partitions know the words of earlier ones."""
+    return PieceEncoder(model)
+
+
 def _slices(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
     first, held, size = 0, [], 0
     for i, text in enumerate(texts):
@@ -136,7 +144,7 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     checked for every row.  A null text counts as empty and has no ids.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)  # Gone, with all it remembers, when the partition ends.
+        encoder = piece_encoder(model)
         library = encoder.library
         for batch in batches:
             for first, texts in _slices(batch.column(1)):
