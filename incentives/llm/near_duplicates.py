@@ -30,9 +30,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incentives.functions.bitmaps import has_bit
 from incentives.llm.components import components
 from incentives.llm.rows import read_table, store
-from incentives.llm.textbytes import SPACE, SubstringHash, mix, slices
+from incentives.llm.textbytes import SPACE, SubstringHash, mix, slices, tidied
 
 WORDS = 5
 PERCENT = 80
@@ -40,6 +41,8 @@ TREES = 24
 DEPTH = 8
 """Values in a label; each takes a byte."""
 FIRST_DEPTH = 5
+PLACES = 1 << 26
+"""Bits that tell which texts must be compared: 8 MB to broadcast, at any size."""
 REGION_SHINGLES = 1 << 20
 """Regions with at most this many shingles are searched whole, in one task."""
 
@@ -211,6 +214,19 @@ def _open_regions(large: DataFrame, found: DataFrame, limit: int) -> DataFrame:
     return parts.unionByName(blocks).select("node", F.xxhash64("key", "block", "part").alias("region"))
 
 
+def _probable(texts: DataFrame, regions: DataFrame) -> DataFrame:
+    """The texts to be compared and few others, so that no more are shuffled.
+
+    The nodes of ``regions`` are marked by hash in bitmaps of ``PLACES`` bits
+    in all; a text whose bit is not set cannot be among them.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(PLACES))
+    bits = (regions.groupBy(F.bitmap_bucket_number(place).alias("_bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits")))
+    return (texts.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("_bucket"))
+            .where(has_bit(F.col("_bits"), F.bitmap_bit_position(place))).drop("_bucket", "_bits"))
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                     region_shingles: int = REGION_SHINGLES) -> DataFrame:
     """Group documents (``doc_id``, ``text``) whose shingle sets are ``percent`` alike or more.
@@ -224,17 +240,18 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     texts = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed = store(texts.withColumn("tag", F.xxhash64("text")).mapInArrow(
-        signature_scan(words), f"doc_id {id_type}, tag long, n_shingles long, one long, two long, forest array<long>"), "signatures")
+        tidied(signature_scan(words)), f"doc_id {id_type}, tag long, n_shingles long, one long, two long, forest array<long>"), "signatures")
     sets = store(signed.where("n_shingles > 0 and doc_id is not null").groupBy("one", "two", "n_shingles")
                  .agg(F.min(F.struct("doc_id", "forest")).alias("least"))
                  .select("one", "two", "n_shingles", F.col("least.doc_id").alias("node"), "least.forest"), "sets")
     regions, large = _regions(sets, region_shingles)
 
     def links(regions: DataFrame) -> DataFrame:
-        return (texts.withColumnRenamed("doc_id", "node").join(regions, "node")
+        regions = store(regions, "compared")
+        return (_probable(texts.withColumnRenamed("doc_id", "node"), regions).join(regions.hint("merge"), "node")
                 .select(F.col("node").alias("doc_id"), "text", "region")
                 .repartition("region").sortWithinPartitions("region")
-                .mapInArrow(region_scan(words, percent), f"doc_id {id_type}, other {id_type}").where("doc_id != other"))
+                .mapInArrow(tidied(region_scan(words, percent)), f"doc_id {id_type}, other {id_type}").where("doc_id != other"))
 
     # Copies under one id, and sets of one id, belong together too.
     found = components(links(regions).unionByName(
