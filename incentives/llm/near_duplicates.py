@@ -5,16 +5,17 @@ several trees; in each, a set's label is a row of short MinHash values, and
 sorted labels put similar sets side by side.
 
 1. Equal sets are joined into one, whatever the number of copies.
-2. Sets that share the first values of their label in some tree are
-   neighbours.  Neighbours, and theirs, form a *region* to be searched.
-3. A region with few shingles is searched whole.  A larger one is searched
-   at more depth: in every tree, sets that share the whole label.  What is
-   still too large is cut into parts that all hold the region's first set.
-   That joins most of its copies.
+2. Every tree's labels are sorted.  Where two that stand side by side have a
+   common prefix of a few values, their sets are neighbours.  Neighbours, and
+   theirs, form a *region* to be searched.
+3. A region with few shingles is searched whole.  A larger one is cut up along
+   the sorted orders of some trees, each stretch at the smallest depth at
+   which it fits: a longer common prefix where sets are many.  That joins most
+   of its copies.
 4. The search compares full sets, starting from one and moving on to all
    that it links with, so a group of copies needs few comparisons.
-5. Links are joined into components.  Where neighbours by the first values in
-   a large region are in different ones, all but the largest component are compared, in blocks,
+5. Links are joined into components.  Where neighbours in a large region are
+   in different ones, all but the largest component are compared, in blocks,
    with every part of the neighbours.
 
 Two sets at the similarity wanted share no prefix in any tree with a chance
@@ -41,6 +42,9 @@ TREES = 24
 DEPTH = 8
 """Values in a label; each takes a byte."""
 FIRST_DEPTH = 5
+"""Values that neighbours share at least."""
+SEARCHED_TREES = 8
+"""Trees by which large regions are cut up; what these leave open is looked for in all."""
 PLACES = 1 << 26
 """Bits that tell which texts must be compared: 8 MB to broadcast, at any size."""
 REGION_SHINGLES = 1 << 20
@@ -167,29 +171,106 @@ def region_scan(words: int, percent: int):
     return scan
 
 
+def common_values(tree: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """How many first values each label shares with the one before it; none where a tree begins."""
+    changed = label[1:].view(np.uint64) ^ label[:-1].view(np.uint64)
+    common = np.where(changed == 0, DEPTH, 0)
+    for depth in range(1, DEPTH):
+        common[(changed != 0) & (changed >> np.uint64(64 - 8 * depth) == 0)] = depth
+    common[tree[1:] != tree[:-1]] = 0
+    return np.append(0, common)
+
+
+def neighbour_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each label of a sorted order with the first that its neighbours lead back to.
+
+    Neighbours share ``FIRST_DEPTH`` values.  The first labels of a batch, and the first of those
+    that reach its end, are given with themselves, as the order goes on in another batch.
+    """
+    for batch in batches:
+        if not len(batch):
+            continue
+        new = common_values(np.asarray(batch.column("tree")), np.asarray(batch.column("label"))) < FIRST_DEPTH
+        starts = np.flatnonzero(new)
+        first = starts[np.cumsum(new) - 1]
+        wanted = ~new
+        wanted[[0, starts[-1]]] = True
+        at = np.flatnonzero(wanted)
+        node = batch.column("node")
+        yield pa.RecordBatch.from_arrays(
+            [node.take(pa.array(at)), node.take(pa.array(first[at])), batch.column("tree").take(pa.array(at)),
+             batch.column("label").take(pa.array(at))], names=["node", "first", "tree", "label"])
+
+
+def depth_scan(limit: int):
+    """Cut each batch of a sorted order into regions of up to ``limit`` shingles, named by tree and first set.
+
+    Labels in a region share the fewest values, from ``FIRST_DEPTH`` on, with which they fit.  Equal labels
+    that do not fit are cut into parts, and the first of them is in every part.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            common = common_values(np.asarray(batch.column("tree")), np.asarray(batch.column("label")))
+            sizes = np.asarray(batch.column("n_shingles"))
+            depth = np.full(len(batch), DEPTH)
+            for values in range(DEPTH, FIRST_DEPTH - 1, -1):
+                new = common < values
+                fits = np.add.reduceat(sizes, np.flatnonzero(new)) <= limit
+                depth[fits[np.cumsum(new) - 1]] = values
+            new = common < depth
+            hub = np.flatnonzero(new)[np.cumsum(new) - 1]
+            before = np.cumsum(sizes) - sizes
+            part = 2 * (before - before[hub]) // limit
+            total = np.add.reduceat(sizes, np.flatnonzero(new))[np.cumsum(new) - 1]
+            new[1:] |= (total[1:] > limit) & (part[1:] != part[:-1])
+            starts = np.flatnonzero(new)
+            first = starts[np.cumsum(new) - 1]
+            later = starts[hub[starts] != starts]
+            at, of = np.append(np.arange(len(batch)), hub[later]), np.append(first, later)
+            shared = np.bincount(of, minlength=len(batch))[of] > 1
+            node, of = batch.column("node"), pa.array(of[shared])
+            yield pa.RecordBatch.from_arrays([node.take(pa.array(at[shared])), node.take(of), batch.column("tree").take(of)],
+                                             names=["node", "first", "tree"])
+    return scan
+
+
 def _prefix(depth: int):
     """A label's first values in its tree, as one number."""
     return F.xxhash64("tree", F.shiftright("label", 64 - 8 * depth))
 
 
+def _sorted(forest: DataFrame) -> DataFrame:
+    """Every tree's labels in order, over many tasks; equal labels in another order in each tree."""
+    order = ["tree", "label", "_tie"]
+    return (forest.withColumn("_tie", F.xxhash64("node", "tree")).repartitionByRange(*order)
+            .sortWithinPartitions(*order).drop("_tie"))
+
+
+def _neighbours(forest: DataFrame, id_type: str) -> DataFrame:
+    """Links that join all sets whose labels are neighbours in some tree."""
+    found = store(_sorted(forest.select("node", "tree", "label"))
+                  .mapInArrow(tidied(neighbour_scan), f"node {id_type}, first {id_type}, tree int, label long"), "neighbours")
+    edges = found.where("node = first").select("node", _prefix(FIRST_DEPTH).alias("key"))
+    across = edges.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    return (found.where("node != first").select("node", "first")
+            .unionByName(edges.join(across, "key").select("node", "first")))
+
+
 def _regions(sets: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     """The sets to be compared with one another (``node`` and ``region``), and the labels of those in large regions."""
+    id_type = sets.schema["node"].dataType.simpleString()
     forest = sets.select("node", "n_shingles", F.posexplode("forest").alias("tree", "label"))
-    near = forest.select("node", _prefix(FIRST_DEPTH).alias("key"))
-    first = near.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    found = components(near.join(first, "key").select("node", "first"))
+    found = components(_neighbours(forest, id_type))
     sized = store(found.join(sets.select("node", "n_shingles"), "node"), "regions")
     totals = sized.groupBy("component").agg((F.sum("n_shingles") > limit).alias("large"))
     sized = sized.join(totals, "component")
     small = sized.where("not large").select("node", F.xxhash64("component").alias("region"))
     large = store(forest.join(sized.where("large").select("node"), "node", "left_semi"), "large-regions")
-    deep = large.select("node", "n_shingles", _prefix(DEPTH).alias("key"))
-    parts = (deep.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"),
-                                     F.ceil(2 * F.sum("n_shingles") / limit).alias("parts")).where("first < last"))
-    part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("node"), "parts")).otherwise(0)
-    deep = deep.join(parts, "key").where("node != first").select("node", F.xxhash64("key", part).alias("region"), "first")
-    hubs = deep.select(F.col("first").alias("node"), "region").distinct()
-    return small.unionByName(deep.select("node", "region")).unionByName(hubs), large
+    deep = (_sorted(large.where(F.col("tree") < SEARCHED_TREES))
+            .mapInArrow(tidied(depth_scan(limit)), f"node {id_type}, first {id_type}, tree int"))
+    return small.unionByName(deep.select("node", F.xxhash64("tree", "first").alias("region"))), large
 
 
 def _open_regions(large: DataFrame, found: DataFrame, limit: int) -> DataFrame:

@@ -13,7 +13,8 @@ documents, overlaps count, and all strings are judged on the input.
 3. *Borders.*  Different contexts under one anchor are compared by merging
    Burrows-Wheeler transforms.  Every shard of contexts is sorted on its own;
    the transforms are then interleaved and refined symbol by symbol
-   (Holt and McMillan 2014), where a symbol is a block of a quarter window.
+   (Holt and McMillan 2014), where a symbol is a block of a quarter window,
+   ranked among the blocks of all shards.
    After four refinements, intervals of the interleave hold suffixes with a
    common prefix of one window, without sorting the suffixes of all shards.
 
@@ -35,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from incentives.llm.rows import read_table, store
+from incentives.llm.rows import join_counted, read_table, store
 from incentives.llm.textbytes import SubstringHash, slices, tidied, word_bounds
 
 LENGTH = 400
@@ -100,6 +101,13 @@ def context_scan(length: int):
     return scan
 
 
+def sorted_places(symbols: np.ndarray) -> np.ndarray:
+    """Stable order of 32-bit symbols, by halves: numpy sorts 16 bits in linear time."""
+    order = np.argsort(symbols.astype(np.uint16), kind="stable")
+    high = (symbols >> np.uint32(16)).astype(np.uint16)
+    return order[np.argsort(high[order], kind="stable")] if high.any() else order
+
+
 class Shard:
     """The Burrows-Wheeler transform of a few strings, over blocks of ``block`` bytes.
 
@@ -109,30 +117,35 @@ class Shard:
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, block: int):
-        sizes = np.diff(offsets)
+        self.block, self.sizes = block, np.diff(offsets)
         # One place more than bytes for each string: its last ``block`` places are end marks.
-        self.row = np.repeat(np.arange(len(sizes)), sizes + 1)
-        self.at = np.arange(len(self.row)) - (offsets[:-1] + np.arange(len(sizes)))[self.row]
-        marked = self.at + block > sizes[self.row]
-        byte = (offsets[self.row] + self.at)[~marked]
-        self.symbol = np.zeros(len(self.row), dtype=np.uint16)
-        self.symbol[~marked] = (SubstringHash(data)(byte, byte + block) >> np.uint64(48)).astype(np.uint16)
-        marks = np.flatnonzero(marked)
+        self.row = np.repeat(np.arange(len(self.sizes)), self.sizes + 1)
+        self.at = np.arange(len(self.row)) - (offsets[:-1] + np.arange(len(self.sizes)))[self.row]
+        self.marked = self.at + block > self.sizes[self.row]
+        byte = (offsets[self.row] + self.at)[~self.marked]
+        self.blocks = SubstringHash(data)(byte, byte + block)
+
+    def sort(self, ranks: np.ndarray) -> None:
+        """Sort the suffixes, given the rank of each block among those of all shards."""
+        symbol = np.zeros(len(self.row), dtype=np.uint32)
+        symbol[~self.marked] = ranks
+        marks = np.flatnonzero(self.marked)
         self.marks = len(marks)
-        order = np.concatenate([marks, np.flatnonzero(~marked)])
-        for _ in range(int(sizes.max()) // block + 1):
-            before = order[self.at[order] >= block] - block
-            order = np.concatenate([marks, before[np.argsort(self.symbol[before], kind="stable")]])
+        order = np.concatenate([marks, np.flatnonzero(~self.marked)])
+        for _ in range(int(self.sizes.max()) // self.block + 1):
+            before = order[self.at[order] >= self.block] - self.block
+            order = np.concatenate([marks, before[sorted_places(symbol[before])]])
         self.order = order
-        self.first = self.at[order] < block
-        self.transform = self.symbol[np.where(self.first, 0, order - block)]
+        self.first = self.at[order] < self.block
+        self.transform = symbol[np.where(self.first, 0, order - self.block)]
 
 
 def merge_shards(shards: list[Shard], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the shards' suffixes by their first ``depth`` symbols.
 
     Returns the shard of every place in the interleave and the number of its
-    interval: places of one interval hold suffixes with equal first symbols.
+    interval: places of one interval hold suffixes with a common prefix of
+    ``depth`` symbols.  A suffix that ends before has an interval of its own.
     """
     numbers = np.arange(len(shards), dtype=np.uint16)
     marks = np.repeat(numbers, [s.marks for s in shards])
@@ -145,7 +158,7 @@ def merge_shards(shards: list[Shard], depth: int) -> tuple[np.ndarray, np.ndarra
         symbol, ends = np.empty_like(transform), np.empty_like(first)
         symbol[places], ends[places] = transform, first
         kept = np.flatnonzero(~ends)
-        kept = kept[np.argsort(symbol[kept], kind="stable")]
+        kept = kept[sorted_places(symbol[kept])]
         symbol, earlier = symbol[kept], interval[kept]
         new = np.ones(len(kept), dtype=bool)
         new[1:] = (symbol[1:] != symbol[:-1]) | (earlier[1:] != earlier[:-1])
@@ -156,30 +169,22 @@ def merge_shards(shards: list[Shard], depth: int) -> tuple[np.ndarray, np.ndarra
 
 def repeated_windows(strings: pa.Array, length: int, shard_bytes: int = SHARD_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """String number and byte of every window of ``length`` bytes that starts at two places or more."""
-    block = length // 4
-    shards, firsts, hashes = [], [], []
+    shards, firsts = [], []
     for first, data, offsets in slices(strings, shard_bytes):
-        shard = Shard(data, offsets, block)
-        whole = SubstringHash(data)
-        room = shard.at[shard.order] + length <= np.diff(offsets)[shard.row[shard.order]]
-        byte = (offsets[shard.row] + shard.at)[shard.order]
-        window = np.zeros(len(shard.order), dtype=np.uint64)
-        window[room] = whole(byte[room], byte[room] + length)
-        shards.append(shard)
+        shards.append(Shard(data, offsets, length // 4))
         firsts.append(first)
-        hashes.append(window)
     if not shards:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    # Equal blocks have one rank in all shards, and different blocks have different ones.
+    _, ranks = np.unique(np.concatenate([s.blocks for s in shards]), return_inverse=True)
+    for shard, own in zip(shards, np.split(ranks, np.cumsum([len(s.blocks) for s in shards])[:-1])):
+        shard.sort(own)
     shard, interval = merge_shards(shards, 4)
     members = np.bincount(interval)[interval] > 1
     # Places of the interleave, shard by shard, stand in the order of each shard's own suffixes.
     members = members[np.argsort(shard, kind="stable")]
     row = np.concatenate([s.row[s.order] + f for s, f in zip(shards, firsts)])[members]
-    at = np.concatenate([s.at[s.order] for s in shards])[members]
-    # Symbols are 16 bits of a block's hash; the hash of the whole window settles chance matches.
-    _, same, count = np.unique(np.concatenate(hashes)[members], return_inverse=True, return_counts=True)
-    sure = count[same] > 1
-    return row[sure], at[sure]
+    return row, np.concatenate([s.at[s.order] for s in shards])[members]
 
 
 def runs(row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -320,18 +325,14 @@ def _remove(docs: DataFrame, searched: Column, cut, length: int, merged_contexts
     slim = tagged.select("doc_id", F.col("_tag").alias("tag"), searched.alias("bytes"))
     contexts = store(slim.where(F.octet_length("bytes") >= length)
                      .mapInArrow(tidied(context_scan(length)), _typed(docs, _CONTEXTS)), "contexts")
-    # Most anchors stand at one place of the corpus and need no further look.
-    anchors = (contexts.groupBy("anchor").agg(F.count("*").alias("places"), F.min("context").alias("low"),
-                                              F.max("context").alias("high"))
-               .where("places > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")))
-    shared = store(contexts.join(anchors, "anchor"), "shared-contexts")
-    kinds = store(shared.groupBy("anchor", "context", "mixed")
+    # Equal contexts are counted as one before anchors are looked at: most anchors stand at one place of the corpus.
+    kinds = store(contexts.groupBy("anchor", "context")
                   .agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "tag", "start", "n")).alias("at")), "context-kinds")
-    whole = (shared.join(kinds.where("places > 1").select("anchor", "context"), ["anchor", "context"])
-             .select("doc_id", "tag", "start", "n"))
-    mixed = kinds.where("mixed")
-    many = mixed.groupBy("anchor").agg((F.count("*") > merged_contexts).alias("many"))
-    mixed = mixed.join(many, "anchor").select("anchor", "many", (F.col("places") == 1).alias("alone"), "at.*")
+    repeated = store(kinds.where("places > 1").select("anchor", "context", "places"), "repeated-contexts")
+    whole = join_counted(contexts, repeated, ["anchor", "context"]).select("doc_id", "tag", "start", "n")
+    anchors = store(kinds.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1"), "mixed-anchors")
+    mixed = (join_counted(kinds.select("anchor", "at", (F.col("places") == 1).alias("alone")), anchors, ["anchor"])
+             .select("anchor", (F.col("places") > merged_contexts).alias("many"), "alone", "at.*"))
     ranges = (whole.unionByName(_merged_borders(slim, mixed.where("not many"), length, docs))
               .unionByName(_counted_borders(slim, mixed.where("many"), length, docs)))
     lists = (ranges.groupBy("doc_id", "tag").agg(F.flatten(F.collect_set(F.array("start", "n"))).alias("_windows"))

@@ -12,6 +12,8 @@ from incentives.sources.storage import fresh_dir, table_path
 SPACES = "\\x20\\x09-\\x0D"
 """The characters that separate words, as part of a Java character class."""
 BUCKET_BITS = 12
+COMMON = 1_000
+"""Keys with more than this fraction of all rows are common: fewer than so many keys."""
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,6 +30,17 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_counted(rows: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Join ``rows`` with ``counts``, a stored table of distinct ``keys`` and the number of their rows, ``places``.
+
+    The few common keys are broadcast, so that no task gets all rows of one.
+    """
+    total = counts.agg(F.sum("places")).first()[0] or 0
+    common = F.broadcast(counts.where(F.col("places") > total / COMMON))
+    rest = rows.join(F.broadcast(common.select(*keys)), keys, "left_anti")
+    return rows.join(common, keys).unionByName(rest.join(counts.where(F.col("places") <= total / COMMON), keys))
+
+
 def hash_bucket(rank: Column) -> Column:
     """The leading bits of a hash: buckets in the order of the hash itself."""
     return F.shiftright(rank, 64 - BUCKET_BITS)
