@@ -325,14 +325,15 @@ def _remove(docs: DataFrame, searched: Column, cut, length: int, merged_contexts
     slim = tagged.select("doc_id", F.col("_tag").alias("tag"), searched.alias("bytes"))
     contexts = store(slim.where(F.octet_length("bytes") >= length)
                      .mapInArrow(tidied(context_scan(length)), _typed(docs, _CONTEXTS)), "contexts")
+    at = ["doc_id", "tag", "start", "n"]
     # Equal contexts are counted as one before anchors are looked at: most anchors stand at one place of the corpus.
     kinds = store(contexts.groupBy("anchor", "context")
-                  .agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "tag", "start", "n")).alias("at")), "context-kinds")
+                  .agg(F.count("*").alias("places"), *[F.first(c).alias(c) for c in at]), "context-kinds")
     repeated = store(kinds.where("places > 1").select("anchor", "context", "places"), "repeated-contexts")
-    whole = join_counted(contexts, repeated, ["anchor", "context"]).select("doc_id", "tag", "start", "n")
+    whole = join_counted(contexts, repeated, ["anchor", "context"]).select(*at)
     anchors = store(kinds.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1"), "mixed-anchors")
-    mixed = (join_counted(kinds.select("anchor", "at", (F.col("places") == 1).alias("alone")), anchors, ["anchor"])
-             .select("anchor", (F.col("places") > merged_contexts).alias("many"), "alone", "at.*"))
+    mixed = (join_counted(kinds.select("anchor", *at, (F.col("places") == 1).alias("alone")), anchors, ["anchor"])
+             .select("anchor", (F.col("places") > merged_contexts).alias("many"), "alone", *at))
     ranges = (whole.unionByName(_merged_borders(slim, mixed.where("not many"), length, docs))
               .unionByName(_counted_borders(slim, mixed.where("many"), length, docs)))
     lists = (ranges.groupBy("doc_id", "tag").agg(F.flatten(F.collect_set(F.array("start", "n"))).alias("_windows"))
