@@ -89,20 +89,17 @@ def piece_scan(definition: str, end: int, capacity: int, remembered: int | None
     return scan
 
 
-def token_pieces(docs: DataFrame, definition: str, end: int, capacity: int = CAPACITY, place: str | None = None,
-                 remembered: int | None = None) -> DataFrame:
+_PIECES = "piece int, start long, length long, ids binary"
+
+
+def token_pieces(docs: DataFrame, definition: str, end: int, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of at most ``capacity`` tokens of every document (``doc_id``, ``text``).
 
     ``definition`` is the tokenizer's JSON, ``end`` the id put after each
-    document; ``ids`` holds little-endian 32-bit integers.  ``place`` names
-    the documents' position in training order, if they have one.
+    document; ``ids`` holds little-endian 32-bit integers.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    scan = piece_scan(definition, end, capacity, remembered)
-    own = [F.col(place).cast("double").alias("position")] if place else []
-    return docs.select("doc_id", "text", *own).mapInArrow(
-        scan if remembered is None else tidied(scan),
-        f"doc_id {id_type}, {'position double, ' if place else ''}piece int, start long, length long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(piece_scan(definition, end, capacity), f"doc_id {id_type}, {_PIECES}")
 
 
 def pack_scan(capacity: int, group: int):
@@ -145,8 +142,13 @@ def pack_in_order(docs: DataFrame, definition: str, end: int, place: str, capaci
 
     Ascending ``sequence_id`` is the training order.
     """
-    ordered = docs.repartitionByRange(place).sortWithinPartitions(place, "doc_id")
-    return pack(token_pieces(ordered, definition, end, capacity, place, remembered), capacity, group)
+    ordered = (docs.select("doc_id", "text", F.col(place).cast("double").alias("position"))
+               .repartitionByRange("position").sortWithinPartitions("position", "doc_id"))
+    pieces, packed = piece_scan(definition, end, capacity, remembered), pack_scan(capacity, group)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    # One Python worker of a task does both, so ids pass between them in memory.
+    return ordered.mapInArrow(tidied(lambda batches: packed(pieces(batches))),
+                              f"doc_id {id_type}, position double, {_PIECES}, sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

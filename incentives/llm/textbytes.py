@@ -6,6 +6,7 @@ end, as Arrow stores them, so no loop runs over single characters.
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Iterator
 from functools import lru_cache
@@ -56,6 +57,9 @@ def tidied(scan):
         finally:
             gc.collect()
             pa.default_memory_pool().release_unused()
+            # The C library keeps freed arrays for later ones; glibc can be asked to return them.
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+                trim(0)
     return run
 
 
