@@ -6,12 +6,13 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from incentives.llm.components import components
-from incentives.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from incentives.llm.near_duplicates import depth_scan, drop_near_duplicates, near_duplicates
 from incentives.llm.repeats import remove_repeated_words, remove_repeats, without_repeats
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int"
@@ -162,3 +163,15 @@ def test_every_stage_keeps_columns_whose_names_it_uses(spark):
         rows = docs.collect()
         assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
     assert corpus_pipeline.pack_sequences(spark, docs, "").count() == len(rows)
+
+
+def test_large_regions_are_cut_at_the_smallest_depth_that_fits():
+    labels = [0x0101010101000000, 0x0101010101000001, 0x0202020202010000, 0x0202020202020000, 0x0202020202020001, *[0x0303030303030303] * 4]
+    batch = pa.RecordBatch.from_pydict({"node": list(range(9)), "n_shingles": [4, 4, 4, 4, 4, 6, 6, 6, 6],
+                                        "tree": pa.array([0] * 9, pa.int32()), "label": labels})
+    parts = {}
+    for out in depth_scan(10)([batch]):
+        for row in out.to_pylist():
+            parts.setdefault(row["first"], set()).add(row["node"])
+    # Five values tell the first two apart from the rest; the next need six; equal labels share their first set.
+    assert parts == {0: {0, 1}, 3: {3, 4}, 6: {5, 6}, 7: {5, 7}, 8: {5, 8}}
