@@ -89,10 +89,18 @@ ENCODER = PieceEncoder(model_file("piece_bpe_32k.model"))
 @given(st.text(alphabet=st.sampled_from("aehinorst  ▁.,'\n\t<s>0x日é́\x00😀"), max_size=60))
 def test_piece_ids_are_those_of_the_library(text):
     ids = ENCODER.library.encode(text)
-    assert ENCODER.encode(text) == ids
+    assert ENCODER.encode([text]) == [ids]
     assert ENCODER.decode(ids) == ENCODER.library.decode(ids)
 
 
+def test_words_encoded_together_are_those_encoded_alone():
+    texts = ["strengthening the 漢字 of naïveté", "x" * 48 + " " + "x" * 49, "", "aaaa aaa aa a", "ﬁne ½ ﬁne"]
+    texts += [text[i:] for text in texts for i in range(len(text))]
+    assert ENCODER.encode(texts) == [ENCODER.encode([text])[0] for text in texts] == ENCODER.library.encode(texts)
+    word = "▁unstrengthenings"
+    assert [ENCODER.library.id_to_piece(i) for i in ENCODER.encode([word[1:]])[0]] == ENCODER.merged(word)
+
+
 def test_documents_are_encoded_whole(spark):
     texts = ["", None, " ", "ab" * 60_000, "some words " * 30_000, "a\nb", "a\nb"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumns({"ids": F.lit(1), "agrees": F.lit("?")})
