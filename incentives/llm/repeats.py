@@ -28,11 +28,11 @@ text are documents of their own, so each repeats the other.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,11 +85,12 @@ def find_contexts(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
             hashes(starts, ends + length - 1))
 
 
-def context_scan(length: int):
+def context_scan(length: int, code: Callable[[pa.Array], pa.Array] | None = None):
+    """Find the contexts of texts, or of what ``code`` makes of them."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, tags = batch.column(0), batch.column(1)
-            for first, data, offsets in slices(batch.column(2)):
+            for first, data, offsets in slices(code(batch.column(2)) if code else batch.column(2)):
                 if len(data) < length:
                     continue
                 row, start, n, anchor, context = find_contexts(data, offsets, length)
@@ -287,7 +288,6 @@ def cut_words_out(text: pa.Array, windows: pa.Array, length: pa.Array) -> pa.Arr
     return _cut(text, windows, covered)
 
 
-@F.arrow_udf(T.BinaryType())
 def word_codes(text: pa.Array) -> pa.Array:
     """Four bytes for every word, equal for equal words."""
     coded = [pa.array([], pa.binary())]
@@ -306,7 +306,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, merged_contexts: int =
     """
     if length % 4 or length < 8:
         raise ValueError("length must be a multiple of 4, and 8 or more")
-    return _remove(docs, F.col("text").cast("binary"), cut_out, length, merged_contexts)
+    return _remove(docs, None, cut_out, length, length, merged_contexts)
 
 
 def remove_repeated_words(docs: DataFrame, words: int = WORDS, merged_contexts: int = MERGED_CONTEXTS) -> DataFrame:
@@ -316,15 +316,22 @@ def remove_repeated_words(docs: DataFrame, words: int = WORDS, merged_contexts:
     """
     if words < 2:
         raise ValueError("words must be 2 or more")
-    return _remove(docs, word_codes(F.col("text")), cut_words_out, 4 * words, merged_contexts)
+    # So many words take two bytes each at least, but for the last.
+    return _remove(docs, word_codes, cut_words_out, 4 * words, 2 * words - 1, merged_contexts)
 
 
-def _remove(docs: DataFrame, searched: Column, cut, length: int, merged_contexts: int) -> DataFrame:
-    """Find repeated windows of ``length`` bytes in ``searched`` and let ``cut`` take them out of the text."""
+def _remove(docs: DataFrame, code: Callable[[pa.Array], pa.Array] | None, cut, length: int, least: int,
+            merged_contexts: int) -> DataFrame:
+    """Find repeated windows of ``length`` bytes in the texts, or in what ``code`` makes of them, and let ``cut`` take them out.
+
+    Texts of fewer than ``least`` bytes have no such window.
+    """
     tagged = docs.withColumn("_tag", F.hash("text")).withColumn("_bytes", F.col("text").cast("binary"))
-    slim = tagged.select("doc_id", F.col("_tag").alias("tag"), searched.alias("bytes"))
-    contexts = store(slim.where(F.octet_length("bytes") >= length)
-                     .mapInArrow(tidied(context_scan(length)), _typed(docs, _CONTEXTS)), "contexts")
+    texts = tagged.select("doc_id", F.col("_tag").alias("tag"), F.col("_bytes").alias("bytes"))
+    slim = texts.withColumn("bytes", F.arrow_udf(code, T.BinaryType())("bytes")) if code else texts
+    # Coding and searching share one Python worker of a task.
+    contexts = store(texts.where(F.octet_length("bytes") >= least)
+                     .mapInArrow(tidied(context_scan(length, code)), _typed(docs, _CONTEXTS)), "contexts")
     at = ["doc_id", "tag", "start", "n"]
     # Equal contexts are counted as one before anchors are looked at: most anchors stand at one place of the corpus.
     kinds = store(contexts.groupBy("anchor", "context")
