@@ -31,9 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incentives.functions.bitmaps import has_bit
 from incentives.llm.components import components
-from incentives.llm.rows import read_table, store
+from incentives.llm.rows import probable, read_table, store
 from incentives.llm.textbytes import SPACE, SubstringHash, mix, slices, tidied
 
 WORDS = 5
@@ -45,8 +44,6 @@ FIRST_DEPTH = 5
 """Values that neighbours share at least."""
 SEARCHED_TREES = 8
 """Trees by which large regions are cut up; what these leave open is looked for in all."""
-PLACES = 1 << 26
-"""Bits that tell which texts must be compared: 8 MB to broadcast, at any size."""
 REGION_SHINGLES = 1 << 20
 """Regions with at most this many shingles are searched whole, in one task."""
 
@@ -295,19 +292,6 @@ def _open_regions(large: DataFrame, found: DataFrame, limit: int) -> DataFrame:
     return parts.unionByName(blocks).select("node", F.xxhash64("key", "block", "part").alias("region"))
 
 
-def _probable(texts: DataFrame, regions: DataFrame) -> DataFrame:
-    """The texts to be compared and few others, so that no more are shuffled.
-
-    The nodes of ``regions`` are marked by hash in bitmaps of ``PLACES`` bits
-    in all; a text whose bit is not set cannot be among them.
-    """
-    place = F.pmod(F.xxhash64("node"), F.lit(PLACES))
-    bits = (regions.groupBy(F.bitmap_bucket_number(place).alias("_bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits")))
-    return (texts.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("_bucket"))
-            .where(has_bit(F.col("_bits"), F.bitmap_bit_position(place))).drop("_bucket", "_bits"))
-
-
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                     region_shingles: int = REGION_SHINGLES) -> DataFrame:
     """Group documents (``doc_id``, ``text``) whose shingle sets are ``percent`` alike or more.
@@ -329,7 +313,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
     def links(regions: DataFrame) -> DataFrame:
         regions = store(regions, "compared")
-        return (_probable(texts.withColumnRenamed("doc_id", "node"), regions).join(regions.hint("merge"), "node")
+        return (probable(texts.withColumnRenamed("doc_id", "node"), regions, ["node"]).join(regions.hint("merge"), "node")
                 .select(F.col("node").alias("doc_id"), "text", "region")
                 .repartition("region").sortWithinPartitions("region")
                 .mapInArrow(tidied(region_scan(words, percent)), f"doc_id {id_type}, other {id_type}").where("doc_id != other"))

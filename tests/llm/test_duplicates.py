@@ -50,6 +50,15 @@ def test_cut_texts_keep_columns_and_whole_characters(spark):
     assert [(r.text, r.n_chars) for r in rows] == [("one ", 4), (" two", 4), ("clean", 5)]
 
 
+def test_texts_without_repeats_are_not_shuffled(spark):
+    shared = "".join(random.Random(2).choice("abcdef ") for _ in range(60))
+    docs = table(spark, [f"{i} {shared}" if i < 4 else f"clean {i}" for i in range(40)]).withColumn("part", F.spark_partition_id())
+    rows = remove_repeats(docs, 40).withColumn("now", F.spark_partition_id()).collect()
+    assert sum(r.cut.n_removed > 0 for r in rows) == 4
+    clean = {(r.part, r.now) for r in rows if not r.cut.n_removed}
+    assert len(clean) == len({now for _, now in clean}) == 3
+
+
 def test_pipeline_cuts_passages_of_more_than_fifty_words(spark):
     rng = random.Random(5)
     words = lambda n: " ".join(f"{rng.randrange(1296):x}" for _ in range(n))
