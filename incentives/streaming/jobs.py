@@ -28,6 +28,8 @@ LATENESS = "10 minutes"
 """Allowed lateness of event time before a day closes."""
 MOST_CHANGES = 16
 """The open day's totals are merged into one folder when more batches than this have changed them."""
+TASK_RECORDS = 1_000_000
+"""Copies are looked for among about so many records at a time, however large a batch is."""
 
 TOTALS = T.StructType([*[T.StructField(k, T.StringType()) for k in KEYS], T.StructField("NumberOfCalls", T.LongType()),
                        T.StructField("TotalSales", MONEY_SUM)])
@@ -64,6 +66,17 @@ def _start_each_once(messages: DataFrame, handle: Callable[[DataFrame, Callable[
     return _trigger(messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), trigger).start()
 
 
+def _distinct_in_batch(records: DataFrame, batch: DataFrame) -> DataFrame:
+    """:func:`distinct_records` of a micro-batch, in tasks that do not grow with it.
+
+    Records are dealt out by their key first: copies are few, so looking for
+    them in each part of the input would hold all its records for nothing.
+    """
+    tasks = batch.count() // TASK_RECORDS
+    more = [tasks] if tasks > int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    return distinct_records(records.repartition(*more, *RECORD_KEY))
+
+
 def running_totals(before: DataFrame, calls: DataFrame) -> DataFrame:
     """All-time call and sales sums per employee: those ``before`` and the ``calls`` that came since."""
     columns = [*KEYS, "NumberOfCalls", "TotalSales"]
@@ -251,9 +264,10 @@ def start_decode(messages: DataFrame, calls_dir: str, quarantine_dir: str, check
     """Decode the topic into a typed call table and a quarantine, each record
     once; each batch is decoded once for both."""
     def split(batch: DataFrame, fresh: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
-        parsed = parse_messages(batch)
-        parsed = fresh(distinct_records(parsed) if dedupe else parsed).persist()
         ok = F.col("reason").isNull()
+        # Only the quarantine keeps a message's text.
+        parsed = parse_messages(batch).withColumn("text", F.when(~ok, F.col("text")))
+        parsed = fresh(_distinct_in_batch(parsed, batch) if dedupe else parsed).persist()
         _write_batch(parsed.where(ok).select(*RECORD_KEY, *KEYS, "NumberOfCalls", "TotalSales",
                                              F.col("timestamp").alias("EventTime")), calls_dir, batch_id)
         _write_batch(parsed.where(~ok).select(*RECORD_KEY, F.col("text").alias("value"), "timestamp", "reason"),
@@ -268,7 +282,7 @@ def start_archive(messages: DataFrame, archive_dir: str, checkpoint: str,
     """Archive every record unchanged, once, in a table partitioned by UTC day and, inside it, by batch."""
     def write(batch: DataFrame, fresh: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
         records = batch.select(*RECORD_KEY, "value", "timestamp")
-        records = fresh(distinct_records(records) if dedupe else records)
+        records = fresh(_distinct_in_batch(records, batch) if dedupe else records)
         _write_batch(records.withColumn("day", utc_day(F.col("timestamp"))).hint("rebalance", "day"), archive_dir, batch_id, ["day"])
 
     return _start_each_once(messages, write, checkpoint, trigger, dedupe)

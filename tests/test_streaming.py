@@ -89,6 +89,17 @@ def test_decode_stream_writes_each_record_once(spark, tmp_path):
     assert spark.read.parquet(bad).count() == decode.malformed_messages(df).count()
 
 
+def test_large_batches_are_decoded_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "TASK_RECORDS", 20)
+    calls = messages(spark, [f"{NAMES['AA']},{i},1" for i in range(400)])
+    calls.unionByName(calls.where("offset < 50")).write.parquet(str(tmp_path / "topic"))
+    jobs.wait(jobs.start_decode(read_message_stream(spark, str(tmp_path / "topic")), str(tmp_path / "calls"),
+                                str(tmp_path / "bad"), str(tmp_path / "cp")))
+    rows = spark.read.parquet(str(tmp_path / "calls")).select("NumberOfCalls", F.input_file_name().alias("file")).collect()
+    assert sorted(r.NumberOfCalls for r in rows) == list(range(400))
+    assert len({r.file for r in rows}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_live_daily_totals_match_batch(spark, tmp_path):
     df = read_messages(spark, os.path.join(tables_dir("sf0.001"), "call_messages.parquet"))
     folder = tmp_path / "topic"
