@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from incentives.llm.components import components
 from incentives.llm.near_duplicates import depth_scan, drop_near_duplicates, near_duplicates
-from incentives.llm.repeats import remove_repeated_words, remove_repeats, without_repeats
+from incentives.llm.repeats import find_contexts, remove_repeated_words, remove_repeats, without_repeats
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -44,6 +45,17 @@ def test_repeated_passages_match_brute_force(spark, length, merged):
     assert got[len(texts)] == (b"", 0, 0)
 
 
+def test_words_repeated_over_and_over_take_few_rows(spark):
+    text = b"start " + b"la di " * 2000 + b"end"
+    _, _, n, times, _, _ = find_contexts(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)]), 40)
+    assert len(n) < 20
+    assert (n * times).sum() == len(text) - 39
+    # One text has the words often enough to repeat itself, others only as parts of passages that occur once or twice.
+    texts = ["start " + "la di " * 60 + "end", "other " + "la di " * 7 + "words", "so " + "do re " * 50, "x" * 300, "y" * 41, "z" * 40]
+    got = {r.doc_id: tuple(r.cut) for r in remove_repeats(table(spark, texts), 40).collect()}
+    assert [got[i] for i in range(len(texts))] == list(cut_by_hand([t.encode() for t in texts], 40))
+
+
 def test_cut_texts_keep_columns_and_whole_characters(spark):
     shared = "é" * 250
     rows = without_repeats(table(spark, ["one " + shared, shared + " two", "clean"])).orderBy("doc_id").collect()
